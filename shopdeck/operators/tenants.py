@@ -105,7 +105,7 @@ def snapshot_rows(valid_rows: DataFrame, chosen: DataFrame) -> DataFrame:
     runs = chosen.filter(F.col("snapshot_run").isNotNull()).select(
         "user_id", F.col("snapshot_run").alias("run_date")
     )
-    return valid_rows.join(runs, ["user_id", "run_date"], "left_semi")
+    return valid_rows.join(runs, ["user_id", "run_date"], "left_semi").select(*valid_rows.columns)
 
 
 def replace_tenant_snapshot(previous: DataFrame, refreshed: DataFrame, new_rows: DataFrame) -> DataFrame:

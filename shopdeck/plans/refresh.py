@@ -295,7 +295,7 @@ _SOURCE_OF.update({name: schemas.ACCOUNT_CAFE24 for name in CAFE24_TABLES})
 
 def _committed_runs(spark: SparkSession, root: str) -> list[str]:
     path = os.path.join(root, "runs")
-    if not storage.table_exists(spark, path):
+    if not storage.folder_exists(spark, path):
         return []
     return [r["run_date"].isoformat() for r in spark.read.parquet(path).select("run_date").distinct().collect()]
 

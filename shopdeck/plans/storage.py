@@ -96,12 +96,22 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append",
     df.write.jdbc(url, table, mode=mode, properties=props)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a committed table exists at `path`."""
+def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")))
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a committed table exists at `path` (its _SUCCESS marker)."""
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS")))
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """True when `path` exists in the job's file system."""
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath))
 
 
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
