@@ -165,11 +165,15 @@ HTML_ENTITIES = (
 )
 
 
-def clean_cell(c) -> Column:
+def cell_text(c) -> Column:
     """Raw <td> inner HTML -> text: tags removed, entities decoded,
-    surrounding white space trimmed, empty text as null."""
+    surrounding white space trimmed (empty text stays '')."""
     text = F.regexp_replace(_col(c), r"<[^>]*>", "")
     for entity, char in HTML_ENTITIES:
         text = F.replace(text, F.lit(entity), F.lit(char))
-    text = F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
-    return F.nullif(text, F.lit(""))
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+
+
+def clean_cell(c) -> Column:
+    """Raw <td> inner HTML -> cleaned text, empty text as null."""
+    return F.nullif(cell_text(c), F.lit(""))

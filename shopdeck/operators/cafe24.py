@@ -195,7 +195,7 @@ def orders_by_date_slice(orders: DataFrame, as_of: str, history_start: str) -> D
     return orders.select(*KEYS, "order_id", "order_date", slice_no.cast("int").alias("slice"))
 
 
-def category_paths_from_parents(categories: DataFrame, checkpoint_interval: int = 2) -> DataFrame:
+def category_paths_from_parents(categories: DataFrame) -> DataFrame:
     """Rebuild each category's ancestor path from its parent links.
 
     Per (account_id, run_date) a repeated category_no is taken once (smallest
@@ -209,7 +209,7 @@ def category_paths_from_parents(categories: DataFrame, checkpoint_interval: int
     scope = ["account_id", "run_date"]
     first = F.min(F.struct("page_no", "pos", "parent_category_no", "large_category_no",
                             "mid_category_no", "small_category_no", "sub_category_no"))
-    cats = (
+    cats = checkpoint_every(
         categories.filter(F.col("category_no").isNotNull())
         .groupBy(*scope, "category_no")
         .agg(first.alias("f"))
@@ -226,6 +226,7 @@ def category_paths_from_parents(categories: DataFrame, checkpoint_interval: int
         )
         .select(*scope, F.col("category_no").alias("cur"), F.col("parent_category_no").alias("next"))
     )
+    edges = checkpoint_every(edges)
     start = cats.join(
         edges.withColumnRenamed("cur", "category_no"), [*scope, "category_no"], "left"
     ).select(*scope, "category_no", F.array("category_no").alias("path"), F.col("next").alias("cur"))
@@ -243,8 +244,9 @@ def category_paths_from_parents(categories: DataFrame, checkpoint_interval: int
             *scope, "category_no", "path", F.col("next").alias("cur")
         )
         step += 1
-        if step % checkpoint_interval == 0:
-            active = checkpoint_every(active)
+        # Each level's frontier is stored, so the finished parts and the next
+        # join read it instead of recomputing the walk from the start.
+        active = checkpoint_every(active)
         if active.isEmpty():
             break
     paths = done_parts[0]

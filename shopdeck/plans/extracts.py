@@ -12,22 +12,32 @@ from pyspark.sql import functions as F
 from shopdeck import schemas
 from shopdeck.operators import ably, cafe24, tenants
 from shopdeck.sources import html, json_api
-from shopdeck.sources.tables import read_table
+from shopdeck.plans.storage import checkpoint_every
+from shopdeck.sources.tables import read_table, spread
 
 AS_OF_DATE = "2026-07-01"
 HISTORY_START = "2022-02-14"
 
 
 class AblyExtract:
-    """The Ably parse of one pages table, shared by every step that needs it."""
+    """The Ably parse of one pages table, shared by every step that needs it.
 
-    def __init__(self, pages: DataFrame, accounts: DataFrame, sellers: DataFrame):
+    With `materialize`, the page parse and the distinct rows are written to
+    the shared checkpoint folder once, so jobs with several outputs parse
+    each page once and a lost executor costs a re-read, not a re-parse.
+    """
+
+    def __init__(self, pages: DataFrame, accounts: DataFrame, sellers: DataFrame, materialize: bool = False):
         self.pages = pages
         self.accounts = accounts
         self.sellers = sellers
-        self.parsed = html.parse_pages(pages)
-        self.rows = html.html_table_rows(pages)
+        self.parsed = html.parse_pages(spread(pages))
+        if materialize:
+            self.parsed = checkpoint_every(self.parsed)
+        self.rows = html.explode_rows(self.parsed)
         self.distinct = ably.dedupe_scraped_rows(self.rows)
+        if materialize:
+            self.distinct = checkpoint_every(self.distinct)
         self.sales = ably.ably_sales(self.distinct)
         self.products = ably.ably_products(self.distinct)
 
@@ -45,12 +55,15 @@ class AblyExtract:
 
 
 class Cafe24Extract:
-    """The Cafe24 parse of one responses table."""
+    """The Cafe24 parse of one responses table (each body parsed once;
+    with `materialize`, kept in the shared checkpoint folder)."""
 
-    def __init__(self, responses: DataFrame, accounts: DataFrame):
+    def __init__(self, responses: DataFrame, accounts: DataFrame, materialize: bool = False):
         self.responses = responses
         self.accounts = accounts
-        self.parsed = json_api.parse_responses(responses)
+        self.parsed = json_api.parse_responses(spread(responses))
+        if materialize:
+            self.parsed = checkpoint_every(self.parsed)
 
     def facts(self) -> DataFrame:
         return tenants.cafe24_run_facts(self.parsed)
@@ -71,24 +84,27 @@ class Cafe24Extract:
         return cafe24.cafe24_coupons(self.parsed)
 
 
-def ably_extract(spark: SparkSession, data_dir: str) -> AblyExtract:
+def ably_extract(spark: SparkSession, data_dir: str, materialize: bool = False) -> AblyExtract:
     return AblyExtract(
         read_table(spark, data_dir, "ably_pages"),
         read_table(spark, data_dir, "accounts"),
         read_table(spark, data_dir, "sellers"),
+        materialize,
     )
 
 
-def cafe24_extract(spark: SparkSession, data_dir: str) -> Cafe24Extract:
-    return Cafe24Extract(read_table(spark, data_dir, "cafe24_responses"), read_table(spark, data_dir, "accounts"))
+def cafe24_extract(spark: SparkSession, data_dir: str, materialize: bool = False) -> Cafe24Extract:
+    return Cafe24Extract(
+        read_table(spark, data_dir, "cafe24_responses"), read_table(spark, data_dir, "accounts"), materialize
+    )
 
 
 def html_table_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return html.html_table_rows(read_table(spark, data_dir, "ably_pages"))
+    return html.html_table_rows(spread(read_table(spark, data_dir, "ably_pages")))
 
 
 def dedupe_scraped_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ably.dedupe_scraped_rows(html.html_table_rows(read_table(spark, data_dir, "ably_pages")))
+    return ably.dedupe_scraped_rows(html.html_table_rows(spread(read_table(spark, data_dir, "ably_pages"))))
 
 
 def ably_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +128,7 @@ def validate_product_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_resource_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return json_api.json_resource_records(read_table(spark, data_dir, "cafe24_responses"))
+    return json_api.json_resource_records(spread(read_table(spark, data_dir, "cafe24_responses")))
 
 
 def cafe24_categories_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +163,7 @@ def category_paths_from_parents_job(spark: SparkSession, data_dir: str) -> DataF
 def all_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome of every (account_id, run_date) of both platforms."""
     accounts = read_table(spark, data_dir, "accounts")
-    ably_facts = ably_extract(spark, data_dir).facts()
+    ably_facts = ably_extract(spark, data_dir, materialize=True).facts()
     cafe24_facts = cafe24_extract(spark, data_dir).facts()
     return tenants.run_outcomes(ably_facts.unionByName(cafe24_facts), accounts)
 

@@ -126,7 +126,7 @@ def ably_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh every seller's Ably snapshots from all saved pages; writes the
     two snapshot tables and the rejected rows, and reports per seller the
     run the snapshot comes from and its row counts."""
-    ext = ably_extract(spark, data_dir)
+    ext = ably_extract(spark, data_dir, materialize=True)
     snaps = ably_snapshots(ext)
     root = _root(spark, data_dir, "ably_refresh")
     for name in ("ably_sales", "ably_products"):
@@ -139,7 +139,7 @@ def ably_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def cafe24_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh every seller's four Cafe24 snapshots from all saved responses;
     writes the tables and the failed accounts, and reports per seller."""
-    ext = cafe24_extract(spark, data_dir)
+    ext = cafe24_extract(spark, data_dir, materialize=True)
     snaps = cafe24_snapshots(ext)
     root = _root(spark, data_dir, "cafe24_refresh")
     for name in CAFE24_TABLES:
@@ -162,8 +162,8 @@ def cafe24_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_snapshots(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """All six snapshot tables after replaying every run of both platforms."""
-    a = ably_snapshots(ably_extract(spark, data_dir))
-    c = cafe24_snapshots(cafe24_extract(spark, data_dir))
+    a = ably_snapshots(ably_extract(spark, data_dir, materialize=True))
+    c = cafe24_snapshots(cafe24_extract(spark, data_dir, materialize=True))
     tables = {name: a[name] for name in ("ably_sales", "ably_products")}
     tables.update({name: c[name] for name in CAFE24_TABLES})
     return tables
@@ -247,8 +247,8 @@ def quality_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_sellers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sellers whose snapshot on a platform is older than their latest
     collection run (or missing), with their number of failed account-runs."""
-    a = ably_snapshots(ably_extract(spark, data_dir))
-    c = cafe24_snapshots(cafe24_extract(spark, data_dir))
+    a = ably_snapshots(ably_extract(spark, data_dir, materialize=True))
+    c = cafe24_snapshots(cafe24_extract(spark, data_dir, materialize=True))
     parts = []
     for platform, snaps in ((schemas.ACCOUNT_ABLY, a), (schemas.ACCOUNT_CAFE24, c)):
         failed = (
@@ -314,7 +314,8 @@ def daily_refresh_job(spark: SparkSession, data_dir: str, run_date: str = DEFAUL
     Returns accounts fetched and their ok / empty / failed split per platform.
     """
     root = _root(spark, data_dir, "daily")
-    a_ext, c_ext = ably_extract(spark, data_dir), cafe24_extract(spark, data_dir)
+    a_ext = ably_extract(spark, data_dir, materialize=True)
+    c_ext = cafe24_extract(spark, data_dir, materialize=True)
     earlier = [r for r in _committed_runs(spark, root) if r < run_date]
     if earlier:
         prev = max(earlier)
@@ -384,7 +385,7 @@ def seller_refresh_on_demand_job(spark: SparkSession, data_dir: str, user_id: in
     """Refresh one seller's Ably data from their first Ably account's latest
     run, replacing only that seller's snapshot rows, and read back the
     seller's distinct order and product numbers."""
-    ext = ably_extract(spark, data_dir)
+    ext = ably_extract(spark, data_dir, materialize=True)
     base = ably_snapshots(ext)
     first = (
         acct.first_account_per_user(ext.accounts.filter(F.col("platform") == schemas.ACCOUNT_ABLY))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopdeck.functions import clean_cell
+from shopdeck.functions.columns import cell_text
 
 _TABLE = r"(?is)<table\b.*?</table>"
 _TABLE_OPEN = r"(?i)<table\b"
@@ -31,9 +31,14 @@ def grid_rows(html) -> Column:
     second = F.get(F.regexp_extract_all(html, F.lit(_TABLE), 0), 1)
     rows = F.regexp_extract_all(second, F.lit(_ROW), 1)
     data_rows = F.filter(rows, lambda r: r.rlike(_HAS_DATA_CELL))
+    # Clean each cell once, then map empty text to null over the cleaned
+    # values (nullif over the cleaning expression would evaluate it twice).
     return F.transform(
         data_rows,
-        lambda r: F.transform(F.regexp_extract_all(r, F.lit(_DATA_CELL), 1), clean_cell),
+        lambda r: F.transform(
+            F.transform(F.regexp_extract_all(r, F.lit(_DATA_CELL), 1), cell_text),
+            lambda c: F.nullif(c, F.lit("")),
+        ),
     )
 
 
@@ -49,22 +54,20 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def html_table_rows(pages: DataFrame) -> DataFrame:
-    """One row per data row of each page's second table.
+def explode_rows(parsed: DataFrame) -> DataFrame:
+    """Grid rows of `parse_pages` output, one per data row with its position.
 
-    pos is the 1-based position among the page's data rows (header rows of
-    only <th> cells are skipped); cells are the row's <td> texts with tags
-    removed, entities decoded, white space trimmed and empty text as null.
-    Repeated rows and repeated pages are all kept.
+    The outer explode keeps the optimizer from inferring a `size(rows) > 0`
+    filter below it, which would parse every page a second time in the scan;
+    pages without rows are dropped right after the generator instead.
     """
-    parsed = parse_pages(pages)
     return parsed.select(
         "account_id",
         "run_date",
         "resource",
         "page_no",
-        F.posexplode("rows").alias("pos0", "cells"),
-    ).select(
+        F.posexplode_outer("rows").alias("pos0", "cells"),
+    ).filter(F.col("pos0").isNotNull()).select(
         "account_id",
         "run_date",
         "resource",
@@ -72,3 +75,14 @@ def html_table_rows(pages: DataFrame) -> DataFrame:
         (F.col("pos0") + 1).cast("int").alias("pos"),
         "cells",
     )
+
+
+def html_table_rows(pages: DataFrame) -> DataFrame:
+    """One row per data row of each page's second table.
+
+    pos is the 1-based position among the page's data rows (header rows of
+    only <th> cells are skipped); cells are the row's <td> texts with tags
+    removed, entities decoded, white space trimmed and empty text as null.
+    Repeated rows and repeated pages are all kept.
+    """
+    return explode_rows(parse_pages(pages))

@@ -80,9 +80,12 @@ def json_resource_records(responses: DataFrame) -> DataFrame:
 def resource_records(parsed: DataFrame, resource: str) -> DataFrame:
     """One row per record of the ok responses of `resource`:
     keys, pos (1-based position in the array) and the record as `rec`."""
+    # The outer explode keeps the optimizer from inferring a size(items) > 0
+    # filter below it, which would parse every body a second time in the scan.
     return (
         parsed.filter((F.col("resource") == resource) & (F.col("outcome") == OK))
-        .select("account_id", "run_date", "page_no", F.posexplode("items").alias("pos0", "rec"))
+        .select("account_id", "run_date", "page_no", F.posexplode_outer("items").alias("pos0", "rec"))
+        .filter(F.col("pos0").isNotNull())
         .select(
             "account_id",
             "run_date",

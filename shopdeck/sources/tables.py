@@ -28,6 +28,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base_dir, name))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a DataFrame over at least `min_partitions` partitions
+    (default: the cluster's default parallelism) when its scan yields fewer,
+    as one large row group does. Inputs that already split into enough
+    partitions, as every large table does, are returned unchanged."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def scan_union_orders(orders: DataFrame) -> DataFrame:
     """The dashboard's order table as every dashboard query sees it.
 
