@@ -281,15 +281,21 @@ def duplicate_order_lines(orders: DataFrame) -> DataFrame:
     return orders.groupBy(*cols).agg(F.count("*").alias("copies")).filter(F.col("copies") > 1)
 
 
-def approx_distinct_customers(orders: DataFrame, as_of: str = DEFAULT_AS_OF,
-                              relative_sd: float = 0.02) -> DataFrame:
+def approx_distinct_customers(orders: DataFrame, as_of: str = DEFAULT_AS_OF, lg_config_k: int = 12) -> DataFrame:
     """Estimated distinct named customers per seller and platform over the
-    trailing year (HyperLogLog++; mergeable partial sketches, so a hot
-    seller costs one sketch per partition)."""
+    trailing year.
+
+    Uses HLL sketches (2^lg_config_k buckets, about 1.6% relative error at
+    the default for large counts) that keep small sets as exact coupon lists,
+    so small sellers are counted exactly. Sketches merge map-side, so a hot
+    seller costs one sketch per partition, and they could be stored to roll
+    up further.
+    """
+    sketch = F.hll_sketch_agg("customer_name", lg_config_k)
     return (
         window_orders(orders, "year", as_of)
         .groupBy("user_id", "platform")
-        .agg(F.approx_count_distinct("customer_name", relative_sd).cast("double").alias("customers"))
+        .agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias("customers"))
     )
 
 
