@@ -184,7 +184,7 @@ def orders_by_date_slice(orders: DataFrame, as_of: str, history_start: str) -> D
     as_of_d = F.lit(as_of).cast("date")
     start_d = F.lit(history_start).cast("date")
     age = F.datediff(as_of_d, F.col("order_date"))
-    in_range = (F.col("order_date") >= start_d) & (age >= 0)
+    in_range = F.coalesce((F.col("order_date") >= start_d) & (age >= 0), F.lit(False))
     slice_no = (
         F.when(~in_range, F.lit(None))
         .when(age <= 89, F.lit(1))
