@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shopdeck import schemas
 from shopdeck.operators import analytics
-from shopdeck.operators.forecast import sales_forecast
+from shopdeck.operators.forecast import forecast_backtest, sales_forecast
 from shopdeck.plans import storage
 from shopdeck.plans.reports import typed_orders
 
@@ -112,3 +112,12 @@ def dashboard_materialize_job(spark: SparkSession, data_dir: str, as_of: str = A
 
 def sales_forecast_job(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     return sales_forecast(typed_orders(spark, data_dir), as_of)
+
+
+BACKTEST_CUTOFF = "2026-04-01 00:00:00"
+
+
+def sales_forecast_backtest_job(spark: SparkSession, data_dir: str, cutoff: str = BACKTEST_CUTOFF) -> DataFrame:
+    """Score the sales forecast on the three months after `cutoff`, held out
+    from its fit, against a naive repeat-last-month forecast."""
+    return forecast_backtest(typed_orders(spark, data_dir), cutoff)
