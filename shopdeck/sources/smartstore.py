@@ -87,3 +87,67 @@ def smartstore_monthly_sales(daily_typed: DataFrame) -> DataFrame:
             F.sum("refund_amount").alias("refund_amount"),
         )
     )
+
+
+# Reference SQL (DuckDB) for the typed exports, stated from the typing rules:
+# money text loses ',' and '원' and must then be a whole number; dates are
+# 'YYYY-MM-DD' or 'YYYY.MM.DD'; sellers match by exact username.
+def _won_sql(c: str) -> str:
+    t = f"regexp_replace({c}, '[,원]', '', 'g')"
+    return f"CASE WHEN regexp_matches({t}, '^[+-]?[0-9]+$') THEN TRY_CAST({t} AS BIGINT) END"
+
+
+def _date_sql(c: str) -> str:
+    return (
+        f"CASE WHEN regexp_matches({c}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') "
+        f"OR regexp_matches({c}, '^[0-9]{{4}}[.][0-9]{{2}}[.][0-9]{{2}}$') "
+        f"THEN TRY_CAST(replace({c}, '.', '-') AS DATE) END"
+    )
+
+
+_PRODUCT_SELECT = ", ".join(
+    _won_sql(f"p.{f.name}") + f" AS {f.name}" if f.name in PRODUCT_MONEY
+    else _date_sql(f"p.{f.name}") + f" AS {f.name}" if f.name in PRODUCT_DATES
+    else f"p.{f.name}"
+    for f in schemas.SMARTSTORE_PRODUCTS.fields
+)
+_PRODUCT_BAD = " OR ".join(
+    [f"(p.{c} IS NOT NULL AND ({_won_sql('p.' + c)}) IS NULL)" for c in PRODUCT_MONEY]
+    + [f"(p.{c} IS NOT NULL AND ({_date_sql('p.' + c)}) IS NULL)" for c in PRODUCT_DATES]
+)
+_DAILY_NUMBERS = ", ".join(f"d.{c}" for c in schemas.SMARTSTORE_DAILY_NUMBERS)
+
+SMARTSTORE_PRODUCTS_TYPED_SQL = f"""
+SELECT {_PRODUCT_SELECT}, s.user_id
+FROM smartstore_products p LEFT JOIN sellers s ON s.username = p.user_name
+"""
+
+SMARTSTORE_DAILY_SALES_TYPED_SQL = f"""
+SELECT {_date_sql('d.sale_date')} AS sale_date, {_DAILY_NUMBERS}, d.user_name, s.user_id
+FROM smartstore_daily_sales d LEFT JOIN sellers s ON s.username = d.user_name
+"""
+
+SMARTSTORE_MONTHLY_SALES_SQL = f"""
+SELECT user_name, strftime(sale_date, '%Y-%m') AS month, max(user_id) AS user_id,
+       count(*) AS days, sum(total_buyer) AS buyers, sum(total_payments) AS payments,
+       sum(price) AS revenue, sum(number_refunds) AS refunds, sum(refund_amount) AS refund_amount
+FROM ({SMARTSTORE_DAILY_SALES_TYPED_SQL}) typed
+WHERE sale_date IS NOT NULL
+GROUP BY 1, 2
+"""
+
+SMARTSTORE_LOAD_SQL = f"""
+WITH rows AS (
+  SELECT p.user_name, s.user_id, 'p' AS kind, ({_PRODUCT_BAD}) OR s.user_id IS NULL AS bad
+  FROM smartstore_products p LEFT JOIN sellers s ON s.username = p.user_name
+  UNION ALL
+  SELECT d.user_name, s.user_id, 'd' AS kind,
+         (d.sale_date IS NOT NULL AND ({_date_sql('d.sale_date')}) IS NULL) OR s.user_id IS NULL AS bad
+  FROM smartstore_daily_sales d LEFT JOIN sellers s ON s.username = d.user_name
+)
+SELECT user_name, max(user_id) AS user_id,
+       count(*) FILTER (WHERE kind = 'p' AND NOT bad) AS product_rows,
+       count(*) FILTER (WHERE kind = 'd' AND NOT bad) AS daily_rows,
+       count(*) FILTER (WHERE bad) AS rejected_rows
+FROM rows GROUP BY user_name
+"""

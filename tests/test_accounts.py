@@ -3,9 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 
+import pytest
+
 from shopdeck.operators import accounts as acct
+from shopdeck.plans import sellers as sellers_jobs
+from shopdeck.sources import smartstore as ss
+from tests.conftest import data_root
+from tests.oracle import assert_matches
 
 T = dt.datetime
 ACCOUNTS = ("account_id long, user_id long, platform string, login string, mall_id string, "
@@ -98,3 +105,23 @@ def test_first_account_and_username_taken(spark):
     names = spark.createDataFrame([("kim",), ("lee",), (" kim",), (None,), ("kim",)], "user_name string")
     taken = {r["user_name"]: r["taken"] for r in acct.username_taken(names, sellers).collect()}
     assert taken == {"kim": True, "lee": False, " kim": False}
+
+
+SQL_CASES = [
+    ("active_accounts", sellers_jobs.active_accounts_job, acct.ACTIVE_ACCOUNTS_SQL),
+    ("first_account_per_user", sellers_jobs.first_account_per_user_job, acct.FIRST_ACCOUNT_PER_USER_SQL),
+    ("username_taken", sellers_jobs.username_taken_job, acct.USERNAME_TAKEN_SQL),
+    ("account_sync", sellers_jobs.account_sync_job, acct.ACCOUNT_SYNC_SQL),
+    ("smartstore_products_typed", sellers_jobs.smartstore_products_typed_job, ss.SMARTSTORE_PRODUCTS_TYPED_SQL),
+    ("smartstore_daily_sales_typed", sellers_jobs.smartstore_daily_sales_typed_job,
+     ss.SMARTSTORE_DAILY_SALES_TYPED_SQL),
+    ("smartstore_monthly_sales", sellers_jobs.smartstore_monthly_sales_job, ss.SMARTSTORE_MONTHLY_SALES_SQL),
+    ("smartstore_load", sellers_jobs.smartstore_load_job, ss.SMARTSTORE_LOAD_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,job,sql", SQL_CASES, ids=[c[0] for c in SQL_CASES])
+def test_matches_reference_sql(spark, folder, name, job, sql):
+    path = os.path.join(data_root(), folder)
+    assert_matches(job(spark, path), path, sql)
