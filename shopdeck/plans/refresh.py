@@ -309,8 +309,10 @@ def daily_refresh_job(spark: SparkSession, data_dir: str, run_date: str = DEFAUL
     of the run; an empty extract clears them; a failed account leaves the
     seller unchanged on that platform; sellers not fetched are untouched.
     Writes every snapshot table, the rejected rows, the unified order table
-    and the quality report under `as_of_run=<run_date>`, then marks the run
-    committed, so a rerun or a restart after a stop rewrites the same files.
+    (the previous run's lines of untouched sellers plus re-conformed lines of
+    the refreshed ones) and the quality report under `as_of_run=<run_date>`,
+    then marks the run committed, so a rerun or a restart after a stop
+    rewrites the same files.
     Returns accounts fetched and their ok / empty / failed split per platform.
     """
     root = _root(spark, data_dir, "daily")
@@ -353,11 +355,18 @@ def daily_refresh_job(spark: SparkSession, data_dir: str, run_date: str = DEFAUL
     run_pages = AblyExtract(a_ext.pages.filter(run_filter), a_ext.accounts, a_ext.sellers)
     _write_rejected(run_pages, rejected)
 
-    storage.overwrite_table(
-        _with_order_month(unified_from_snapshots(current)),
-        os.path.join(root, "unified_orders", f"as_of_run={run_date}"),
-        ["order_month"],
-    )
+    touched = refreshed[schemas.ACCOUNT_ABLY].unionByName(refreshed[schemas.ACCOUNT_CAFE24]).distinct()
+    if earlier:
+        kept = spark.read.parquet(os.path.join(root, "unified_orders", f"as_of_run={prev}")).join(
+            touched, "user_id", "left_anti"
+        )
+        fresh = _with_order_month(
+            unified_from_snapshots({n: df.join(touched, "user_id", "left_semi") for n, df in current.items()})
+        )
+        unified = kept.unionByName(fresh.select(*kept.columns))
+    else:
+        unified = _with_order_month(unified_from_snapshots(current))
+    storage.overwrite_table(unified, os.path.join(root, "unified_orders", f"as_of_run={run_date}"), ["order_month"])
     counts = quality.tenant_row_counts(_active(spark, data_dir), current)
     storage.overwrite_table(
         quality.quality_report(counts, current), os.path.join(root, "quality_report", f"as_of_run={run_date}")

@@ -89,6 +89,8 @@ def test_replace_keeps_others_and_clears_empty(spark):
 
 
 def test_daily_refresh_equals_full_replay(spark, sf_dir):
+    # the first run replays history; the second builds on the stored first run
+    refresh.daily_refresh_job(spark, sf_dir, run_date="2026-06-30")
     report = refresh.daily_refresh_job(spark, sf_dir)
     assert {r["platform"] for r in report.collect()} == {"ably", "cafe24"}
     root = os.path.join(refresh.storage.dataset_root(spark, sf_dir), "daily")
@@ -106,3 +108,7 @@ def test_daily_refresh_equals_full_replay(spark, sf_dir):
     full = refresh.current_snapshots(spark, sf_dir)["cafe24_orders"]
     assert orders.select(*full.columns).exceptAll(full).count() == 0
     assert full.exceptAll(orders.select(*full.columns)).count() == 0
+    unified = spark.read.parquet(os.path.join(root, "unified_orders", "as_of_run=2026-07-01")).drop("order_month")
+    full_unified = refresh.unified_from_snapshots(refresh.current_snapshots(spark, sf_dir))
+    assert unified.count() == full_unified.count()
+    assert unified.select(*full_unified.columns).exceptAll(full_unified).count() == 0
