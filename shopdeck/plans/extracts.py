@@ -22,15 +22,18 @@ HISTORY_START = "2022-02-14"
 class AblyExtract:
     """The Ably parse of one pages table, shared by every step that needs it.
 
-    With `materialize`, the page parse and the distinct rows are written to
-    the shared checkpoint folder once, so jobs with several outputs parse
-    each page once and a lost executor costs a re-read, not a re-parse.
+    With `materialize`, the page parse, the distinct rows and the per
+    account-run outcomes are written to the shared checkpoint folder once,
+    so jobs with several outputs parse each page and type each row once,
+    and a lost executor costs a re-read, not a re-parse.
     """
 
     def __init__(self, pages: DataFrame, accounts: DataFrame, sellers: DataFrame, materialize: bool = False):
         self.pages = pages
         self.accounts = accounts
         self.sellers = sellers
+        self.materialize = materialize
+        self._outcomes = None
         self.parsed = html.parse_pages(spread(pages))
         if materialize:
             self.parsed = checkpoint_every(self.parsed)
@@ -45,7 +48,11 @@ class AblyExtract:
         return tenants.ably_run_facts(self.parsed, self.distinct)
 
     def outcomes(self) -> DataFrame:
-        return tenants.run_outcomes(self.facts(), self.accounts)
+        """One row per (account_id, run_date); small, so kept once when materialized."""
+        if self._outcomes is None:
+            outcomes = tenants.run_outcomes(self.facts(), self.accounts)
+            self._outcomes = checkpoint_every(outcomes) if self.materialize else outcomes
+        return self._outcomes
 
     def validated_sales(self) -> DataFrame:
         return ably.validate_sales_rows(self.sales, self.accounts, self.sellers)
@@ -61,6 +68,8 @@ class Cafe24Extract:
     def __init__(self, responses: DataFrame, accounts: DataFrame, materialize: bool = False):
         self.responses = responses
         self.accounts = accounts
+        self.materialize = materialize
+        self._outcomes = None
         self.parsed = json_api.parse_responses(spread(responses))
         if materialize:
             self.parsed = checkpoint_every(self.parsed)
@@ -69,7 +78,10 @@ class Cafe24Extract:
         return tenants.cafe24_run_facts(self.parsed)
 
     def outcomes(self) -> DataFrame:
-        return tenants.run_outcomes(self.facts(), self.accounts)
+        if self._outcomes is None:
+            outcomes = tenants.run_outcomes(self.facts(), self.accounts)
+            self._outcomes = checkpoint_every(outcomes) if self.materialize else outcomes
+        return self._outcomes
 
     def categories(self) -> DataFrame:
         return cafe24.cafe24_categories(self.parsed)

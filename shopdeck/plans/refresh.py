@@ -114,12 +114,12 @@ def _write_rejected(ext: AblyExtract, path: str) -> None:
 
 def replace_tenant_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every seller's current Ably sales snapshot after replaying all runs."""
-    return ably_snapshots(ably_extract(spark, data_dir))["ably_sales"]
+    return ably_snapshots(ably_extract(spark, data_dir, materialize=True))["ably_sales"]
 
 
 def ably_products_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every seller's current Ably product snapshot after replaying all runs."""
-    return ably_snapshots(ably_extract(spark, data_dir))["ably_products"]
+    return ably_snapshots(ably_extract(spark, data_dir, materialize=True))["ably_products"]
 
 
 def ably_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +170,7 @@ def current_snapshots(spark: SparkSession, data_dir: str) -> dict[str, DataFrame
 
 
 def seller_has_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    sales = ably_snapshots(ably_extract(spark, data_dir))["ably_sales"]
+    sales = ably_snapshots(ably_extract(spark, data_dir, materialize=True))["ably_sales"]
     return acct.seller_has_sales(read_table(spark, data_dir, "sellers"), sales)
 
 
@@ -183,7 +183,7 @@ def distinct_keys(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def distinct_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    snaps = ably_snapshots(ably_extract(spark, data_dir))
+    snaps = ably_snapshots(ably_extract(spark, data_dir, materialize=True))
     return distinct_keys(snaps["ably_sales"], snaps["ably_products"])
 
 
@@ -192,7 +192,7 @@ def distinct_order_status(sales: DataFrame) -> DataFrame:
 
 
 def distinct_order_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_order_status(ably_snapshots(ably_extract(spark, data_dir))["ably_sales"])
+    return distinct_order_status(ably_snapshots(ably_extract(spark, data_dir, materialize=True))["ably_sales"])
 
 
 def order_status_preview(distinct_rows: DataFrame, limit: int = 100) -> DataFrame:
