@@ -179,6 +179,174 @@ def product_mix(orders: DataFrame, as_of: str = DEFAULT_AS_OF,
     )
 
 
+def dashboard_cube(orders: DataFrame, as_of: str = DEFAULT_AS_OF,
+                   periods: tuple[str, ...] = schemas.PERIODS) -> DataFrame:
+    """The trailing year (which holds every period's window) pre-aggregated
+    to (platform, month, product_name), with per-period conditional sums:
+    n = lines, r = revenue, o = lines with a status, x = returned lines,
+    l = lines with a quantity, and the year's revenue (yr) and lines (yn).
+
+    Every small dashboard panel is a re-aggregation of this one frame, so a
+    dashboard reads the order table once and shuffles once (Spark reuses
+    the exchange across panels); a hot platform or product collapses in the
+    map-side partial aggregate.
+    """
+    aggs = []
+    for i, period in enumerate(periods):
+        cond = _in_period(as_of, period)
+        aggs += [
+            F.count_if(cond).alias(f"n{i}"),
+            F.sum(F.when(cond, F.col("sale_amount"))).alias(f"r{i}"),
+            F.count_if(cond & F.col("status").isNotNull()).alias(f"o{i}"),
+            F.count_if(cond & F.coalesce(F.col("is_returned"), F.lit(False))).alias(f"x{i}"),
+            F.count_if(cond & F.col("quantity").isNotNull()).alias(f"l{i}"),
+        ]
+    year = _in_period(as_of, "year")
+    aggs += [F.sum(F.when(year, F.col("sale_amount"))).alias("yr"), F.count_if(year).alias("yn")]
+    return (
+        orders.filter(_widest(as_of, (*periods, "year")))
+        .groupBy("platform", month_label("order_ts").alias("month"), "product_name")
+        .agg(*aggs)
+    )
+
+
+def cube_kpis(cube: DataFrame, periods: tuple[str, ...] = schemas.PERIODS) -> DataFrame:
+    """`kpi_totals` from the dashboard cube."""
+    scopes = [(schemas.ALL_PLATFORMS, None)] + [(p, p) for p in schemas.PLATFORMS]
+    aggs, rows = [], []
+    for i, period in enumerate(periods):
+        for j, (label, platform) in enumerate(scopes):
+            cond = F.lit(True) if platform is None else F.col("platform") == platform
+            tag = f"{i}_{j}"
+            aggs += [
+                F.coalesce(F.sum(F.when(cond, F.col(f"r{i}"))), F.lit(0)).cast("bigint").alias(f"r_{tag}"),
+                F.coalesce(F.sum(F.when(cond, F.col(f"o{i}"))), F.lit(0)).cast("bigint").alias(f"o_{tag}"),
+                F.coalesce(F.sum(F.when(cond, F.col(f"x{i}"))), F.lit(0)).cast("bigint").alias(f"x_{tag}"),
+            ]
+            rows.append(({"period": period, "platform": label},
+                         {"revenue": f"r_{tag}", "orders": f"o_{tag}", "returns": f"x_{tag}"}))
+    return _unpivot(cube.agg(*aggs), [], rows)
+
+
+def cube_platform_mix(cube: DataFrame, periods: tuple[str, ...] = schemas.PERIODS) -> DataFrame:
+    """`platform_mix` from the dashboard cube."""
+    aggs, rows = [], []
+    for i, period in enumerate(periods):
+        aggs += [F.sum(f"n{i}").alias(f"n{i}"), F.sum(f"o{i}").cast("bigint").alias(f"o{i}")]
+        rows.append(({"period": period}, {"present": f"n{i}", "orders": f"o{i}"}))
+    return (
+        _unpivot(cube.groupBy("platform").agg(*aggs), ["platform"], rows)
+        .filter(F.col("present") > 0)
+        .select("period", platform_label("platform").alias("platform"), "orders")
+    )
+
+
+def cube_product_mix(cube: DataFrame, periods: tuple[str, ...] = schemas.PERIODS) -> DataFrame:
+    """`product_mix` from the dashboard cube."""
+    aggs, rows = [], []
+    for i, period in enumerate(periods):
+        aggs += [F.sum(f"n{i}").alias(f"n{i}"), F.sum(f"l{i}").cast("bigint").alias(f"l{i}")]
+        rows.append(({"period": period}, {"present": f"n{i}", "lines": f"l{i}"}))
+    return (
+        _unpivot(cube.groupBy("platform", "product_name").agg(*aggs), ["platform", "product_name"], rows)
+        .filter(F.col("present") > 0)
+        .select("period", "platform", "product_name", "lines")
+    )
+
+
+def cube_monthly_revenue(cube: DataFrame) -> DataFrame:
+    """`monthly_revenue` from the dashboard cube."""
+    return (
+        cube.filter(F.col("yn") > 0)
+        .groupBy("month")
+        .agg(F.sum("yr").cast("bigint").alias("revenue"))
+    )
+
+
+def cube_monthly_revenue_filled(cube: DataFrame) -> DataFrame:
+    """`monthly_revenue_filled` from the dashboard cube."""
+    aggs = [
+        F.coalesce(F.sum(F.when(F.col("platform") == p, F.col("yr"))), F.lit(0)).cast("bigint").alias(f"p{i}")
+        for i, p in enumerate(schemas.PLATFORMS)
+    ]
+    wide = cube.filter(F.col("yn") > 0).groupBy("month").agg(*aggs)
+    rows = [({"platform": p}, {"revenue": f"p{i}"}) for i, p in enumerate(schemas.PLATFORMS)]
+    return _unpivot(wide, ["month"], rows)
+
+
+def cube_detail_counts(cube: DataFrame, periods: tuple[str, ...] = schemas.PERIODS) -> DataFrame:
+    """Lines of the detail panel per period and stored platform."""
+    aggs, rows = [], []
+    for i, period in enumerate(periods):
+        aggs.append(F.sum(f"n{i}").alias(f"n{i}"))
+        rows.append(({"period": period}, {"lines": f"n{i}"}))
+    return (
+        _unpivot(cube.groupBy("platform").agg(*aggs), ["platform"], rows)
+        .filter(F.col("lines") > 0)
+        .select("period", "platform", "lines")
+    )
+
+
+def cube_panels_long(cube: DataFrame, period_index: int = 0) -> DataFrame:
+    """Every small panel of one period, (panel, platform, label, value),
+    in one pass over the dashboard cube.
+
+    Each cube row is exploded into its contribution to every panel, a
+    12-row zero grid keeps the KPI rows present when the window is empty,
+    and one aggregation sums the contributions, so the whole table is one
+    plan: one order-table scan, the cube shuffle and a small final shuffle.
+    Values equal the single-panel functions (`kpi_totals`,
+    `monthly_revenue_filled`, `monthly_revenue`, `platform_mix`,
+    `product_mix`, detail line counts).
+    """
+    i = period_index
+    none = F.lit(None).cast("string")
+
+    def part(panel, platform, label, value, present, keep=F.lit(True)):
+        return F.when(keep, F.struct(
+            F.lit(panel).alias("panel"), platform.cast("string").alias("platform"), label.alias("label"),
+            value.cast("bigint").alias("value"), present.cast("bigint").alias("present"),
+        ))
+
+    plat, in_year = F.col("platform"), F.col("yn") > 0
+    parts = []
+    for scope in (F.lit(schemas.ALL_PLATFORMS), plat):
+        parts += [
+            part("sales", scope, none, F.col(f"r{i}"), F.lit(1)),
+            part("orders", scope, none, F.col(f"o{i}"), F.lit(1)),
+            part("returns", scope, none, F.col(f"x{i}"), F.lit(1)),
+        ]
+    for p in schemas.PLATFORMS:
+        parts.append(part("chart", F.lit(p), F.col("month"),
+                          F.when(plat == p, F.col("yr")).otherwise(F.lit(0)), F.lit(1), in_year))
+    parts += [
+        part("chart_total", F.lit(schemas.ALL_PLATFORMS), F.col("month"), F.col("yr"), F.lit(1), in_year),
+        part("platforms", plat, none, F.col(f"o{i}"), F.col(f"n{i}")),
+        part("products", plat, F.col("product_name"), F.col(f"l{i}"), F.col(f"n{i}")),
+        part("detail", plat, none, F.col(f"n{i}"), F.col(f"n{i}")),
+    ]
+    contributions = cube.select(F.explode(F.array_compact(F.array(*parts))).alias("c")).select("c.*")
+    spark = cube.sparkSession
+    grid = spark.createDataFrame(
+        [(panel, platform, None, 0, 1) for panel in ("sales", "orders", "returns")
+         for platform in (schemas.ALL_PLATFORMS, *schemas.PLATFORMS)],
+        contributions.schema,
+    )
+    # the product-mix label keeps null names as their own group
+    summed = contributions.unionByName(grid).groupBy("panel", "platform", "label").agg(
+        F.sum("value").alias("value"), F.sum("present").alias("present")
+    )
+    kpi_or_chart = F.col("panel").isin("sales", "orders", "returns", "chart")
+    value = F.when(kpi_or_chart, F.coalesce(F.col("value"), F.lit(0))).otherwise(F.col("value"))
+    shown = F.when(F.col("panel") == "platforms", platform_label("platform")).otherwise(F.col("platform"))
+    return summed.filter(F.col("present") > 0).select(
+        F.when(F.col("panel") == "chart_total", F.lit("chart")).otherwise(F.col("panel")).alias("panel"),
+        shown.alias("platform"),
+        "label",
+        value.cast("bigint").alias("value"),
+    )
+
+
 def detail_order(*, with_period: bool = True) -> list[Column]:
     """Sort order of the detail panel: newest first, then the other display
     columns ascending with nulls first, so the listing is total and stable."""

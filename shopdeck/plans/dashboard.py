@@ -23,18 +23,25 @@ def dashboard(orders: DataFrame, period: str = "month", as_of: str = AS_OF) -> d
     """All six panels for one period as named DataFrames: order detail
     (overall; filter on platform for the per-platform lists), sales, orders
     and returns (zero-filled, 'all' plus each platform), the monthly chart
-    (always the trailing year, gaps filled) and the platform and product mix."""
+    (always the trailing year, gaps filled) and the platform and product mix.
+
+    Every panel but the detail rows comes from one pre-aggregate of the
+    trailing year (`analytics.dashboard_cube`), so the small panels together
+    cost one scan and one shuffle of the order table.
+    """
     periods = (period,)
-    kpis = analytics.kpi_totals(orders, as_of, periods)
+    cube = analytics.dashboard_cube(orders, as_of, periods)
+    kpis = analytics.cube_kpis(cube, periods)
     return {
         "detail": analytics.order_detail(orders, as_of, periods),
+        "detail_counts": analytics.cube_detail_counts(cube, periods),
         "sales": kpis.select("platform", "revenue"),
         "orders": kpis.select("platform", "orders"),
         "returns": kpis.select("platform", "returns"),
-        "chart": analytics.monthly_revenue_filled(orders, as_of),
-        "chart_total": analytics.monthly_revenue(orders, as_of),
-        "platforms": analytics.platform_mix(orders, as_of, periods),
-        "products": analytics.product_mix(orders, as_of, periods),
+        "chart": analytics.cube_monthly_revenue_filled(cube),
+        "chart_total": analytics.cube_monthly_revenue(cube),
+        "platforms": analytics.cube_platform_mix(cube, periods),
+        "products": analytics.cube_product_mix(cube, periods),
     }
 
 
@@ -56,16 +63,17 @@ def dashboard_long(panels: dict[str, DataFrame]) -> DataFrame:
                                    F.lit(None).cast("string").alias("label"), F.col("orders").alias("value")),
         panels["products"].select(F.lit("products").alias("panel"), "platform", F.col("product_name").alias("label"),
                                   F.col("lines").alias("value")),
-        panels["detail"].groupBy("platform").agg(F.count("*").alias("value")).select(
-            F.lit("detail").alias("panel"), "platform", F.lit(None).cast("string").alias("label"), "value"
-        ),
+        panels["detail_counts"].select(F.lit("detail").alias("panel"), "platform",
+                                       F.lit(None).cast("string").alias("label"), F.col("lines").alias("value")),
     ]
     return reduce(DataFrame.unionByName, parts)
 
 
 def dashboard_job(spark: SparkSession, data_dir: str, period: str = "month", as_of: str = AS_OF) -> DataFrame:
-    """Every panel of the dashboard for one period, in one long table."""
-    return dashboard_long(dashboard(typed_orders(spark, data_dir), period, as_of))
+    """Every panel of the dashboard for one period, in one long table,
+    computed in one pass over the order table."""
+    cube = analytics.dashboard_cube(typed_orders(spark, data_dir), as_of, (period,))
+    return analytics.cube_panels_long(cube)
 
 
 def dashboard_materialize(orders: DataFrame, root: str, as_of: str = AS_OF) -> None:

@@ -165,3 +165,55 @@ def test_quantiles_rank_within_one_percent(spark, sf_dir):
             lo = sum(1 for a in amounts if a < value) + 1
             hi = sum(1 for a in amounts if a <= value)
             assert lo - 0.01 * n <= p * n <= hi + 0.01 * n
+
+
+def _standalone_panels(orders, period):
+    """The dashboard's long table assembled from the single-panel functions."""
+    none = F.lit(None).cast("string")
+    periods = (period,)
+    kpis = A.kpi_totals(orders, A.DEFAULT_AS_OF, periods)
+    parts = [kpis.select(F.lit(m).alias("panel"), "platform", none.alias("label"), F.col(m).alias("value"))
+             for m in ("revenue", "orders", "returns")]
+    parts = [p.withColumn("panel", F.when(F.col("panel") == "revenue", "sales").otherwise(F.col("panel")))
+             for p in parts]
+    parts += [
+        A.monthly_revenue_filled(orders).select(F.lit("chart").alias("panel"), "platform",
+                                                F.col("month").alias("label"), F.col("revenue").alias("value")),
+        A.monthly_revenue(orders).select(F.lit("chart").alias("panel"), F.lit(schemas.ALL_PLATFORMS).alias("platform"),
+                                         F.col("month").alias("label"), F.col("revenue").alias("value")),
+        A.platform_mix(orders, A.DEFAULT_AS_OF, periods).select(F.lit("platforms").alias("panel"), "platform",
+                                                                none.alias("label"), F.col("orders").alias("value")),
+        A.product_mix(orders, A.DEFAULT_AS_OF, periods).select(F.lit("products").alias("panel"), "platform",
+                                                               F.col("product_name").alias("label"),
+                                                               F.col("lines").alias("value")),
+        A.order_detail(orders, A.DEFAULT_AS_OF, periods).groupBy("platform").count().select(
+            F.lit("detail").alias("panel"), "platform", none.alias("label"), F.col("count").alias("value")),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("period", schemas.PERIODS)
+def test_one_pass_dashboard_equals_single_panels(spark, folder, period):
+    import os
+
+    from tests.conftest import data_root
+
+    orders = scan_union_orders(read_table(spark, os.path.join(data_root(), folder), "union_orders"))
+    got = A.cube_panels_long(A.dashboard_cube(orders, A.DEFAULT_AS_OF, (period,)))
+    want = _standalone_panels(orders, period).select(*got.columns)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+
+
+def test_one_pass_dashboard_on_empty_window(spark):
+    rows = [(1, "ABLY", "1", "paid", dt.datetime(2020, 1, 1), "c", "p", 1, 100, None, False)]
+    orders = spark.createDataFrame(rows, schemas.UNIFIED_ORDERS)
+    got = A.cube_panels_long(A.dashboard_cube(orders, A.DEFAULT_AS_OF, ("week",)))
+    assert sorted((r["panel"], r["value"]) for r in got.collect()) == sorted(
+        [(p, 0) for p in ("sales", "orders", "returns") for _ in range(4)])
