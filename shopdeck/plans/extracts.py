@@ -28,13 +28,14 @@ class AblyExtract:
     and a lost executor costs a re-read, not a re-parse.
     """
 
-    def __init__(self, pages: DataFrame, accounts: DataFrame, sellers: DataFrame, materialize: bool = False):
+    def __init__(self, pages: DataFrame | None, accounts: DataFrame, sellers: DataFrame, materialize: bool = False,
+                 parsed: DataFrame | None = None):
         self.pages = pages
         self.accounts = accounts
         self.sellers = sellers
         self.materialize = materialize
         self._outcomes = None
-        self.parsed = html.parse_pages(spread(pages))
+        self.parsed = parsed if parsed is not None else html.parse_pages(spread(pages))
         if materialize:
             self.parsed = checkpoint_every(self.parsed)
         self.rows = html.explode_rows(self.parsed)

@@ -18,7 +18,7 @@ from shopdeck import schemas
 from shopdeck.operators import cafe24, tenants
 from shopdeck.plans import storage
 from shopdeck.plans.extracts import AblyExtract, valid_rows_with_user
-from shopdeck.sources import json_api
+from shopdeck.sources import html, json_api
 from shopdeck.sources.tables import read_table
 
 STREAM_ORDER_COLUMNS = (
@@ -123,12 +123,13 @@ def stream_monthly_revenue_job(spark: SparkSession, data_dir: str, root: str | N
 class AblySnapshotSink:
     """foreachBatch sink keeping every seller's Ably sales snapshot current.
 
-    All pages of one account and run arrive in one batch, but a seller's
-    accounts may arrive in different batches and runs in any order, so each
-    batch lands its account-run outcomes and valid rows, then recomputes the
-    snapshot of the sellers it touched from everything landed so far. The
-    snapshot is versioned by batch id; a replayed batch rewrites its own
-    version from the same inputs.
+    Pages may arrive in any grouping: one account's pages of one run may be
+    split over batches, and runs may arrive in any order. Each batch lands
+    its parsed pages (keys, table count and grid rows; no HTML), then
+    recomputes, from all pages landed so far, the outcomes and snapshot of
+    the sellers it touched, and writes the snapshot as a new version. A
+    replayed batch rewrites its own landed pages and version from the same
+    inputs, so a restart neither loses nor repeats rows.
     """
 
     def __init__(self, spark: SparkSession, root: str, accounts: DataFrame, sellers: DataFrame):
@@ -154,19 +155,19 @@ class AblySnapshotSink:
         return self.spark.read.schema(schema).parquet(self.path("snapshot", f"version={done[-1]}"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        ext = AblyExtract(batch, self.accounts, self.sellers)
-        storage.overwrite_table(ext.outcomes(), self.path("landed_outcomes", f"batch={batch_id}"))
-        storage.overwrite_table(
-            valid_rows_with_user(ext.validated_sales()).select(*SNAPSHOT_COLUMNS),
-            self.path("landed_rows", f"batch={batch_id}"),
+        storage.overwrite_table(html.parse_pages(batch), self.path("landed_pages", f"batch={batch_id}"))
+        landed = self.spark.read.parquet(self.path("landed_pages")).filter(F.col("batch") <= batch_id).drop("batch")
+        this_batch = self.spark.read.parquet(self.path("landed_pages", f"batch={batch_id}"))
+        touched = (
+            this_batch.select("account_id").distinct()
+            .join(self.accounts.select("account_id", "user_id"), "account_id")
+            .select("user_id").distinct()
         )
-        outcomes = self.spark.read.parquet(self.path("landed_outcomes")).filter(F.col("batch") <= batch_id)
-        rows = self.spark.read.parquet(self.path("landed_rows")).filter(F.col("batch") <= batch_id).drop("batch")
-        touched = self.spark.read.parquet(self.path("landed_outcomes", f"batch={batch_id}")).filter(
-            F.col("user_id").isNotNull()
-        ).select("user_id").distinct()
-        chosen = tenants.choose_snapshot(outcomes.join(touched, "user_id", "left_semi"), schemas.ACCOUNT_ABLY)
-        fresh = tenants.snapshot_rows(rows.join(touched, "user_id", "left_semi"), chosen)
+        their_accounts = self.accounts.join(touched, "user_id", "left_semi").select("account_id")
+        ext = AblyExtract(None, self.accounts, self.sellers,
+                          parsed=landed.join(their_accounts, "account_id", "left_semi"))
+        chosen = tenants.choose_snapshot(ext.outcomes(), schemas.ACCOUNT_ABLY)
+        fresh = tenants.snapshot_rows(valid_rows_with_user(ext.validated_sales()), chosen)
         earlier = [v for v in self.versions() if v < batch_id]
         schema = _snapshot_schema(self.spark, self.accounts, self.sellers)
         previous = (

@@ -89,3 +89,19 @@ def test_ably_snapshot_stream_matches_batch_replay(spark, small_dir):
     resumed = jobs.stream_ably_refresh(spark, jobs.table_stream(spark, stream_dir, "ably_pages"), accounts, sellers, out)
     batch = refresh.ably_snapshots(AblyExtract(pages, accounts, sellers))["ably_sales"]
     _same(resumed, batch.select(*jobs.SNAPSHOT_COLUMNS))
+
+
+def test_ably_snapshot_stream_with_runs_split_over_batches(spark, small_dir):
+    stream_dir = tempfile.mkdtemp(prefix="stream-in-")
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    pages = read_table(spark, small_dir, "ably_pages")
+    accounts = read_table(spark, small_dir, "accounts")
+    sellers = read_table(spark, small_dir, "sellers")
+    # split by page number: one account's pages of one run land in different batches
+    folder, parts = _waves(spark, pages, "page_no", stream_dir, "ably_pages")
+    for g in range(GROUPS):
+        _land(spark, parts[g], folder, "ably_pages", g)
+    source = spark.readStream.schema(pages.schema).option("maxFilesPerTrigger", 1).parquet(folder)
+    resumed = jobs.stream_ably_refresh(spark, source, accounts, sellers, out)
+    batch = refresh.ably_snapshots(AblyExtract(pages, accounts, sellers))["ably_sales"]
+    _same(resumed, batch.select(*jobs.SNAPSHOT_COLUMNS))
