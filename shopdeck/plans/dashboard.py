@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,32 +79,28 @@ def dashboard_materialize(orders: DataFrame, root: str, as_of: str = AS_OF) -> N
     """Compute the week, month and year dashboards once and store every
     panel partitioned by period with its reference time.
 
-    The trailing-year rows (every period's window lies inside it) are read
-    once and persisted for the panel writes; results of the same as_of are
-    replaced whole, earlier as_of values are kept.
+    The small panels come from one pre-aggregate of the trailing year
+    (`analytics.dashboard_cube`, one scan), kept as a reliable checkpoint
+    so that its size is bounded by platforms x months x products rather
+    than by order lines; the order detail is written straight from a second
+    scan. Results of the same as_of are replaced whole, earlier as_of values
+    are kept.
     """
-    widest = orders.filter(F.col("order_ts") >= analytics.period_start(as_of, "year")).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    # Future-dated rows lie after every start, so the year filter keeps all
-    # rows any panel needs; the chart also reads only the trailing year.
+    cube = storage.checkpoint_every(analytics.dashboard_cube(orders, as_of, schemas.PERIODS))
     stamp = F.lit(as_of).cast("timestamp_ntz").alias("as_of")
-    try:
-        panels = {
-            "kpis": analytics.kpi_totals(widest, as_of),
-            "order_detail": analytics.trailing_window(widest, as_of).select("period", *analytics.DETAIL_COLUMNS),
-            "platform_mix": analytics.platform_mix(widest, as_of),
-            "product_mix": analytics.product_mix(widest, as_of),
-        }
-        chart = analytics.monthly_revenue_filled(widest, as_of)
-        panels["monthly_revenue_filled"] = chart.select(
+    chart = analytics.cube_monthly_revenue_filled(cube)
+    panels = {
+        "kpis": analytics.cube_kpis(cube, schemas.PERIODS),
+        "order_detail": analytics.trailing_window(orders, as_of).select("period", *analytics.DETAIL_COLUMNS),
+        "platform_mix": analytics.cube_platform_mix(cube, schemas.PERIODS),
+        "product_mix": analytics.cube_product_mix(cube, schemas.PERIODS),
+        "monthly_revenue_filled": chart.select(
             F.explode(F.array(*[F.lit(p) for p in schemas.PERIODS])).alias("period"), *chart.columns
-        )
-        key = as_of.replace(" ", "T").replace(":", "-")
-        for name, df in panels.items():
-            storage.overwrite_table(df.select("*", stamp), os.path.join(root, name, f"as_of={key}"), ["period"])
-    finally:
-        widest.unpersist()
+        ),
+    }
+    key = as_of.replace(" ", "T").replace(":", "-")
+    for name, df in panels.items():
+        storage.overwrite_table(df.select("*", stamp), os.path.join(root, name, f"as_of={key}"), ["period"])
 
 
 def dashboard_materialize_job(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:

@@ -217,3 +217,33 @@ def test_one_pass_dashboard_on_empty_window(spark):
     got = A.cube_panels_long(A.dashboard_cube(orders, A.DEFAULT_AS_OF, ("week",)))
     assert sorted((r["panel"], r["value"]) for r in got.collect()) == sorted(
         [(p, 0) for p in ("sales", "orders", "returns") for _ in range(4)])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stored_dashboard_equals_single_panels(spark, folder):
+    import os
+    import tempfile
+
+    from shopdeck.plans import dashboard as D
+    from tests.conftest import data_root
+
+    orders = scan_union_orders(read_table(spark, os.path.join(data_root(), folder), "union_orders"))
+    root = tempfile.mkdtemp(prefix="dash-")
+    D.dashboard_materialize(orders, root)
+    key = A.DEFAULT_AS_OF.replace(" ", "T").replace(":", "-")
+    chart = A.monthly_revenue_filled(orders)
+    want = {
+        "kpis": A.kpi_totals(orders),
+        "order_detail": A.trailing_window(orders).select("period", *A.DETAIL_COLUMNS),
+        "platform_mix": A.platform_mix(orders),
+        "product_mix": A.product_mix(orders),
+        "monthly_revenue_filled": chart.select(
+            F.explode(F.array(*[F.lit(p) for p in schemas.PERIODS])).alias("period"), *chart.columns),
+    }
+    for name, expected in want.items():
+        stored = spark.read.parquet(os.path.join(root, name, f"as_of={key}"))
+        assert {r["as_of"] for r in stored.select("as_of").distinct().collect()} <= {
+            dt.datetime(2026, 7, 1)}
+        stored = stored.select(*expected.columns)
+        assert stored.count() == expected.count(), name
+        assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0, name
