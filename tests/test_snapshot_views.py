@@ -4,8 +4,10 @@ computed in Python from the same inputs."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections import defaultdict
 
+from pyspark.sql import functions as F
 
 from shopdeck.operators import unify
 from shopdeck.plans import extracts, refresh
@@ -101,3 +103,39 @@ def test_unified_mapping_of_hand_built_rows(spark):
         (2, "Homepage", "c2", "canceled", dt.datetime(2026, 6, 3), "choi", "hat", None, 100, None, True),
         (2, "Homepage", "c3", "unpaid", None, None, None, 1, None, None, False),
     ])
+
+
+def _on_demand_expected(spark, sf_dir, user_id):
+    ext = extracts.ably_extract(spark, sf_dir, materialize=True)
+    accounts = [r for r in ext.accounts.collect() if r["user_id"] == user_id and r["platform"] == "ably"]
+    first = min(a["account_id"] for a in accounts)
+    runs = [r["run_date"] for r in ext.pages.filter(F.col("account_id") == first).select("run_date").collect()]
+    latest = max(runs)
+    outcome = [r["outcome"] for r in ext.outcomes().collect()
+               if r["account_id"] == first and r["run_date"] == latest][0]
+    if outcome == "failed":
+        keys = refresh.distinct_keys_job(spark, sf_dir).filter(F.col("user_id") == user_id)
+        return {(r["kind"], r["value"]) for r in keys.collect()}, outcome
+    rows = refresh.ably_rows(ext)
+    want = set()
+    for table, kind, col in (("ably_sales", "order", "product_order_number"),
+                             ("ably_products", "product", "product_number")):
+        picked = rows[table].filter((F.col("account_id") == first) & (F.col("run_date") == latest))
+        want |= {(kind, r[col]) for r in picked.collect() if r[col] is not None}
+    return want, outcome
+
+
+def test_on_demand_refresh_of_one_seller(spark, sf_dir):
+    outcomes = extracts.isolate_failed_tenants_job(spark, sf_dir).filter(F.col("platform") == "ably").collect()
+    failed_users = sorted({o["user_id"] for o in outcomes if o["outcome"] == "failed" and o["user_id"]})
+    for user_id in [refresh.DEFAULT_USER_ID] + failed_users[:1]:
+        want, _ = _on_demand_expected(spark, sf_dir, user_id)
+        got = {tuple(r) for r in refresh.seller_refresh_on_demand_job(spark, sf_dir, user_id=user_id).collect()}
+        assert got == want
+        root = os.path.join(refresh.storage.dataset_root(spark, sf_dir), "on_demand", str(user_id))
+        base = refresh.ably_snapshots(extracts.ably_extract(spark, sf_dir, materialize=True))
+        for table in ("ably_sales", "ably_products"):
+            stored = spark.read.parquet(os.path.join(root, table)).filter(F.col("user_id") != user_id)
+            others = base[table].filter(F.col("user_id") != user_id)
+            assert stored.count() == others.count()
+            assert stored.exceptAll(others).count() == 0
