@@ -20,7 +20,7 @@ from shopdeck.functions import (
     zero_to_null,
 )
 from shopdeck.plans.storage import checkpoint_every
-from shopdeck.sources.json_api import OK, resource_records, vget
+from shopdeck.sources.json_api import resource_records, vget
 
 KEYS = ("account_id", "run_date", "page_no", "pos")
 
