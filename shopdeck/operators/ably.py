@@ -176,3 +176,22 @@ def validate_product_rows(products: DataFrame, accounts: DataFrame, sellers: Dat
         (F.size(errors) == 0).alias("valid"),
         *names,
     )
+
+
+def validation_rule_counts(sales_checked: DataFrame, products_checked: DataFrame) -> DataFrame:
+    """Per collection run, table, field and broken rule: the rows breaking
+    it and the sellers with such rows (null sellers not counted). Input is
+    the output of `validate_sales_rows` and `validate_product_rows`; a row
+    breaking several rules counts once under each. Partial aggregation
+    collapses a seller with many broken rows before the shuffle."""
+    def broken(df: DataFrame, table: str) -> DataFrame:
+        return df.select(F.lit(table).alias("table_name"), "run_date", "user_id", F.explode("errors").alias("e"))
+
+    both = broken(sales_checked, "ably_sales").unionByName(broken(products_checked, "ably_products"))
+    parts = F.split(F.col("e"), ":", 2)
+    return (
+        both.select("table_name", "run_date", "user_id",
+                    F.get(parts, 0).alias("field"), F.get(parts, 1).alias("rule"))
+        .groupBy("run_date", "table_name", "field", "rule")
+        .agg(F.count("*").alias("rows"), F.count_distinct("user_id").alias("sellers"))
+    )

@@ -201,3 +201,9 @@ def valid_rows_with_user(validated: DataFrame) -> DataFrame:
 
 
 SOURCES = (schemas.ACCOUNT_ABLY, schemas.ACCOUNT_CAFE24)
+
+
+def validation_rule_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each field rule breaks per collection run, over both Ably tables."""
+    ext = ably_extract(spark, data_dir, materialize=True)
+    return ably.validation_rule_counts(ext.validated_sales(), ext.validated_products())

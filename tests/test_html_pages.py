@@ -127,3 +127,24 @@ def test_account_outcomes(spark):
         5: ("empty", None, 14),
         6: ("ok", None, None),
     }
+
+
+def test_validation_rule_counts_brute_force(spark, sf_dir):
+    from collections import defaultdict
+
+    from shopdeck.plans import extracts
+
+    rows, sellers = defaultdict(int), defaultdict(set)
+    for table, job in (("ably_sales", extracts.validate_sales_rows_job),
+                       ("ably_products", extracts.validate_product_rows_job)):
+        for r in job(spark, sf_dir).collect():
+            for e in r["errors"]:
+                field, rule = e.split(":", 1)
+                key = (r["run_date"], table, field, rule)
+                rows[key] += 1
+                if r["user_id"] is not None:
+                    sellers[key].add(r["user_id"])
+    want = {k + (n, len(sellers[k])) for k, n in rows.items()}
+    got = {tuple(r) for r in extracts.validation_rule_counts_job(spark, sf_dir).collect()}
+    assert got == want
+    assert any(k[3] == "max_length" for k in want)
