@@ -97,18 +97,29 @@ class Cafe24Extract:
         return cafe24.cafe24_coupons(self.parsed)
 
 
-def ably_extract(spark: SparkSession, data_dir: str, materialize: bool = False) -> AblyExtract:
+def _of_run(df: DataFrame, run_date: str | None) -> DataFrame:
+    """Only the rows of one collection run (the filter reaches the Parquet scan)."""
+    return df if run_date is None else df.filter(F.col("run_date") == F.lit(run_date).cast("date"))
+
+
+def ably_extract(spark: SparkSession, data_dir: str, materialize: bool = False,
+                 run_date: str | None = None) -> AblyExtract:
+    """The Ably parse of every saved page, or of one run's pages."""
     return AblyExtract(
-        read_table(spark, data_dir, "ably_pages"),
+        _of_run(read_table(spark, data_dir, "ably_pages"), run_date),
         read_table(spark, data_dir, "accounts"),
         read_table(spark, data_dir, "sellers"),
         materialize,
     )
 
 
-def cafe24_extract(spark: SparkSession, data_dir: str, materialize: bool = False) -> Cafe24Extract:
+def cafe24_extract(spark: SparkSession, data_dir: str, materialize: bool = False,
+                   run_date: str | None = None) -> Cafe24Extract:
+    """The Cafe24 parse of every saved response, or of one run's responses."""
     return Cafe24Extract(
-        read_table(spark, data_dir, "cafe24_responses"), read_table(spark, data_dir, "accounts"), materialize
+        _of_run(read_table(spark, data_dir, "cafe24_responses"), run_date),
+        read_table(spark, data_dir, "accounts"),
+        materialize,
     )
 
 

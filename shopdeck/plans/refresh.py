@@ -101,12 +101,16 @@ def _root(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return os.path.join(storage.dataset_root(spark, data_dir), *parts)
 
 
-def _write_rejected(ext: AblyExtract, path: str) -> None:
-    """Rows that broke a field rule, with every broken rule."""
-    sales = ext.validated_sales().filter(~F.col("valid")).select(
+def _write_rejected(ext: AblyExtract, path: str, run_date: str | None = None) -> None:
+    """Rows that broke a field rule, with every broken rule (of one run
+    when `run_date` is given)."""
+    rejected = ~F.col("valid")
+    if run_date is not None:
+        rejected = rejected & (F.col("run_date") == F.lit(run_date).cast("date"))
+    sales = ext.validated_sales().filter(rejected).select(
         F.lit("ably_sales").alias("table_name"), *ROW_KEYS, "user_id", "errors"
     )
-    products = ext.validated_products().filter(~F.col("valid")).select(
+    products = ext.validated_products().filter(rejected).select(
         F.lit("ably_products").alias("table_name"), *ROW_KEYS, "user_id", "errors"
     )
     storage.overwrite_table(sales.unionByName(products), path)
@@ -316,9 +320,12 @@ def daily_refresh_job(spark: SparkSession, data_dir: str, run_date: str = DEFAUL
     Returns accounts fetched and their ok / empty / failed split per platform.
     """
     root = _root(spark, data_dir, "daily")
-    a_ext = ably_extract(spark, data_dir, materialize=True)
-    c_ext = cafe24_extract(spark, data_dir, materialize=True)
     earlier = [r for r in _committed_runs(spark, root) if r < run_date]
+    # With a stored previous state only this run's pages and responses are
+    # parsed; the first use replays the whole history once.
+    only = run_date if earlier else None
+    a_ext = ably_extract(spark, data_dir, materialize=True, run_date=only)
+    c_ext = cafe24_extract(spark, data_dir, materialize=True, run_date=only)
     if earlier:
         prev = max(earlier)
         previous = {
@@ -350,10 +357,7 @@ def daily_refresh_job(spark: SparkSession, data_dir: str, run_date: str = DEFAUL
         storage.overwrite_table(merged, path)
         current[name] = spark.read.parquet(path)
 
-    rejected = os.path.join(root, "rejected_rows", f"as_of_run={run_date}")
-    run_filter = F.col("run_date") == F.lit(run_date).cast("date")
-    run_pages = AblyExtract(a_ext.pages.filter(run_filter), a_ext.accounts, a_ext.sellers)
-    _write_rejected(run_pages, rejected)
+    _write_rejected(a_ext, os.path.join(root, "rejected_rows", f"as_of_run={run_date}"), run_date)
 
     touched = refreshed[schemas.ACCOUNT_ABLY].unionByName(refreshed[schemas.ACCOUNT_CAFE24]).distinct()
     if earlier:

@@ -112,3 +112,8 @@ def test_daily_refresh_equals_full_replay(spark, sf_dir):
     full_unified = refresh.unified_from_snapshots(refresh.current_snapshots(spark, sf_dir))
     assert unified.count() == full_unified.count()
     assert unified.select(*full_unified.columns).exceptAll(full_unified).count() == 0
+    rejected = spark.read.parquet(os.path.join(root, "rejected_rows", "as_of_run=2026-07-01"))
+    ext = refresh.ably_extract(spark, sf_dir)
+    want = [df.filter(~df["valid"] & (df["run_date"] == dt.date(2026, 7, 1))).count()
+            for df in (ext.validated_sales(), ext.validated_products())]
+    assert rejected.count() == sum(want) > 0
