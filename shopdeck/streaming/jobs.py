@@ -13,6 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopdeck import schemas
 from shopdeck.operators import cafe24, tenants
@@ -124,11 +125,19 @@ class AblySnapshotSink:
     """foreachBatch sink keeping every seller's Ably sales snapshot current.
 
     Pages may arrive in any grouping: one account's pages of one run may be
-    split over batches, and runs may arrive in any order. Each batch lands
-    its parsed pages (keys, table count and grid rows; no HTML), then
-    recomputes, from all pages landed so far, the outcomes and snapshot of
-    the sellers it touched, and writes the snapshot as a new version. A
-    replayed batch rewrites its own landed pages and version from the same
+    split over batches, and runs may arrive in any order. Each batch
+
+    1. lands its parsed pages (keys, table count and grid rows; no HTML),
+       partitioned by run date;
+    2. recomputes the outcome of every account-run it touched from all
+       landed pages of that account-run, and lands those outcomes;
+    3. picks, from the latest outcome of each account-run (small: one row
+       per account and run), the snapshot run of each seller it touched;
+    4. rebuilds those sellers' snapshot from the landed pages of their
+       chosen run only, and writes the snapshot as a new version.
+
+    The work per batch is bounded by the runs it touches, not by history. A
+    replayed batch rewrites its own landed files and version from the same
     inputs, so a restart neither loses nor repeats rows.
     """
 
@@ -154,20 +163,58 @@ class AblySnapshotSink:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.path("snapshot", f"version={done[-1]}"))
 
+    def _parsed_schema(self) -> T.StructType:
+        return html.parse_pages(self.spark.createDataFrame([], schemas.ABLY_PAGES)).schema
+
+    def _landed_pages(self, batch_id: int, run_dates: list) -> DataFrame:
+        schema = self._parsed_schema().add("batch", T.IntegerType())
+        pages = self.spark.read.schema(schema).parquet(self.path("landed_pages"))
+        return pages.filter((F.col("batch") <= batch_id) & F.col("run_date").isin(run_dates)).drop("batch")
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        storage.overwrite_table(html.parse_pages(batch), self.path("landed_pages", f"batch={batch_id}"))
-        landed = self.spark.read.parquet(self.path("landed_pages")).filter(F.col("batch") <= batch_id).drop("batch")
-        this_batch = self.spark.read.parquet(self.path("landed_pages", f"batch={batch_id}"))
+        if batch.isEmpty():
+            return
+        storage.overwrite_table(
+            html.parse_pages(batch), self.path("landed_pages", f"batch={batch_id}"), ["run_date"]
+        )
+        this_batch = self.spark.read.schema(self._parsed_schema()).parquet(
+            self.path("landed_pages", f"batch={batch_id}")
+        )
+        pairs = this_batch.select("account_id", "run_date").distinct()
+        # a handful of dates per batch: used for partition pruning of the landed pages
+        touched_dates = [r["run_date"] for r in pairs.select("run_date").distinct().collect()]
+        pair_pages = self._landed_pages(batch_id, touched_dates).join(pairs, ["account_id", "run_date"], "left_semi")
+        outcomes = AblyExtract(None, self.accounts, self.sellers, parsed=pair_pages).outcomes()
+        storage.overwrite_table(outcomes, self.path("landed_outcomes", f"batch={batch_id}"))
+
+        landed = self.spark.read.parquet(self.path("landed_outcomes")).filter(F.col("batch") <= batch_id)
+        cols = [c for c in landed.columns if c not in ("account_id", "run_date", "batch")]
+        latest = (
+            landed.groupBy("account_id", "run_date")
+            .agg(F.max(F.struct("batch", *cols)).alias("o"))
+            .select("account_id", "run_date", *[F.col(f"o.{c}").alias(c) for c in cols])
+        )
         touched = (
-            this_batch.select("account_id").distinct()
-            .join(self.accounts.select("account_id", "user_id"), "account_id")
+            pairs.join(self.accounts.select("account_id", "user_id"), "account_id")
             .select("user_id").distinct()
         )
-        their_accounts = self.accounts.join(touched, "user_id", "left_semi").select("account_id")
-        ext = AblyExtract(None, self.accounts, self.sellers,
-                          parsed=landed.join(their_accounts, "account_id", "left_semi"))
-        chosen = tenants.choose_snapshot(ext.outcomes(), schemas.ACCOUNT_ABLY)
-        fresh = tenants.snapshot_rows(valid_rows_with_user(ext.validated_sales()), chosen)
+        chosen = storage.checkpoint_every(
+            tenants.choose_snapshot(latest.join(touched, "user_id", "left_semi"), schemas.ACCOUNT_ABLY)
+        )
+        chosen_dates = [
+            r["snapshot_run"] for r in chosen.select("snapshot_run").distinct().collect()
+            if r["snapshot_run"] is not None
+        ]
+        owners = self.accounts.select("account_id", "user_id")
+        chosen_pages = (
+            self._landed_pages(batch_id, chosen_dates)
+            .join(owners, "account_id")
+            .join(chosen.select("user_id", F.col("snapshot_run").alias("run_date")), ["user_id", "run_date"],
+                  "left_semi")
+            .drop("user_id")
+        )
+        rows = AblyExtract(None, self.accounts, self.sellers, parsed=chosen_pages)
+        fresh = tenants.snapshot_rows(valid_rows_with_user(rows.validated_sales()), chosen)
         earlier = [v for v in self.versions() if v < batch_id]
         schema = _snapshot_schema(self.spark, self.accounts, self.sellers)
         previous = (
