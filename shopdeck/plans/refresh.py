@@ -397,22 +397,38 @@ def daily_refresh_job(spark: SparkSession, data_dir: str, run_date: str = DEFAUL
 def seller_refresh_on_demand_job(spark: SparkSession, data_dir: str, user_id: int = DEFAULT_USER_ID) -> DataFrame:
     """Refresh one seller's Ably data from their first Ably account's latest
     run, replacing only that seller's snapshot rows, and read back the
-    seller's distinct order and product numbers."""
-    ext = ably_extract(spark, data_dir, materialize=True)
-    base = ably_snapshots(ext)
+    seller's distinct order and product numbers.
+
+    The base is the stored Ably snapshot (`ably_refresh`) when there is one,
+    else the replay of all runs; only the chosen account's pages are parsed
+    (its id is pushed into the page scan), so a request costs one seller's
+    pages, not every seller's.
+    """
+    accounts = read_table(spark, data_dir, "accounts")
+    sellers = read_table(spark, data_dir, "sellers")
+    stored = _root(spark, data_dir, "ably_refresh")
+    if all(storage.table_exists(spark, os.path.join(stored, n)) for n in ("ably_sales", "ably_products")):
+        base = {n: spark.read.parquet(os.path.join(stored, n)) for n in ("ably_sales", "ably_products")}
+    else:
+        base = ably_snapshots(ably_extract(spark, data_dir, materialize=True))
     first = (
-        acct.first_account_per_user(ext.accounts.filter(F.col("platform") == schemas.ACCOUNT_ABLY))
+        acct.first_account_per_user(accounts.filter(F.col("platform") == schemas.ACCOUNT_ABLY))
         .filter(F.col("user_id") == F.lit(user_id))
         .select("account_id")
+        .collect()
     )
-    latest = ext.pages.join(first, "account_id", "left_semi").groupBy("account_id").agg(
-        F.max("run_date").alias("run_date")
-    )
-    target = latest.join(ext.outcomes(), ["account_id", "run_date"]).filter(
-        F.col("outcome") != tenants.FAILED
-    ).select("account_id", "run_date")
+    if first:
+        # one account id: a literal filter, pushed into the page scan
+        pages = read_table(spark, data_dir, "ably_pages").filter(F.col("account_id") == F.lit(first[0][0]))
+        latest = pages.groupBy("account_id").agg(F.max("run_date").alias("run_date"))
+        ext = AblyExtract(pages.join(latest, ["account_id", "run_date"], "left_semi"), accounts, sellers,
+                          materialize=True)
+        target = ext.outcomes().filter(F.col("outcome") != tenants.FAILED).select("account_id", "run_date")
+        rows = ably_rows(ext)
+    else:
+        target = spark.createDataFrame([], "account_id bigint, run_date date")
+        rows = {n: spark.createDataFrame([], base[n].schema) for n in ("ably_sales", "ably_products")}
     refreshed = target.select(F.lit(user_id).cast("bigint").alias("user_id"))
-    rows = ably_rows(ext)
     root = _root(spark, data_dir, "on_demand", str(user_id))
     result = {}
     for name in ("ably_sales", "ably_products"):

@@ -128,7 +128,11 @@ def _on_demand_expected(spark, sf_dir, user_id):
 def test_on_demand_refresh_of_one_seller(spark, sf_dir):
     outcomes = extracts.isolate_failed_tenants_job(spark, sf_dir).filter(F.col("platform") == "ably").collect()
     failed_users = sorted({o["user_id"] for o in outcomes if o["outcome"] == "failed" and o["user_id"]})
-    for user_id in [refresh.DEFAULT_USER_ID] + failed_users[:1]:
+    # the last pass reads the stored snapshot of the full refresh as its base
+    for user_id in [refresh.DEFAULT_USER_ID] + failed_users[:1] + ["stored"]:
+        if user_id == "stored":
+            refresh.ably_refresh_job(spark, sf_dir)
+            user_id = refresh.DEFAULT_USER_ID
         want, _ = _on_demand_expected(spark, sf_dir, user_id)
         got = {tuple(r) for r in refresh.seller_refresh_on_demand_job(spark, sf_dir, user_id=user_id).collect()}
         assert got == want
