@@ -7,6 +7,7 @@ import datetime as dt
 import os
 import random
 
+from pyspark.sql import functions as F
 
 from shopdeck.operators import tenants
 from shopdeck.plans import refresh
@@ -117,3 +118,40 @@ def test_daily_refresh_equals_full_replay(spark, sf_dir):
     want = [df.filter(~df["valid"] & (df["run_date"] == dt.date(2026, 7, 1))).count()
             for df in (ext.validated_sales(), ext.validated_products())]
     assert rejected.count() == sum(want) > 0
+
+
+def _replayed_summary(outcomes, counts, platform, tables):
+    """Per seller with an account-run on `platform`: the run a run-by-run
+    replay leaves them with, and the row counts of that run."""
+    runs = {}
+    for o in outcomes:
+        if o["platform"] == platform and o["user_id"] is not None:
+            runs.setdefault(o["user_id"], {}).setdefault(o["run_date"], []).append(o["outcome"])
+    out = set()
+    for user, by_run in runs.items():
+        snapshot = None
+        for run in sorted(by_run):
+            if tenants.FAILED not in by_run[run]:
+                snapshot = run
+        out.add((user, snapshot, *[counts[t].get((user, snapshot), 0) for t in tables]))
+    return out
+
+
+def _counts(frames):
+    out = {}
+    for name, df in frames.items():
+        out[name] = {(r["user_id"], r["run_date"]): r["n"]
+                     for r in df.groupBy("user_id", "run_date").agg(F.count("*").alias("n")).collect()}
+    return out
+
+
+def test_refresh_summaries_equal_replay(spark, sf_dir):
+    from shopdeck.plans import extracts
+
+    outcomes = extracts.isolate_failed_tenants_job(spark, sf_dir).collect()
+    ably = refresh.ably_rows(extracts.ably_extract(spark, sf_dir))
+    want = _replayed_summary(outcomes, _counts(ably), "ably", ("ably_sales", "ably_products"))
+    assert {tuple(r) for r in refresh.ably_refresh_job(spark, sf_dir).collect()} == want
+    cafe = refresh.cafe24_rows(extracts.cafe24_extract(spark, sf_dir))
+    want = _replayed_summary(outcomes, _counts(cafe), "cafe24", refresh.CAFE24_TABLES)
+    assert {tuple(r) for r in refresh.cafe24_refresh_job(spark, sf_dir).collect()} == want
