@@ -131,3 +131,15 @@ def stamp_tenant(pages: DataFrame, responses: DataFrame, accounts: DataFrame) ->
     return landed.join(owners, "account_id", "left").select(
         "source", *RUN_KEYS, "user_id", "mall_id", "pages"
     )
+
+
+# Reference SQL (DuckDB) for stamp_tenant.
+STAMP_TENANT_SQL = """
+WITH landed AS (
+  SELECT 'ably_pages' AS source, account_id, run_date, count(*) AS pages FROM ably_pages GROUP BY 2, 3
+  UNION ALL
+  SELECT 'cafe24_responses', account_id, run_date, count(*) FROM cafe24_responses GROUP BY 2, 3
+)
+SELECT l.source, l.account_id, l.run_date, a.user_id, a.mall_id, l.pages
+FROM landed l LEFT JOIN accounts a ON a.account_id = l.account_id
+"""

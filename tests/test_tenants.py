@@ -7,6 +7,8 @@ import datetime as dt
 import os
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from shopdeck.operators import tenants
@@ -155,3 +157,13 @@ def test_refresh_summaries_equal_replay(spark, sf_dir):
     cafe = refresh.cafe24_rows(extracts.cafe24_extract(spark, sf_dir))
     want = _replayed_summary(outcomes, _counts(cafe), "cafe24", refresh.CAFE24_TABLES)
     assert {tuple(r) for r in refresh.cafe24_refresh_job(spark, sf_dir).collect()} == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stamp_tenant_matches_sql(spark, folder):
+    from shopdeck.plans import extracts
+    from tests.conftest import data_root
+    from tests.oracle import assert_matches
+
+    path = os.path.join(data_root(), folder)
+    assert_matches(extracts.stamp_tenant_job(spark, path), path, tenants.STAMP_TENANT_SQL)
