@@ -22,7 +22,7 @@ from shopdeck.operators import quality, tenants, unify
 from shopdeck.operators.ably import ROW_KEYS
 from shopdeck.plans import storage
 from shopdeck.plans.extracts import AblyExtract, Cafe24Extract, ably_extract, cafe24_extract, valid_rows_with_user
-from shopdeck.sources.tables import read_table
+from shopdeck.sources.tables import read_table, table_path
 
 DEFAULT_RUN_DATE = "2026-07-01"
 DEFAULT_USER_ID = 1000000
@@ -101,6 +101,16 @@ def _root(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return os.path.join(storage.dataset_root(spark, data_dir), *parts)
 
 
+_REFRESH_INPUTS = {
+    "ably_refresh": ("ably_pages", "accounts", "sellers"),
+    "cafe24_refresh": ("cafe24_responses", "accounts", "sellers"),
+}
+
+
+def _inputs_fingerprint(spark: SparkSession, data_dir: str, job: str) -> str:
+    return storage.input_fingerprint(spark, [table_path(data_dir, name) for name in _REFRESH_INPUTS[job]])
+
+
 def _write_rejected(ext: AblyExtract, path: str, run_date: str | None = None) -> None:
     """Rows that broke a field rule, with every broken rule (of one run
     when `run_date` is given)."""
@@ -130,12 +140,14 @@ def ably_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh every seller's Ably snapshots from all saved pages; writes the
     two snapshot tables and the rejected rows, and reports per seller the
     run the snapshot comes from and its row counts."""
+    fingerprint = _inputs_fingerprint(spark, data_dir, "ably_refresh")
     ext = ably_extract(spark, data_dir, materialize=True)
     snaps = ably_snapshots(ext)
     root = _root(spark, data_dir, "ably_refresh")
     for name in ("ably_sales", "ably_products"):
         storage.overwrite_table(snaps[name], os.path.join(root, name))
     _write_rejected(ext, os.path.join(root, "rejected_rows"))
+    storage.write_fingerprint(spark, os.path.join(root, "inputs"), fingerprint)
     written = {name: spark.read.parquet(os.path.join(root, name)) for name in ("ably_sales", "ably_products")}
     return _summary(snaps["chosen"], written, {"ably_sales": "sales_rows", "ably_products": "product_rows"})
 
@@ -143,6 +155,7 @@ def ably_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def cafe24_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh every seller's four Cafe24 snapshots from all saved responses;
     writes the tables and the failed accounts, and reports per seller."""
+    fingerprint = _inputs_fingerprint(spark, data_dir, "cafe24_refresh")
     ext = cafe24_extract(spark, data_dir, materialize=True)
     snaps = cafe24_snapshots(ext)
     root = _root(spark, data_dir, "cafe24_refresh")
@@ -151,6 +164,7 @@ def cafe24_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     storage.overwrite_table(
         snaps["outcomes"].filter(F.col("outcome") == tenants.FAILED), os.path.join(root, "failed_accounts")
     )
+    storage.write_fingerprint(spark, os.path.join(root, "inputs"), fingerprint)
     written = {name: spark.read.parquet(os.path.join(root, name)) for name in CAFE24_TABLES}
     return _summary(
         snaps["chosen"],
@@ -164,12 +178,27 @@ def cafe24_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _stored(spark: SparkSession, data_dir: str, job: str, names) -> dict[str, DataFrame] | None:
+    """The tables a refresh job stored, when its inputs have not changed since."""
+    root = _root(spark, data_dir, job)
+    if not storage.fingerprint_matches(spark, os.path.join(root, "inputs"), _inputs_fingerprint(spark, data_dir, job)):
+        return None
+    return {name: spark.read.parquet(os.path.join(root, name)) for name in names}
+
+
 def current_snapshots(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """All six snapshot tables after replaying every run of both platforms."""
-    a = ably_snapshots(ably_extract(spark, data_dir, materialize=True))
-    c = cafe24_snapshots(cafe24_extract(spark, data_dir, materialize=True))
-    tables = {name: a[name] for name in ("ably_sales", "ably_products")}
-    tables.update({name: c[name] for name in CAFE24_TABLES})
+    """All six snapshot tables after every run of both platforms: the tables
+    `ably_refresh_job` / `cafe24_refresh_job` stored when their inputs are
+    unchanged since (a file-listing check), else a replay of all runs."""
+    tables = _stored(spark, data_dir, "ably_refresh", ("ably_sales", "ably_products"))
+    if tables is None:
+        a = ably_snapshots(ably_extract(spark, data_dir, materialize=True))
+        tables = {name: a[name] for name in ("ably_sales", "ably_products")}
+    cafe = _stored(spark, data_dir, "cafe24_refresh", CAFE24_TABLES)
+    if cafe is None:
+        c = cafe24_snapshots(cafe24_extract(spark, data_dir, materialize=True))
+        cafe = {name: c[name] for name in CAFE24_TABLES}
+    tables.update(cafe)
     return tables
 
 

@@ -119,3 +119,32 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     if table_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of every file under `paths` (name, size, modification time),
+    from the file system's listing only: no data is read. Tables derived
+    from inputs with the same fingerprint can be reused."""
+    entries = []
+    for path in paths:
+        fs, hpath = _fs_path(spark, path)
+        if not fs.exists(hpath):
+            entries.append(f"{path}:missing")
+            continue
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            status = files.next()
+            entries.append(f"{status.getPath().toString()}:{status.getLen()}:{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(entries)).encode("utf-8")).hexdigest()
+
+
+def write_fingerprint(spark: SparkSession, path: str, fingerprint: str) -> None:
+    """Mark the tables under a folder as derived from inputs with `fingerprint`
+    (written last, after the tables it vouches for)."""
+    overwrite_table(spark.createDataFrame([(fingerprint,)], "fingerprint string"), path)
+
+
+def fingerprint_matches(spark: SparkSession, path: str, fingerprint: str) -> bool:
+    if not table_exists(spark, path):
+        return False
+    return spark.read.parquet(path).first()["fingerprint"] == fingerprint

@@ -167,3 +167,42 @@ def test_stamp_tenant_matches_sql(spark, folder):
 
     path = os.path.join(data_root(), folder)
     assert_matches(extracts.stamp_tenant_job(spark, path), path, tenants.STAMP_TENANT_SQL)
+
+
+def test_stored_snapshots_reused_only_while_inputs_are_unchanged(spark, small_dir):
+    import glob
+    import shutil
+    import tempfile
+
+    from shopdeck.plans import extracts
+
+    data = tempfile.mkdtemp(prefix="inputs-")
+    for name in ("ably_pages", "cafe24_responses", "accounts", "sellers"):
+        shutil.copy(os.path.join(small_dir, f"{name}.parquet"), data)
+
+    def replayed():
+        a = refresh.ably_snapshots(extracts.ably_extract(spark, data))
+        c = refresh.cafe24_snapshots(extracts.cafe24_extract(spark, data))
+        return {**{n: a[n] for n in ("ably_sales", "ably_products")}, **{n: c[n] for n in refresh.CAFE24_TABLES}}
+
+    def same(got, want):
+        for name, df in want.items():
+            g = got[name].select(*df.columns)
+            assert g.count() == df.count() and g.exceptAll(df).count() == 0, name
+
+    refresh.ably_refresh_job(spark, data)
+    refresh.cafe24_refresh_job(spark, data)
+    stored = refresh.current_snapshots(spark, data)
+    assert "ably_refresh" in stored["ably_sales"].inputFiles()[0]
+    same(stored, replayed())
+    # replace the sellers table with one seller fewer: the stored tables are stale now
+    sellers = spark.read.parquet(os.path.join(data, "sellers.parquet"))
+    dropped = sellers.orderBy("user_id").first()["user_id"]
+    staging = tempfile.mkdtemp(prefix="stage-")
+    sellers.filter(sellers["user_id"] != dropped).coalesce(1).write.parquet(os.path.join(staging, "s"))
+    os.remove(os.path.join(data, "sellers.parquet"))
+    (part,) = glob.glob(os.path.join(staging, "s", "part-*.parquet"))
+    shutil.copy(part, os.path.join(data, "sellers.parquet"))
+    fresh = refresh.current_snapshots(spark, data)
+    assert "ably_refresh" not in fresh["ably_sales"].inputFiles()[0]
+    same(fresh, replayed())
