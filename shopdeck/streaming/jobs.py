@@ -20,7 +20,7 @@ from shopdeck.operators import cafe24, tenants
 from shopdeck.plans import storage
 from shopdeck.plans.extracts import AblyExtract, valid_rows_with_user
 from shopdeck.sources import html, json_api
-from shopdeck.sources.tables import read_table
+from shopdeck.sources.tables import read_table, spread
 
 STREAM_ORDER_COLUMNS = (
     "user_id", "mall_id", "account_id", "run_date", "page_no", "pos", "order_id", "product_no",
@@ -175,7 +175,7 @@ class AblySnapshotSink:
         if batch.isEmpty():
             return
         storage.overwrite_table(
-            html.parse_pages(batch), self.path("landed_pages", f"batch={batch_id}"), ["run_date"]
+            html.parse_pages(spread(batch)), self.path("landed_pages", f"batch={batch_id}"), ["run_date"]
         )
         this_batch = self.spark.read.schema(self._parsed_schema()).parquet(
             self.path("landed_pages", f"batch={batch_id}")
