@@ -59,7 +59,7 @@ def test_trend_matches_numpy_least_squares(spark):
                 if rng.random() < 0.5:
                     ts = dt.datetime(2026, rng.randint(1, 6), rng.randint(1, 28))
                 rows.append((user, name, ts, rng.choice([None, rng.randint(0, 90000)]), rng.randint(0, 3)))
-    # outside the training window: the reference month itself and earlier than a year
+    # outside the training window: the as-of month itself and earlier than a year
     rows.append((1, "cap", dt.datetime(2026, 7, 1), 10**6, 1))
     rows.append((1, "cap", dt.datetime(2025, 6, 30, 23, 59), 10**6, 1))
     got = forecast.sales_forecast(spark.createDataFrame(rows, ORDERS), AS_OF).collect()
