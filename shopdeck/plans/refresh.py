@@ -147,6 +147,8 @@ def ably_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     for name in ("ably_sales", "ably_products"):
         storage.overwrite_table(snaps[name], os.path.join(root, name))
     _write_rejected(ext, os.path.join(root, "rejected_rows"))
+    for name in ("outcomes", "chosen"):
+        storage.overwrite_table(snaps[name], os.path.join(root, name))
     storage.write_fingerprint(spark, os.path.join(root, "inputs"), fingerprint)
     written = {name: spark.read.parquet(os.path.join(root, name)) for name in ("ably_sales", "ably_products")}
     return _summary(snaps["chosen"], written, {"ably_sales": "sales_rows", "ably_products": "product_rows"})
@@ -164,6 +166,8 @@ def cafe24_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     storage.overwrite_table(
         snaps["outcomes"].filter(F.col("outcome") == tenants.FAILED), os.path.join(root, "failed_accounts")
     )
+    for name in ("outcomes", "chosen"):
+        storage.overwrite_table(snaps[name], os.path.join(root, name))
     storage.write_fingerprint(spark, os.path.join(root, "inputs"), fingerprint)
     written = {name: spark.read.parquet(os.path.join(root, name)) for name in CAFE24_TABLES}
     return _summary(
@@ -183,27 +187,41 @@ def _stored(spark: SparkSession, data_dir: str, job: str, names) -> dict[str, Da
     root = _root(spark, data_dir, job)
     if not storage.fingerprint_matches(spark, os.path.join(root, "inputs"), _inputs_fingerprint(spark, data_dir, job)):
         return None
+    if not all(storage.table_exists(spark, os.path.join(root, name)) for name in names):
+        return None
     return {name: spark.read.parquet(os.path.join(root, name)) for name in names}
 
 
+def current_ably(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The current Ably snapshots with their run outcomes and chosen runs:
+    as `ably_refresh_job` stored them while its inputs are unchanged, else
+    a replay of all runs."""
+    names = ("ably_sales", "ably_products", "outcomes", "chosen")
+    return _stored(spark, data_dir, "ably_refresh", names) or ably_snapshots(
+        ably_extract(spark, data_dir, materialize=True)
+    )
+
+
+def current_cafe24(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The current Cafe24 snapshots with their run outcomes and chosen runs."""
+    names = (*CAFE24_TABLES, "outcomes", "chosen")
+    return _stored(spark, data_dir, "cafe24_refresh", names) or cafe24_snapshots(
+        cafe24_extract(spark, data_dir, materialize=True)
+    )
+
+
 def current_snapshots(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """All six snapshot tables after every run of both platforms: the tables
     `ably_refresh_job` / `cafe24_refresh_job` stored when their inputs are
     unchanged since (a file-listing check), else a replay of all runs."""
-    tables = _stored(spark, data_dir, "ably_refresh", ("ably_sales", "ably_products"))
-    if tables is None:
-        a = ably_snapshots(ably_extract(spark, data_dir, materialize=True))
-        tables = {name: a[name] for name in ("ably_sales", "ably_products")}
-    cafe = _stored(spark, data_dir, "cafe24_refresh", CAFE24_TABLES)
-    if cafe is None:
-        c = cafe24_snapshots(cafe24_extract(spark, data_dir, materialize=True))
-        cafe = {name: c[name] for name in CAFE24_TABLES}
-    tables.update(cafe)
+    a, c = current_ably(spark, data_dir), current_cafe24(spark, data_dir)
+    tables = {name: a[name] for name in ("ably_sales", "ably_products")}
+    tables.update({name: c[name] for name in CAFE24_TABLES})
     return tables
 
 
 def seller_has_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    sales = ably_snapshots(ably_extract(spark, data_dir, materialize=True))["ably_sales"]
+    sales = current_ably(spark, data_dir)["ably_sales"]
     return acct.seller_has_sales(read_table(spark, data_dir, "sellers"), sales)
 
 
@@ -216,7 +234,7 @@ def distinct_keys(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def distinct_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    snaps = ably_snapshots(ably_extract(spark, data_dir, materialize=True))
+    snaps = current_ably(spark, data_dir)
     return distinct_keys(snaps["ably_sales"], snaps["ably_products"])
 
 
@@ -225,7 +243,7 @@ def distinct_order_status(sales: DataFrame) -> DataFrame:
 
 
 def distinct_order_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_order_status(ably_snapshots(ably_extract(spark, data_dir, materialize=True))["ably_sales"])
+    return distinct_order_status(current_ably(spark, data_dir)["ably_sales"])
 
 
 def order_status_preview(distinct_rows: DataFrame, limit: int = 100) -> DataFrame:
@@ -280,8 +298,7 @@ def quality_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_sellers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sellers whose snapshot on a platform is older than their latest
     collection run (or missing), with their number of failed account-runs."""
-    a = ably_snapshots(ably_extract(spark, data_dir, materialize=True))
-    c = cafe24_snapshots(cafe24_extract(spark, data_dir, materialize=True))
+    a, c = current_ably(spark, data_dir), current_cafe24(spark, data_dir)
     parts = []
     for platform, snaps in ((schemas.ACCOUNT_ABLY, a), (schemas.ACCOUNT_CAFE24, c)):
         failed = (
