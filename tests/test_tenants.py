@@ -206,3 +206,13 @@ def test_stored_snapshots_reused_only_while_inputs_are_unchanged(spark, small_di
     fresh = refresh.current_snapshots(spark, data)
     assert "ably_refresh" not in fresh["ably_sales"].inputFiles()[0]
     same(fresh, replayed())
+
+
+def test_run_filter_reaches_the_scans(spark, sf_dir):
+    from shopdeck.plans import extracts
+
+    for ext in (extracts.ably_extract(spark, sf_dir, run_date="2026-07-01"),
+                extracts.cafe24_extract(spark, sf_dir, run_date="2026-07-01")):
+        plan = ext.parsed._jdf.queryExecution().executedPlan().toString()
+        scan = next(line for line in plan.split("\n") if "FileScan" in line)
+        assert "PushedFilters: [IsNotNull(run_date), EqualTo(run_date," in scan
