@@ -216,3 +216,42 @@ def test_run_filter_reaches_the_scans(spark, sf_dir):
         plan = ext.parsed._jdf.queryExecution().executedPlan().toString()
         scan = next(line for line in plan.split("\n") if "FileScan" in line)
         assert "PushedFilters: [IsNotNull(run_date), EqualTo(run_date," in scan
+
+
+def test_hot_seller_is_split_and_result_unchanged(spark):
+    """One seller holds a third of all rows; with broadcasts off and a low skew
+    threshold, AQE splits that seller's join partition and the snapshot rows
+    stay exactly those of each seller's chosen run."""
+    from pyspark.sql import functions as F
+
+    n = 60000
+    rows = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 500 + 2).alias("user_id"),
+        F.when(F.col("id") % 2 == 0, F.lit(dt.date(2026, 6, 30))).otherwise(F.lit(dt.date(2026, 7, 1))).alias("run_date"),
+        F.col("id").alias("v"),
+    )
+    chosen = rows.select("user_id").distinct().select(
+        "user_id", F.when(F.col("user_id") % 2 == 0, F.lit(dt.date(2026, 6, 30)))
+        .otherwise(F.lit(dt.date(2026, 7, 1))).alias("snapshot_run"))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    old = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        got = tenants.snapshot_rows(rows, chosen)
+        count = len(got.collect())
+        plan = got._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    want = rows.join(chosen.withColumnRenamed("snapshot_run", "run_date"), ["user_id", "run_date"]).count()
+    assert count == want
+    assert "skew=true" in plan
