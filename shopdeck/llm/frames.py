@@ -152,3 +152,20 @@ def running_total(df: DataFrame, group: list[str], order: Column, value: Column,
     joined = df.alias("l").join(totals.alias("r"), same)
     return joined.select("l.*", (F.col("l._within") + F.col("r._start")).alias(name)).drop(
         "_order", "_value", "_cell", "_within")
+
+
+def constant_array(values: list[int]) -> Column:
+    """A list of longs as one constant, worked out once when the query is planned."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
+
+
+def range_number(rows: DataFrame, key: Column, ranges: int) -> tuple[Column, int]:
+    """Number the rows by ranges of a long key, the highest keys first, so that ranges
+    hold about equally many rows; also how many ranges there are at most."""
+    shares = [k / ranges for k in range(1, ranges)] or [0.5]
+    bounds = rows.agg(F.percentile_approx(key, shares, 100 * ranges).alias("b")).first()["b"] or [0]
+    bounds = sorted(set(bounds), reverse=True)
+    limits, steps = constant_array(bounds), [1 << k for k in reversed(range(len(bounds).bit_length()))]
+    number = F.aggregate(constant_array(steps), F.lit(0).cast("long"), lambda at, step: F.when(
+        (at + step <= len(bounds)) & (F.get(limits, (at + step - 1).cast("int")) > key), at + step).otherwise(at))
+    return number.cast("int"), len(bounds) + 1

@@ -17,17 +17,14 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopdeck.llm.frames import constant_array, range_number
+
 LEXICON_BITS = 21
 LEXICONS = 16
 ROWS_PER_BLOCK = 500
 MOST_BLOCKS = 8192
 
 
-def _constant(values: list[int]) -> Column:
-    """A list as one constant array, worked out once when the query is planned."""
-    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
-
-
 def terms(text: Column) -> Column:
     """Hashes of a text's distinct lower-case terms, cut at white space and punctuation."""
     found = F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\s\p{Punct}]+"))
@@ -50,7 +47,7 @@ def lexicon(texts: DataFrame, least_share: float = 0.001, most_share: float = 0.
     table = [0] * (1 << (LEXICON_BITS - 6))
     for row in flags.collect():
         table[row["at"]] = row["flags"]
-    return _constant(table)
+    return constant_array(table)
 
 
 def fingerprint(text: Column, flags: Column) -> Column:
@@ -89,21 +86,14 @@ def beside_next(rows: DataFrame, columns: list[str]) -> DataFrame:
     goes to the block before it, so each block finds its answers alone.
     """
     total = rows.count()
-    blocks = min(total // ROWS_PER_BLOCK + 1, MOST_BLOCKS)
     key = F.coalesce(F.col("doc_id"), F.lit(-(1 << 63)))
-    shares = [k / blocks for k in range(1, blocks)] or [0.5]
-    bounds = rows.agg(F.percentile_approx(key, shares, 100 * blocks).alias("b")).first()["b"] or [0]
-    bounds = sorted(set(bounds), reverse=True)
-    steps = [1 << k for k in reversed(range(len(bounds).bit_length()))]
-    limits = _constant(bounds)
-    block = F.aggregate(_constant(steps), F.lit(0).cast("long"), lambda at, step: F.when(
-        (at + step <= len(bounds)) & (F.get(limits, (at + step - 1).cast("int")) > key), at + step).otherwise(at))
-    rows = rows.withColumn("_block", block.cast("int"))
+    block, blocks = range_number(rows, key, min(total // ROWS_PER_BLOCK + 1, MOST_BLOCKS))
+    rows = rows.withColumn("_block", block)
     heads = sorted((r["_block"], r["head"]) for r in rows.groupBy("_block").agg(F.max(key).alias("head")).collect())
     if not heads:
         return rows.drop("_block").withColumns({f"next_{c}": F.col(c) for c in columns})
     before = {b: heads[k - 1][0] for k, (b, _) in enumerate(heads)}
-    table = _constant([before.get(b, 0) for b in range(len(bounds) + 1)])
+    table = constant_array([before.get(b, 0) for b in range(blocks)])
     first = key.isin([head for _, head in heads])
     own = F.struct(F.col("_block").alias("block"), F.lit(False).alias("guest"))
     guest = F.struct(F.get(table, F.col("_block")).cast("int").alias("block"), F.lit(True).alias("guest"))

@@ -15,14 +15,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopdeck.llm.frames import running_total, stored
+from shopdeck.llm.frames import constant_array, running_total, stored
 
 BLOCKS_PER_SHARD = 16
 
 
 def _lookup(values: list[int], index: Column) -> Column:
     """values[index], for a list whose length only the number of shards decides."""
-    return F.element_at(F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>"), (index + 1).cast("int"))
+    return F.element_at(constant_array(values), (index + 1).cast("int"))
 
 
 def _quotas(requests: list[list[int]], sizes: list[int], room: list[int]) -> list[int]:
@@ -85,7 +85,7 @@ def sharded(documents: DataFrame, shards: int = 24, rounds: int = 5) -> DataFram
     columns = ["doc_id", "size", "text_crc32", "shard", "slot"]
     first = running_total(linked, ["shard"], F.xxhash64("place"), F.lit(1), "slot").select(columns)
     alone = running_total(rows.join(groups, "group", "left_anti"), [], F.xxhash64("place"), F.lit(1), "rank")
-    limits = F.split(F.lit(",".join(map(str, ends))), ",").cast("array<long>")
+    limits = constant_array(ends)
     alone = alone.withColumn("shard", F.size(F.filter(limits, lambda end: end <= F.col("rank"))))
     start = [h - (ends[k - 1] if k else 0) for k, h in enumerate(held)]
     alone = alone.withColumn("slot", F.col("rank") + _lookup(start, F.col("shard")))
