@@ -6,9 +6,10 @@ when 100 * intersection >= percent * union. The join is exact:
 1. Shingles are ordered by how common they are (a fixed-size count over all
    texts), then by hash. Two linked sets must share a shingle among the first
    few of each, so only those are indexed.
-2. Sets that share one of their very first shingles are compared with one
-   leader each. That joins almost all copies at a cost in proportion to their
-   number.
+2. In each index list, one member of every class found so far (at first, every
+   set) is compared with one leader, if they share enough of the lists. A few
+   rounds with other leaders join almost all copies, at a cost in proportion to
+   their number.
 3. In each index list, sets are laid out in blocks by the class that step 2
    gave them. A block never looks at itself: what its members answer follows
    from the leader's answer. Between blocks, shared shingles are counted per
@@ -30,7 +31,8 @@ from shopdeck.llm.frames import components, filter_cells, membership, partitions
 from shopdeck.llm.words import mix, shingle_hashes, word_hashes
 
 COUNT_BITS = 20
-LEADING = 4
+LEADER_ROUNDS = 3
+HOMES = 4
 PAIRS_AT_ONCE = 1 << 21
 
 
@@ -72,8 +74,9 @@ def shingle_commonness(texts: DataFrame, size: int) -> np.ndarray:
 
 
 def _index(texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Rows of three kinds: 0 a document (key: its id), 1 an index entry that at
-    least two sets share (key: shingle), 2 a pair of sets to compare first (key: leader)."""
+    """Rows of two kinds: 0 a document (key: its id), 1 an index entry that at least two
+    sets share (key: shingle). `home` is equal for most lists that the same similar
+    sets share, so that their pairs can be counted together."""
     common = texts.sparkSession.sparkContext.broadcast(shingle_commonness(texts, size))
     buckets = 4 * partitions(texts.sparkSession)
     entry = np.dtype([("key", "u8"), ("set", "u8"), ("n", "u4"), ("at", "i4")])
@@ -111,35 +114,29 @@ def _index(texts: DataFrame, size: int, percent: int) -> DataFrame:
         parts = [np.frombuffer(x.as_buffer(), entry) for batch in batches for x in batch["entries"]]
         rows = np.concatenate(parts) if parts else np.zeros(0, entry)
         documents, rows = rows[rows["at"] < 0], rows[rows["at"] >= 0]
-        yield from _rows(0, documents["key"], documents["set"], documents["n"])
+        yield from _rows(0, documents["key"], documents["set"], documents["n"], documents["set"])
         rows = rows[np.lexsort((rows["set"], rows["key"]))]
         new = np.ones(len(rows), bool)
         new[1:] = (rows["key"][1:] != rows["key"][:-1]) | (rows["set"][1:] != rows["set"][:-1])
         rows = rows[new]
-        shared = _shared(rows["key"])
-        rows = rows[shared]
-        yield from _rows(1, rows["key"], rows["set"], rows["n"])
-        rows = rows[rows["at"] < LEADING]
-        if len(rows):
-            start = np.flatnonzero(np.diff(rows["key"], prepend=~rows["key"][:1]))
-            leader = np.repeat(start, np.diff(start, append=len(rows)))
-            low, high = np.minimum(rows["n"], rows["n"][leader]), np.maximum(rows["n"], rows["n"][leader])
-            near = (rows["set"] != rows["set"][leader]) & (low.astype(np.int64) * 100 >= high.astype(np.int64) * percent)
-            yield from _rows(2, rows["set"][leader][near], rows["set"][near], rows["n"][near])
+        rows = rows[_shared(rows["key"])]
+        start = np.flatnonzero(np.diff(rows["key"], prepend=~rows["key"][:1]))
+        least = np.repeat(rows["set"][start], np.diff(np.append(start, len(rows))))
+        yield from _rows(1, rows["key"], rows["set"], rows["n"], mix(least + rows["key"] % np.uint64(HOMES)))
 
     table = (texts.select("doc_id", "text").mapInArrow(postings, "bucket int, entries binary")
              .repartition(partitions(texts.sparkSession), "bucket")
-             .mapInArrow(lists, "kind int, key long, set long, n int"))
+             .mapInArrow(lists, "kind int, key long, set long, n int, home long"))
     return stored(table, "shingle-index")
 
 
-def _rows(kind: int, key, set_, n):
+def _rows(kind: int, key, set_, n, home):
     for at in range(0, len(key), 1 << 16):
         to = at + (1 << 16)
         yield pa.RecordBatch.from_pydict({
             "kind": pa.array(np.full(len(key[at:to]), kind), pa.int32()),
             "key": pa.array(key[at:to].view(np.int64)), "set": pa.array(set_[at:to].view(np.int64)),
-            "n": pa.array(n[at:to].astype(np.int32))})
+            "n": pa.array(n[at:to].astype(np.int32)), "home": pa.array(home[at:to].view(np.int64))})
 
 
 def _shared(keys: np.ndarray) -> np.ndarray:
@@ -183,19 +180,58 @@ def _similar(texts: DataFrame, owners: DataFrame, pairs: DataFrame, size: int, p
             .select("a", "b", "x", "y").mapInArrow(compared, "a long, b long"))
 
 
-def _between_classes(index: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets of different classes that share enough first shingles to be
-    able to reach the threshold."""
-    entries = (index.where("kind = 1").join(classes, F.col("set") == F.col("id"), "left")
-               .select("key", "set", "n", F.coalesce("component", "set").alias("class")))
+def _joined(batches) -> list[np.ndarray] | None:
+    """Index entries (key, class, set, n) of one task, by key, class and set."""
+    parts = [[b[c].to_numpy() for c in ("key", "class", "set", "n")] for b in batches]
+    if not parts:
+        return None
+    columns = [np.concatenate(x) for x in zip(*parts)]
+    order = np.lexsort((columns[2], columns[1], columns[0]))
+    return [x[order] for x in columns]
+
+
+def _pairs(set_: np.ndarray, n: np.ndarray, left: np.ndarray, right: np.ndarray, percent: int):
+    """Count equal pairs of sets whose sizes allow a link."""
+    n = n.astype(np.int64)
+    fits = np.minimum(n[left], n[right]) * 100 >= np.maximum(n[left], n[right]) * percent
+    left, right = left[fits], right[fits]
+    swap = set_[left] > set_[right]
+    left, right = np.where(swap, right, left), np.where(swap, left, right)
+    order = np.lexsort((set_[right], set_[left]))
+    left, right = left[order], right[order]
+    first = np.flatnonzero(np.concatenate(([len(left) > 0], (set_[left][1:] != set_[left][:-1]) | (set_[right][1:] != set_[right][:-1]))))
+    counts = np.diff(np.append(first, len(left)))
+    left, right = left[first], right[first]
+    for k in range(0, len(left), 1 << 16):
+        l, r = left[k:k + (1 << 16)], right[k:k + (1 << 16)]
+        yield pa.RecordBatch.from_pydict({
+            "a": pa.array(set_[l]), "b": pa.array(set_[r]), "na": pa.array(n[l].astype(np.int32)),
+            "nb": pa.array(n[r].astype(np.int32)), "shared": pa.array(counts[k:k + (1 << 16)].astype(np.int64))})
+
 
-    def counted(batches):
-        parts = [[b[c].to_numpy() for c in ("key", "class", "set", "n")] for b in batches]
-        if not parts:
+def _with_leaders(number: int, percent: int):
+    def pairs(batches):
+        columns = _joined(batches)
+        if columns is None:
+            return
+        key, class_, set_, n = columns
+        first = np.flatnonzero(np.concatenate(([True], (key[1:] != key[:-1]) | (class_[1:] != class_[:-1]))))
+        key, class_, set_, n = key[first], class_[first], set_[first], n[first]
+        draw = mix(class_.view(np.uint64) + np.uint64(number))
+        order = np.lexsort((draw, key))
+        start = np.flatnonzero(np.concatenate(([True], key[order][1:] != key[order][:-1])))
+        leader = np.repeat(order[start], np.diff(np.append(start, len(order))))
+        other = leader != order
+        yield from _pairs(set_, n, leader[other], order[other], percent)
+    return pairs
+
+
+def _between_blocks(percent: int):
+    def pairs(batches):
+        columns = _joined(batches)
+        if columns is None:
             return
-        key, class_, set_, n = (np.concatenate(x) for x in zip(*parts))
-        order = np.lexsort((set_, class_, key))
-        key, class_, set_, n = key[order], class_[order], set_[order], n[order].astype(np.int64)
+        key, class_, set_, n = columns
         end = np.searchsorted(key, key, side="right")
         block = np.flatnonzero(np.concatenate(([True], (key[1:] != key[:-1]) | (class_[1:] != class_[:-1]))))
         block_end = np.repeat(np.append(block[1:], len(key)), np.diff(np.append(block, len(key))))
@@ -207,28 +243,22 @@ def _between_classes(index: DataFrame, classes: DataFrame, percent: int) -> Data
             left = np.repeat(np.arange(at, to), many[at:to])
             right = np.arange(len(left)) - np.repeat(sums[at:to] - sums[at], many[at:to]) + block_end[left]
             at = to
-            fits = np.minimum(n[left], n[right]) * 100 >= np.maximum(n[left], n[right]) * percent
-            left, right = left[fits], right[fits]
-            swap = set_[left] > set_[right]
-            left, right = np.where(swap, right, left), np.where(swap, left, right)
-            order = np.lexsort((set_[right], set_[left]))
-            left, right = left[order], right[order]
-            first = np.flatnonzero(np.concatenate(([len(left) > 0], (set_[left][1:] != set_[left][:-1]) |
-                                                   (set_[right][1:] != set_[right][:-1]))))
-            counts = np.diff(np.append(first, len(left)))
-            left, right = left[first], right[first]
-            for k in range(0, len(left), 1 << 16):
-                l, r = left[k:k + (1 << 16)], right[k:k + (1 << 16)]
-                yield pa.RecordBatch.from_pydict({
-                    "a": pa.array(set_[l]), "b": pa.array(set_[r]), "na": pa.array(n[l].astype(np.int32)),
-                    "nb": pa.array(n[r].astype(np.int32)), "shared": pa.array(counts[k:k + (1 << 16)].astype(np.int64))})
-
-    pairs = (entries.repartition(partitions(index.sparkSession), "key")
-             .mapInArrow(counted, "a long, b long, na int, nb int, shared long")
+            yield from _pairs(set_, n, left, right, percent)
+    return pairs
+
+
+def _candidates(index: DataFrame, classes: DataFrame | None, find, percent: int, trust: float = 1.0) -> DataFrame:
+    """Pairs of sets that share enough of their first shingles to be able to reach the
+    threshold. Where `find` may miss some shared ones, `trust` makes up for them."""
+    entries = index.where("kind = 1").withColumn("class", F.col("set"))
+    if classes is not None:
+        entries = entries.join(classes, F.col("set") == F.col("id"), "left").withColumn("class", F.coalesce("component", "set"))
+    pairs = (entries.select("key", "class", "set", "n", "home").repartition(partitions(index.sparkSession), "home")
+             .mapInArrow(find, "a long, b long, na int, nb int, shared long")
              .groupBy("a", "b", "na", "nb").agg(F.sum("shared").alias("shared")))
     rest = F.ceil(F.greatest("na", "nb") * percent / 100) - 1
     needed = F.ceil((F.col("na") + F.col("nb")) * percent / (100 + percent))
-    return pairs.where(F.col("shared") + rest >= needed).select("a", "b")
+    return pairs.where(F.col("shared") * trust + rest >= needed).select("a", "b")
 
 
 def near_duplicate_classes(documents: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
@@ -248,10 +278,14 @@ def near_duplicate_classes(documents: DataFrame, size: int = 5, percent: int = 7
     rows = index.where("kind = 0").select(F.col("key").alias("doc_id"), "set", "n")
     owners = stored(rows.where("n > 0").groupBy("set").agg(F.min("doc_id").alias("doc_id")), "set-owners")
 
-    first = index.where("kind = 2").select(F.col("key").alias("a"), F.col("set").alias("b")).distinct()
-    links = stored(_similar(texts, owners, stored(first, "leader-pairs"), size, percent), "leader-links")
-    pairs = stored(_between_classes(index, components(links), percent), "block-pairs")
-    links = links.union(_similar(texts, owners, pairs, size, percent))
+    links, classes = None, None
+    for number in range(LEADER_ROUNDS):
+        pairs = stored(_candidates(index, classes, _with_leaders(number, percent), percent, 1.5), "leader-pairs")
+        found = stored(_similar(texts, owners, pairs, size, percent), "leader-links")
+        links = found if links is None else links.union(found)
+        classes = stored(components(links), "set-classes")
+    pairs = stored(_candidates(index, classes, _between_blocks(percent), percent), "block-pairs")
+    links = classes.select(F.col("id").alias("a"), F.col("component").alias("b")).union(_similar(texts, owners, pairs, size, percent))
 
     named = owners.withColumnRenamed("doc_id", "owner")
     links = (links.join(named.withColumnRenamed("set", "a"), "a").withColumnRenamed("owner", "oa")
