@@ -3,9 +3,7 @@
 from shopdeck.functions.columns import (
     clean_cell,
     empty_to_null,
-    format_second,
     iso_date_prefix,
-    is_returned_flag,
     month_label,
     parse_count,
     parse_export_date,
@@ -23,9 +21,7 @@ from shopdeck.functions.columns import (
 __all__ = [
     "clean_cell",
     "empty_to_null",
-    "format_second",
     "iso_date_prefix",
-    "is_returned_flag",
     "month_label",
     "parse_count",
     "parse_export_date",

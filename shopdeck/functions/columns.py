@@ -6,6 +6,9 @@ codegen and never leave the JVM. Inputs may be column names or Columns.
 
 from __future__ import annotations
 
+import json
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,9 +40,11 @@ def truncate_amount(c) -> Column:
     """Decimal text or number -> whole number truncated toward zero.
 
     '12000.90' -> 12000, '-1.9' -> -1, '0.99999' -> 0; non-numeric -> null.
-    Goes through an exact decimal, so large amounts keep every digit.
+    Goes through an exact decimal, so large amounts keep every digit; further
+    decimals are cut off first, as the decimal would round them.
     """
-    return _col(c).cast("string").try_cast("decimal(38,9)").try_cast("bigint")
+    text = F.regexp_replace(_col(c).cast("string"), r"^(\s*[+-]?[0-9]*\.[0-9]{9})[0-9]+(\s*)$", "$1$2")
+    return text.try_cast("decimal(38,9)").try_cast("bigint")
 
 
 def zero_to_null(c) -> Column:
@@ -88,11 +93,6 @@ def parse_export_date(c) -> Column:
     )
 
 
-def format_second(c) -> Column:
-    """Timestamp -> 'yyyy-MM-dd HH:mm:ss' text, as stored by the loaders."""
-    return F.date_format(_col(c), "yyyy-MM-dd HH:mm:ss")
-
-
 def month_label(c) -> Column:
     """Timestamp or date -> calendar month label 'yyyy-MM'."""
     return F.date_format(_col(c), "yyyy-MM")
@@ -138,11 +138,6 @@ def returned_flag(c) -> Column:
     return F.when(flag.isin("T", "t"), F.lit(True)).when(flag.isin("F", "f"), F.lit(False))
 
 
-def is_returned_flag(c) -> Column:
-    """True only for 'T'/'t'; null and other values are not returned."""
-    return F.coalesce(_col(c).isin("T", "t"), F.lit(False))
-
-
 def period_start(as_of: str, period: str) -> Column:
     """Inclusive window start: as_of minus the period's calendar interval.
 
@@ -151,26 +146,33 @@ def period_start(as_of: str, period: str) -> Column:
     return F.lit(as_of).cast("timestamp_ntz") - F.expr(schemas.PERIOD_INTERVALS[period])
 
 
-# HTML character references decoded in scraped cells (named references,
-# '&amp;' last so that '&amp;lt;' decodes once to '&lt;').
-HTML_ENTITIES = (
-    ("&lt;", "<"),
-    ("&gt;", ">"),
-    ("&quot;", '"'),
-    ("&#39;", "'"),
-    ("&#x27;", "'"),
-    ("&apos;", "'"),
-    ("&nbsp;", " "),
-    ("&amp;", "&"),
-)
+# All named character references of HTML, by name as written after '&'.
+HTML_ENTITIES = json.dumps(html5)
+
+
+def decode_entities(c) -> Column:
+    """Named, decimal and hexadecimal HTML character references -> characters, each
+    decoded once ('&amp;lt;' -> '&lt;'); unknown ones stay as they are, and a
+    non-breaking space becomes a plain one."""
+    text = _col(c)
+    names = F.from_json(F.lit(HTML_ENTITIES), "map<string,string>")
+
+    def decoded(piece):
+        number = F.when(piece.rlike("^&#[xX]"), F.regexp_extract(piece, "^&#[xX]([0-9a-fA-F]{1,6});$", 1)).otherwise(
+            F.hex(F.regexp_extract(piece, "^&#([0-9]{1,7});$", 1).try_cast("bigint")))
+        char = F.decode(F.unhex(F.lpad(number, 8, "0")), "UTF-32")
+        return F.when(piece.rlike("^&#"), F.when(F.length(number) > 0, char).otherwise(piece)).when(
+            piece.rlike("^&."), F.coalesce(F.element_at(names, F.substring(piece, 2, 40)), piece)).otherwise(piece)
+
+    pieces = F.regexp_extract_all(text, F.lit(r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[a-zA-Z][a-zA-Z0-9]{1,38});|[^&]+|&"), 0)
+    joined = F.replace(F.array_join(F.transform(pieces, decoded), ""), F.lit("\u00a0"), F.lit(" "))
+    return F.when(F.instr(text, "&") > 0, joined).otherwise(text)
 
 
 def cell_text(c) -> Column:
     """Raw <td> inner HTML -> text: tags removed, entities decoded,
     surrounding white space trimmed (empty text stays '')."""
-    text = F.regexp_replace(_col(c), r"<[^>]*>", "")
-    for entity, char in HTML_ENTITIES:
-        text = F.replace(text, F.lit(entity), F.lit(char))
+    text = decode_entities(F.regexp_replace(_col(c), r"<[^>]*>", ""))
     return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
 
 

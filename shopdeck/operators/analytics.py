@@ -459,7 +459,8 @@ def approx_distinct_customers(orders: DataFrame, as_of: str = DEFAULT_AS_OF, lg_
     seller costs one sketch per partition, and they could be stored to roll
     up further.
     """
-    sketch = F.hll_sketch_agg("customer_name", lg_config_k)
+    # The sketch skips empty text, which is a name like any other here.
+    sketch = F.hll_sketch_agg(F.concat(F.lit("="), F.col("customer_name")), lg_config_k)
     return (
         window_orders(orders, "year", as_of)
         .groupBy("user_id", "platform")

@@ -137,20 +137,3 @@ def forecast_backtest(
         F.avg(F.abs(F.coalesce("naive_revenue", F.lit(0.0)) - actual_v)).alias("naive_mae"),
         F.sum(actual_v).alias("actual_revenue"),
     )
-
-
-def forecast_error(forecast: DataFrame, actual_orders: DataFrame) -> DataFrame:
-    """Held-out check: per forecast month, mean absolute error of the
-    forecast revenue against the revenue actually booked, over every
-    (seller, product) that was forecast."""
-    actual = actual_orders.select(
-        "user_id",
-        F.trim("product_name").alias("product_name"),
-        F.date_format("order_ts", "yyyy-MM").alias("month"),
-        F.coalesce(F.col("sale_amount"), F.lit(0)).alias("y"),
-    ).groupBy("user_id", "product_name", "month").agg(F.sum("y").alias("actual"))
-    joined = forecast.join(actual, ["user_id", "product_name", "month"], "left")
-    return joined.groupBy("month").agg(
-        F.count("*").alias("series"),
-        F.avg(F.abs(F.col("forecast_revenue") - F.coalesce("actual", F.lit(0)))).alias("mae"),
-    )

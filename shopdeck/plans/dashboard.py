@@ -44,30 +44,6 @@ def dashboard(orders: DataFrame, period: str = "month", as_of: str = AS_OF) -> d
     }
 
 
-def dashboard_long(panels: dict[str, DataFrame]) -> DataFrame:
-    """The small panels in one long table (panel, platform, label, value);
-    the detail panel contributes its line count per platform."""
-    parts = [
-        panels["sales"].select(F.lit("sales").alias("panel"), "platform", F.lit(None).cast("string").alias("label"),
-                               F.col("revenue").alias("value")),
-        panels["orders"].select(F.lit("orders").alias("panel"), "platform", F.lit(None).cast("string").alias("label"),
-                                F.col("orders").alias("value")),
-        panels["returns"].select(F.lit("returns").alias("panel"), "platform",
-                                 F.lit(None).cast("string").alias("label"), F.col("returns").alias("value")),
-        panels["chart"].select(F.lit("chart").alias("panel"), "platform", F.col("month").alias("label"),
-                               F.col("revenue").alias("value")),
-        panels["chart_total"].select(F.lit("chart").alias("panel"), F.lit(schemas.ALL_PLATFORMS).alias("platform"),
-                                     F.col("month").alias("label"), F.col("revenue").alias("value")),
-        panels["platforms"].select(F.lit("platforms").alias("panel"), "platform",
-                                   F.lit(None).cast("string").alias("label"), F.col("orders").alias("value")),
-        panels["products"].select(F.lit("products").alias("panel"), "platform", F.col("product_name").alias("label"),
-                                  F.col("lines").alias("value")),
-        panels["detail_counts"].select(F.lit("detail").alias("panel"), "platform",
-                                       F.lit(None).cast("string").alias("label"), F.col("lines").alias("value")),
-    ]
-    return reduce(DataFrame.unionByName, parts)
-
-
 def dashboard_job(spark: SparkSession, data_dir: str, period: str = "month", as_of: str = AS_OF) -> DataFrame:
     """Every panel of the dashboard for one period, in one long table,
     computed in one pass over the order table."""
@@ -100,7 +76,7 @@ def dashboard_materialize(orders: DataFrame, root: str, as_of: str = AS_OF) -> N
     }
     key = as_of.replace(" ", "T").replace(":", "-")
     for name, df in panels.items():
-        storage.overwrite_table(df.select("*", stamp), os.path.join(root, name, f"as_of={key}"), ["period"])
+        storage.overwrite_table(df.select("*", stamp), os.path.join(root, name, f"as_of_key={key}"), ["period"])
 
 
 def dashboard_materialize_job(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
@@ -108,7 +84,7 @@ def dashboard_materialize_job(spark: SparkSession, data_dir: str, as_of: str = A
     root = os.path.join(storage.dataset_root(spark, data_dir), "dashboard")
     dashboard_materialize(typed_orders(spark, data_dir), root, as_of)
     key = as_of.replace(" ", "T").replace(":", "-")
-    return spark.read.parquet(os.path.join(root, "kpis", f"as_of={key}")).select(
+    return spark.read.parquet(os.path.join(root, "kpis", f"as_of_key={key}")).select(
         "period", "platform", "revenue", "orders", "returns", "as_of"
     )
 

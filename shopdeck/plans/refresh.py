@@ -350,11 +350,19 @@ def _committed_runs(spark: SparkSession, root: str) -> list[str]:
     return [r["run_date"].isoformat() for r in spark.read.parquet(path).select("run_date").distinct().collect()]
 
 
+def _missed_runs(spark: SparkSession, data_dir: str, after: str, before: str) -> list[str]:
+    """Dates of the collection runs between two runs, from the date column alone."""
+    dates = [read_table(spark, data_dir, name).select("run_date") for name in ("ably_pages", "cafe24_responses")]
+    between = (F.col("run_date") > F.lit(after).cast("date")) & (F.col("run_date") < F.lit(before).cast("date"))
+    return sorted(r["run_date"].isoformat() for r in dates[0].union(dates[1]).filter(between).distinct().collect())
+
+
 def daily_refresh_job(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Apply one collection run to every seller's snapshots.
 
     Previous state is the stored version of the latest committed run before
-    `run_date` (or, on first use, the replay of all earlier runs). A seller
+    `run_date` (or, on first use, the replay of all earlier runs). Runs that were
+    collected in between but never applied are applied first, in order. A seller
     whose accounts on a platform all succeeded gets exactly their valid rows
     of the run; an empty extract clears them; a failed account leaves the
     seller unchanged on that platform; sellers not fetched are untouched.
@@ -367,6 +375,9 @@ def daily_refresh_job(spark: SparkSession, data_dir: str, run_date: str = DEFAUL
     """
     root = _root(spark, data_dir, "daily")
     earlier = [r for r in _committed_runs(spark, root) if r < run_date]
+    for missed in _missed_runs(spark, data_dir, max(earlier), run_date) if earlier else []:
+        daily_refresh_job(spark, data_dir, missed)
+        earlier.append(missed)
     # With a stored previous state only this run's pages and responses are
     # parsed; the first use replays the whole history once.
     only = run_date if earlier else None
@@ -407,7 +418,8 @@ def daily_refresh_job(spark: SparkSession, data_dir: str, run_date: str = DEFAUL
 
     touched = refreshed[schemas.ACCOUNT_ABLY].unionByName(refreshed[schemas.ACCOUNT_CAFE24]).distinct()
     if earlier:
-        kept = spark.read.parquet(os.path.join(root, "unified_orders", f"as_of_run={prev}")).join(
+        columns = _with_order_month(spark.createDataFrame([], schemas.UNIFIED_ORDERS)).schema
+        kept = spark.read.schema(columns).parquet(os.path.join(root, "unified_orders", f"as_of_run={prev}")).join(
             touched, "user_id", "left_anti"
         )
         fresh = _with_order_month(
@@ -445,18 +457,14 @@ def seller_refresh_on_demand_job(spark: SparkSession, data_dir: str, user_id: in
     run, replacing only that seller's snapshot rows, and read back the
     seller's distinct order and product numbers.
 
-    The base is the stored Ably snapshot (`ably_refresh`) when there is one,
-    else the replay of all runs; only the chosen account's pages are parsed
+    The base is the stored Ably snapshot (`ably_refresh`) while its inputs are
+    unchanged, else the replay of all runs; only the chosen account's pages are parsed
     (its id is pushed into the page scan), so a request costs one seller's
     pages, not every seller's.
     """
     accounts = read_table(spark, data_dir, "accounts")
     sellers = read_table(spark, data_dir, "sellers")
-    stored = _root(spark, data_dir, "ably_refresh")
-    if all(storage.table_exists(spark, os.path.join(stored, n)) for n in ("ably_sales", "ably_products")):
-        base = {n: spark.read.parquet(os.path.join(stored, n)) for n in ("ably_sales", "ably_products")}
-    else:
-        base = ably_snapshots(ably_extract(spark, data_dir, materialize=True))
+    base = current_ably(spark, data_dir)
     first = (
         acct.first_account_per_user(accounts.filter(F.col("platform") == schemas.ACCOUNT_ABLY))
         .filter(F.col("user_id") == F.lit(user_id))

@@ -58,15 +58,19 @@ def dataset_root(spark: SparkSession, source_dir: str, root: str | None = None)
     """Folder for the tables derived from the inputs in `source_dir`.
 
     Keyed by the input location, so jobs over different inputs never mix
-    their snapshots while reruns over the same input land in the same place.
+    their snapshots while reruns over the same input land in the same place. The
+    location is qualified by its own file system, so a remote folder gives the
+    same key wherever the job is started.
     """
-    key = hashlib.sha1(os.path.abspath(source_dir).encode("utf-8")).hexdigest()[:16]
+    fs, path = _fs_path(spark, source_dir)
+    qualified = path.makeQualified(fs.getUri(), fs.getWorkingDirectory()).toString()
+    key = hashlib.sha1(qualified.encode("utf-8")).hexdigest()[:16]
     return os.path.join(root or warehouse_root(spark), key)
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace a whole table, schema included (the write is job-atomic:
-    readers see the old files until the new ones are committed)."""
+    """Replace a whole table, schema included. The old files go first, so a
+    table without its _SUCCESS marker is to be written again (`table_exists`)."""
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -88,14 +92,6 @@ def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append",
-               batch_size: int = 1000, properties: dict | None = None) -> None:
-    """Write rows to a relational table in batched inserts."""
-    props = dict(properties or {})
-    props.setdefault("batchsize", str(batch_size))
-    df.write.jdbc(url, table, mode=mode, properties=props)
-
-
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from shopdeck.functions.columns import cell_text
 
-_TABLE = r"(?is)<table\b.*?</table>"
+# A page may be cut off anywhere: the next element of the same kind, or the end
+# of the text, also ends a row or cell, and the end of the text ends a table.
+_TABLE = r"(?is)<table\b.*?(?:</table\s*>|\z)"
 _TABLE_OPEN = r"(?i)<table\b"
-_ROW = r"(?is)<tr\b[^>]*>(.*?)</tr>"
-_DATA_CELL = r"(?is)<td\b[^>]*>(.*?)</td>"
+_ROW = r"(?is)<tr\b[^>]*>(.*?)(?:</tr\s*>|(?=<tr\b)|(?=</table\b)|\z)"
+_DATA_CELL = r"(?is)<td\b[^>]*>(.*?)(?:</td\s*>|(?=<td\b)|\z)"
 _HAS_DATA_CELL = r"(?i)<td\b"
 
 

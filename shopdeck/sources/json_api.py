@@ -65,7 +65,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         "resource",
         "page_no",
         outcome.alias("outcome"),
-        F.when(~F.col("corrupt"), F.size("items").cast("bigint")).alias("records"),
+        F.when(outcome == OK, F.size("items").cast("bigint")).alias("records"),
         "items",
     )
 

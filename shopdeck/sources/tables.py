@@ -49,28 +49,3 @@ def scan_union_orders(orders: DataFrame) -> DataFrame:
         *[F.col(f.name).cast(f.dataType) for f in schemas.UNION_ORDERS.fields if f.name != "cancel_return"],
         returned_flag("cancel_return").alias("is_returned"),
     )
-
-
-def read_jdbc(
-    spark: SparkSession,
-    url: str,
-    table: str,
-    partition_column: str | None = None,
-    lower_bound: int | None = None,
-    upper_bound: int | None = None,
-    num_partitions: int | None = None,
-    properties: dict | None = None,
-) -> DataFrame:
-    """Read a relational table over JDBC, split into parallel range reads
-    on `partition_column` when bounds are given."""
-    if partition_column is not None:
-        return spark.read.jdbc(
-            url,
-            table,
-            column=partition_column,
-            lowerBound=lower_bound,
-            upperBound=upper_bound,
-            numPartitions=num_partitions,
-            properties=properties or {},
-        )
-    return spark.read.jdbc(url, table, properties=properties or {})

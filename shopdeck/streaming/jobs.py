@@ -29,11 +29,15 @@ STREAM_ORDER_COLUMNS = (
 SNAPSHOT_COLUMNS = ("user_id", "account_id", "run_date", "page_no", "pos", *schemas.ABLY_SALES_COLUMNS)
 
 
+#: Spark ignores files older than this against the newest one seen; its default is a week.
+MAX_FILE_AGE = "36500d"
+
+
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """A stored table read as a file stream: every Parquet file named for the
     table under `data_dir` (a file of that name, or files inside a folder of
-    that name) becomes input once."""
-    reader = spark.readStream.schema(schemas.TABLE_SCHEMAS[name])
+    that name) becomes input once, however old it is when it arrives."""
+    reader = spark.readStream.schema(schemas.TABLE_SCHEMAS[name]).option("maxFileAge", MAX_FILE_AGE)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     path = os.path.join(data_dir, f"{name}.parquet")

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from shopdeck import functions as fx
+from shopdeck.functions.columns import cell_text
 
 
 def one_col(spark, values, expr, type_="string"):
@@ -129,3 +130,14 @@ def test_period_start_folds_to_calendar_bounds(spark):
     )
     clamped = spark.range(1).select(fx.period_start("2023-03-31 08:00:00", "month").alias("m")).first()["m"]
     assert clamped == dt.datetime(2023, 2, 28, 8, 0)
+
+
+def test_long_decimals_are_cut_and_not_rounded(spark):
+    rows = spark.createDataFrame([("0.9999999999",), ("-1.99999999999",), ("1.5e3",), ("x",)], "v string")
+    assert [r[0] for r in rows.select(fx.truncate_amount("v")).collect()] == [0, -1, 1500, None]
+
+
+def test_every_kind_of_html_entity_is_decoded_once(spark):
+    cases = {"a&middot;b": "a·b", "&#44032;": "가", "&#039;x&#x27;": "'x'", "&amp;lt; &lt;": "&lt; <", "A & B &nosuch; &": "A & B &nosuch; &"}
+    rows = spark.createDataFrame([(k,) for k in cases], "v string")
+    assert [r[0] for r in rows.select(cell_text("v")).collect()] == list(cases.values())

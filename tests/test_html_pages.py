@@ -148,3 +148,11 @@ def test_validation_rule_counts_brute_force(spark, sf_dir):
     got = {tuple(r) for r in extracts.validation_rule_counts_job(spark, sf_dir).collect()}
     assert got == want
     assert any(k[3] == "max_length" for k in want)
+
+
+def test_a_page_cut_off_in_its_grid_keeps_its_readable_rows(spark):
+    # Made-up pages that stop inside a cell, a row and the table.
+    grid = "<table><tr><td>sum</td></tr></table><table><tr><th>h</th></tr><tr><td>a</td><td>b</td></tr>"
+    pages = spark.createDataFrame([(1, grid + "<tr><td>c</td><td>d"), (2, grid + "<tr><td>c</td>"), (3, grid)], "page int, html string")
+    found = {r[0]: r[1] for r in pages.select("page", html.grid_rows(F.col("html"))).collect()}
+    assert found == {1: [["a", "b"], ["c", "d"]], 2: [["a", "b"], ["c"]], 3: [["a", "b"]]}
