@@ -90,6 +90,17 @@ def membership(df: DataFrame, column: str) -> np.ndarray:
     return np.unpackbits(bits).astype(bool)
 
 
+def possible_member(spark: SparkSession, flags: np.ndarray, value: Column) -> Column:
+    """False only where an integer value is surely not among those that `flags` holds."""
+    shared = spark.sparkContext.broadcast(np.packbits(flags))
+
+    @F.arrow_udf("boolean")
+    def flagged(values: pa.Array) -> pa.Array:
+        return pa.array(np.unpackbits(shared.value).astype(bool)[filter_cells(values.fill_null(0).to_numpy(zero_copy_only=False))])
+
+    return flagged(value)
+
+
 def summed_bits(df: DataFrame, count: Callable, size: int) -> np.ndarray:
     """The bitwise union of one fixed-size bit table per task."""
 

@@ -146,13 +146,15 @@ def train(texts: list[str], languages: list[str], dimensions: int = 16, epochs:
 
 def train_on(labelled: DataFrame, texts_per_language: int = 400) -> LanguageModel:
     """Fit a model to about `texts_per_language` texts of each language (that
-    bound is what reaches the Spark driver), picked by a hash of the id.
+    bound is what reaches the Spark driver, with one count per language), picked
+    by a hash of the id.
     Rows without text or lang teach nothing."""
     rows = labelled.where("text is not null and lang is not null")
-    counts = rows.groupBy("lang").count()
-    share = F.lit(float(texts_per_language)) / F.col("count") * 1e6
-    picked = (rows.join(counts, "lang")
-              .where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
+    shares = {r["lang"]: texts_per_language / r["count"] * 1e6 for r in rows.groupBy("lang").count().collect()}
+    if not shares:
+        return train([], [])
+    share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])[F.col("lang")]
+    picked = (rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
               .select("doc_id", "lang", "text").collect())
     picked = sorted(picked, key=lambda r: (r["doc_id"] is None, r["doc_id"] or 0, r["lang"], r["text"]))
     return train([r["text"] for r in picked], [r["lang"] for r in picked])

@@ -27,7 +27,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopdeck.llm.frames import partitions, range_number, shared_folder
+from shopdeck.llm.frames import membership, partitions, possible_member, range_number, shared_folder
 
 ROLL_BYTES = 1 << 30
 NAMESPACE = "urn:page:"
@@ -104,7 +104,12 @@ def write_archive(pages: DataFrame, folder: str, roll_bytes: int = ROLL_BYTES, l
     copies = (rows.where(F.octet_length("html") >= least_revisit).groupBy("_sha1")
               .agg(F.count("*").alias("n"), F.max("page_id").alias("chosen")).where("n > 1 and chosen is not null").drop("n"))
     number, _ = range_number(pages.select("page_id"), F.coalesce("page_id", F.lit(-(1 << 63))), shards or partitions(pages.sparkSession))
-    rows = (rows.join(copies, "_sha1", "left")
+    # Only pages that may have copies are dealt out by digest; all others skip that shuffle.
+    start = F.conv(F.substring("_sha1", 1, 15), 16, 10).cast("long")
+    copied = possible_member(pages.sparkSession, membership(copies.select(start.alias("start")), "start"), start)
+    rows = rows.withColumn("_copied", copied)
+    alone = rows.where(~F.col("_copied")).withColumn("chosen", F.lit(None).cast("long"))
+    rows = (rows.where("_copied").join(copies, "_sha1", "left").unionByName(alone)
             .withColumn("refers_to", F.when(~F.col("page_id").eqNullSafe(F.col("chosen")), F.col("chosen")))
             .select(number.alias("shard"), "page_id", "url", "html", "refers_to", "_sha1"))
 
