@@ -29,9 +29,10 @@ from shopdeck.llm.words import mix, powers, text_buffer
 SAMPLED = 32
 CHUNK = 1 << 20
 CROWDED = 4096
-#: A key's top 24 bits are the suffix's own, so neighbourhoods of one suffix sort together.
+#: A key's top 24 bits are the suffix's own, `more` holds 32 further ones: with 56 bits, different
+#: suffixes stay apart however many there are.
 SUFFIX = np.uint64(0xFFFFFF0000000000)
-ENTRY = np.dtype([("key", "u8"), ("doc", "i8"), ("start", "u4"), ("strings", "u1")])
+ENTRY = np.dtype([("key", "u8"), ("more", "u4"), ("doc", "i8"), ("start", "u4"), ("strings", "u1")])
 
 
 _EXACT_VALUES = mix(np.arange(1000, 1256, dtype=np.uint64))
@@ -99,11 +100,17 @@ def sampled_suffixes(data: np.ndarray, length: int, base: int = 0) -> np.ndarray
     rows = np.zeros(len(first), ENTRY)
     around = mix((sums[end + length - 1] - sums[first]) * down[first])
     around = mix(around + (at - first).astype(np.uint64) * np.uint64(1 << 32) + (end - first).astype(np.uint64))
-    rows["key"] = (mix(grams[at]) & SUFFIX) | (around & ~SUFFIX)
+    own = mix(grams[at])
+    rows["key"], rows["more"] = (own & SUFFIX) | (around & ~SUFFIX), own & np.uint64(0xFFFFFFFF)
     rows["start"], rows["strings"] = first + base, end - first
     return rows
 
 
+def suffixes(rows: np.ndarray) -> np.ndarray:
+    """Which suffix each neighbourhood lies around."""
+    return (rows["key"] & SUFFIX) | (rows["more"].astype(np.uint64) << np.uint64(8))
+
+
 def string_keys(data: np.ndarray, length: int) -> np.ndarray:
     """A key for every string of `length` bytes of a piece of text."""
     sums, down = _sums(data)
@@ -133,7 +140,7 @@ def _ends(rows: np.ndarray, length: int) -> np.ndarray:
 def _batch(kind: int, rows: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({
         "kind": pa.array(np.full(len(rows), kind, np.int32)), "doc_id": pa.array(rows["doc"]), "start": pa.array(start.astype(np.int64)),
-        "end": pa.array(end), "suffix": pa.array((rows["key"] & SUFFIX).view(np.int64))})
+        "end": pa.array(end), "suffix": pa.array(suffixes(rows).view(np.int64))})
 
 
 def _removed(rows: np.ndarray, length: int) -> pa.RecordBatch:
@@ -178,8 +185,9 @@ def _repeats(dealt: DataFrame, length: int, edges: bool) -> DataFrame:
         repeat = np.concatenate([np.zeros(0, bool), *(family.add(rows[k:k + (1 << 16)]) for k in range(0, len(rows), 1 << 16))])
         yield _removed(np.concatenate((*local, rows[repeat])), length)
         if edges:
-            rows = np.sort(family.all(), order="key")
-            suffix = rows["key"] & SUFFIX
+            rows = family.all()
+            rows = rows[np.argsort(suffixes(rows))]
+            suffix = suffixes(rows)
             first = np.flatnonzero(np.diff(suffix, prepend=~suffix[:1]))
             many = np.diff(np.append(first, len(rows)))
             many = np.repeat(many, many)
