@@ -36,6 +36,11 @@ def parse_count(c) -> Column:
     return _whole_number(F.regexp_replace(_col(c), "[,개]", ""))
 
 
+def parse_stock(c) -> Column:
+    """Stock text such as '1,024' -> 1024; sold out ('품절') -> 0; other text -> null."""
+    return F.when(_col(c) == "품절", F.lit(0)).otherwise(_whole_number(F.regexp_replace(_col(c), ",", "")))
+
+
 def truncate_amount(c) -> Column:
     """Decimal text or number -> whole number truncated toward zero.
 

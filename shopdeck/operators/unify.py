@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopdeck import schemas
+from shopdeck.functions.columns import parse_timestamp, parse_won
+
+
+def marked_returned(status: Column) -> Column:
+    """True when a status says cancelled (취소) or returned (반품); null says neither."""
+    return F.coalesce(
+        F.exists(F.array(*[F.lit(m) for m in schemas.ABLY_RETURN_MARKERS]), lambda m: F.contains(status, m)),
+        F.lit(False),
+    )
 
 
 def ably_order_lines(sales: DataFrame) -> DataFrame:
@@ -13,10 +22,6 @@ def ably_order_lines(sales: DataFrame) -> DataFrame:
     amount as the line's revenue, returned when the status says cancelled
     (취소) or returned (반품)."""
     status = F.col("order_status")
-    returned = F.coalesce(
-        F.exists(F.array(*[F.lit(m) for m in schemas.ABLY_RETURN_MARKERS]), lambda m: F.contains(status, m)),
-        F.lit(False),
-    )
     return sales.select(
         "user_id",
         F.lit(schemas.ABLY).alias("platform"),
@@ -28,7 +33,37 @@ def ably_order_lines(sales: DataFrame) -> DataFrame:
         F.lit(1).cast("bigint").alias("quantity"),
         F.col("total").alias("sale_amount"),
         F.lit(None).cast("bigint").alias("profit"),
-        returned.alias("is_returned"),
+        marked_returned(status).alias("is_returned"),
+    )
+
+
+def smartstore_order_lines(orders: DataFrame, sellers: DataFrame) -> DataFrame:
+    """SmartStore order export rows as order lines of the seller with that exact
+    username, plus `errors`: why a row can't be loaded (empty when it can).
+    Missing times and amounts are loaded as null, unreadable ones are errors."""
+    owners = sellers.select("user_id", F.col("username").alias("user_name"))
+    order_ts, amount = parse_timestamp("order_time"), parse_won("amount")
+    errors = F.array_compact(F.array(
+        F.when(F.col("user_id").isNull(), F.lit("unknown seller")),
+        F.when(F.col("order_time").isNotNull() & order_ts.isNull(), F.lit("unreadable order_time")),
+        F.when(F.col("amount").isNotNull() & amount.isNull(), F.lit("unreadable amount")),
+    ))
+    return orders.join(owners, "user_name", "left").select(
+        "user_id",
+        F.lit(schemas.SMARTSTORE).alias("platform"),
+        F.col("order_number").alias("order_no"),
+        "status",
+        order_ts.alias("order_ts"),
+        F.col("buyer_name").alias("customer_name"),
+        "product_name",
+        "quantity",
+        amount.alias("sale_amount"),
+        F.lit(None).cast("bigint").alias("profit"),
+        marked_returned(F.col("status")).alias("is_returned"),
+        "user_name",
+        "order_time",
+        "amount",
+        errors.alias("errors"),
     )
 
 

@@ -44,11 +44,24 @@ def dashboard(orders: DataFrame, period: str = "month", as_of: str = AS_OF) -> d
     }
 
 
-def dashboard_job(spark: SparkSession, data_dir: str, period: str = "month", as_of: str = AS_OF) -> DataFrame:
-    """Every panel of the dashboard for one period, in one long table,
-    computed in one pass over the order table."""
-    cube = analytics.dashboard_cube(typed_orders(spark, data_dir), as_of, (period,))
-    return analytics.cube_panels_long(cube)
+def dashboard_job(spark: SparkSession, data_dir: str, period: str = "month", as_of: str = AS_OF,
+                  user_id: int | None = None) -> DataFrame:
+    """Every panel of the dashboard for one period in one long table, for all
+    sellers or for one.
+
+    The summed panels come from one pass over the order table. The `detail` panel
+    lists every order line of the window: its order number as label, its amount as
+    value, and the other display columns, which are null in the other panels.
+    """
+    orders = typed_orders(spark, data_dir)
+    if user_id is not None:
+        orders = orders.filter(F.col("user_id") == F.lit(user_id))
+    summed = analytics.cube_panels_long(analytics.dashboard_cube(orders, as_of, (period,)))
+    detail = analytics.trailing_window(orders, as_of, (period,)).select(
+        F.lit("detail").alias("panel"), "platform", F.col("order_no").alias("label"),
+        F.col("sale_amount").alias("value"), "status", "order_ts", "customer_name", "product_name", "quantity", "profit",
+    )
+    return summed.filter(F.col("panel") != "detail").unionByName(detail, allowMissingColumns=True)
 
 
 def dashboard_materialize(orders: DataFrame, root: str, as_of: str = AS_OF) -> None:

@@ -199,6 +199,23 @@ SMARTSTORE_DAILY_SALES = T.StructType(
     + [T.StructField("user_name", T.StringType())]
 )
 
+SMARTSTORE_ORDERS = T.StructType(
+    [
+        T.StructField("order_number", T.StringType()),
+        T.StructField("order_time", T.StringType()),
+        T.StructField("product_name", T.StringType()),
+        T.StructField("quantity", T.LongType()),
+        T.StructField("amount", T.StringType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("buyer_name", T.StringType()),
+        T.StructField("user_name", T.StringType()),
+    ]
+)
+
+SELLER_REMOVALS = T.StructType(
+    [T.StructField("user_id", T.LongType()), T.StructField("removed_at", T.TimestampNTZType())]
+)
+
 TABLE_SCHEMAS = {
     "sellers": SELLERS,
     "accounts": ACCOUNTS,
@@ -208,6 +225,8 @@ TABLE_SCHEMAS = {
     "union_orders": UNION_ORDERS,
     "smartstore_products": SMARTSTORE_PRODUCTS,
     "smartstore_daily_sales": SMARTSTORE_DAILY_SALES,
+    "smartstore_orders": SMARTSTORE_ORDERS,
+    "seller_removals": SELLER_REMOVALS,
 }
 
 # The unified order-line table every dashboard query reads.
