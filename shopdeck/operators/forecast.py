@@ -1,17 +1,19 @@
 """Sales forecast per seller and product from monthly order history.
 
-Each (seller, product) gets a damped linear trend over the last
-`history_months` calendar months before the reference time, months without
-sales counting as zero: the forecast is the mean of those months plus the
-least-squares slope, shrunk towards zero by its t-statistic (weight
+Every (seller, product) ever sold gets a level and a damped linear trend. The
+level is the mean of its months, those without sales counting as zero: the last
+`history_months` calendar months before the reference time count in full, each
+month before them, back to the product's first sale, `older_weight` times as much
+as the month after it. To the level comes the least-squares slope of the last `history_months`, shrunk towards zero by its t-statistic (weight
 max(0, 1 - 4/t^2), so a trend must stand out at about the 5% level),
 times the distance from the middle of the window; it is floored at zero. A steady or noisy series thus forecasts its
 mean, and only a trend that stands out of its noise is extrapolated: on
 sparse sales this beats both the raw trend and repeating the last month in
 held-out scoring (`forecast_backtest`).
 
-The fit needs only six sums per series (n, sum t and sum t^2 are fixed by
-the window; sum y, sum t*y and sum y^2 come from the months that sold), so
+The fit needs only a few sums per series (n, sum t and sum t^2 are fixed by
+the window; sum y, sum t*y, sum y^2 and the weighted sum of older months come
+from the months that sold), so
 it is two aggregations with map-side partial sums (lines to series-months,
 series-months to series): no dense month grid, no per-group Python, and a
 hot seller or product costs one partial row per partition.
@@ -23,7 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _damped(sy: str, sty: str, syy: str, n: float, x: F.Column, shrink: float) -> tuple[F.Column, F.Column]:
+def _damped(
+    sy: str, sty: str, syy: str, older: str, n: float, x: F.Column, shrink: float
+) -> tuple[F.Column, F.Column]:
     """(forecast at month index x, raw slope) of one series from its sums."""
     t_bar = (n - 1) / 2.0
     stt = n * (n * n - 1) / 12.0
@@ -36,31 +40,32 @@ def _damped(sy: str, sty: str, syy: str, n: float, x: F.Column, shrink: float) -
     weight = F.when(slope == 0, F.lit(0.0)).when(t_sq.isNull(), F.lit(1.0)).otherwise(
         F.greatest(F.lit(0.0), F.lit(1.0) - F.lit(shrink) / t_sq)
     )
-    value = mean + weight * slope * (x - F.lit(t_bar))
+    level = (F.col(sy) + F.col(older)) / (F.lit(n) + F.col("older_months"))
+    value = level + weight * slope * (x - F.lit(t_bar))
     return F.greatest(F.lit(0.0), value), slope
 
 
 def sales_forecast(
-    orders: DataFrame, as_of: str, history_months: int = 12, horizon: int = 3, shrink: float = 4.0
+    orders: DataFrame, as_of: str, history_months: int = 12, horizon: int = 3, shrink: float = 4.0,
+    older_weight: float = 0.5,
 ) -> DataFrame:
     """Forecast revenue and units per (user_id, product_name) for the
     `horizon` months from the month of `as_of` on.
 
-    Training rows: order_ts in the `history_months` whole months before the
-    month of `as_of`; product names are trimmed so that padding does not
+    Training rows: all with an order_ts before the month of `as_of`; product names are trimmed so that padding does not
     split a product. Returned lines count as sold (the dashboard's gross view).
-    `trend_revenue` is the raw least-squares slope per month.
+    `trend_revenue` is the raw least-squares slope per month, `months_sold` the
+    number of months with a sale.
     """
     if history_months < 3:
         raise ValueError("history_months must be at least 3")
+    if not 0 <= older_weight < 1:
+        raise ValueError("older_weight must be at least 0 and below 1")
     as_of_date = F.lit(as_of).cast("timestamp_ntz")
     first_month = F.add_months(F.trunc(as_of_date, "month"), -history_months)
     n = float(history_months)
 
-    lines = orders.filter(
-        (F.col("order_ts") >= first_month.cast("timestamp_ntz"))
-        & (F.col("order_ts") < F.trunc(as_of_date, "month").cast("timestamp_ntz"))
-    ).select(
+    lines = orders.filter(F.col("order_ts") < F.trunc(as_of_date, "month").cast("timestamp_ntz")).select(
         "user_id",
         F.trim("product_name").alias("product_name"),
         (F.year("order_ts") * 12 + F.month("order_ts")
@@ -69,20 +74,31 @@ def sales_forecast(
         F.coalesce(F.col("quantity"), F.lit(0)).cast("double").alias("q"),
     )
     monthly = lines.groupBy("user_id", "product_name", "t").agg(F.sum("y").alias("y"), F.sum("q").alias("q"))
+    recent = F.col("t") >= 0
+    faded = F.when(recent, 0.0).otherwise(F.pow(F.lit(older_weight), -F.col("t")))
+    monthly = monthly.select(
+        "user_id", "product_name", "t",
+        F.when(recent, F.col("y")).otherwise(0.0).alias("y"), (faded * F.col("y")).alias("older_y"),
+        F.when(recent, F.col("q")).otherwise(0.0).alias("q"), (faded * F.col("q")).alias("older_q"),
+    )
+    before = F.greatest(F.lit(0), -F.min("t"))
     sums = monthly.groupBy("user_id", "product_name").agg(
         F.sum("y").alias("sy"),
         F.sum(F.col("t") * F.col("y")).alias("sty"),
         F.sum(F.col("y") * F.col("y")).alias("syy"),
+        F.sum("older_y").alias("older_y"),
         F.sum("q").alias("sq"),
         F.sum(F.col("t") * F.col("q")).alias("stq"),
         F.sum(F.col("q") * F.col("q")).alias("sqq"),
+        F.sum("older_q").alias("older_q"),
+        (F.lit(older_weight) * (1 - F.pow(F.lit(older_weight), before)) / (1 - older_weight)).alias("older_months"),
         F.count("*").alias("months_sold"),
     )
     steps = F.explode(F.sequence(F.lit(0), F.lit(horizon - 1)))
     ahead = sums.select("*", steps.alias("h"))
     x = F.lit(history_months) + F.col("h")
-    revenue, slope_y = _damped("sy", "sty", "syy", n, x, shrink)
-    units, _ = _damped("sq", "stq", "sqq", n, x, shrink)
+    revenue, slope_y = _damped("sy", "sty", "syy", "older_y", n, x, shrink)
+    units, _ = _damped("sq", "stq", "sqq", "older_q", n, x, shrink)
     return ahead.select(
         "user_id",
         "product_name",
@@ -95,7 +111,8 @@ def sales_forecast(
 
 
 def forecast_backtest(
-    orders: DataFrame, cutoff: str, history_months: int = 12, horizon: int = 3, shrink: float = 4.0
+    orders: DataFrame, cutoff: str, history_months: int = 12, horizon: int = 3, shrink: float = 4.0,
+    older_weight: float = 0.5,
 ) -> DataFrame:
     """Held-out accuracy: fit on the months before `cutoff`, forecast the
     `horizon` months from it, and score against the revenue booked then.
@@ -108,7 +125,7 @@ def forecast_backtest(
     cut = F.lit(cutoff).cast("timestamp_ntz")
     start = F.trunc(cut, "month").cast("timestamp_ntz")
     end = F.add_months(F.trunc(cut, "month"), horizon).cast("timestamp_ntz")
-    fc = sales_forecast(orders, cutoff, history_months, horizon, shrink)
+    fc = sales_forecast(orders, cutoff, history_months, horizon, shrink, older_weight)
     last_month = F.date_format(F.add_months(F.trunc(cut, "month"), -1), "yyyy-MM")
     keyed = orders.select(
         "user_id",

@@ -1,5 +1,5 @@
-"""Sales forecast: the six-sum damped trend equals a least-squares fit over
-the dense month grid (zeros included), computed here with numpy."""
+"""Sales forecast: level and damped trend equal a weighted mean and a least-squares
+fit over the dense month grid (zeros included), computed here with numpy."""
 
 from __future__ import annotations
 
@@ -14,22 +14,23 @@ AS_OF = "2026-07-01 00:00:00"
 ORDERS = "user_id long, product_name string, order_ts timestamp_ntz, sale_amount long, quantity long"
 
 
-def _brute(rows, history=12, horizon=3):
-    first = (2026 * 12 + 6) - history  # months since year 0 of the first training month
+def _brute(rows, history=12, horizon=3, older_weight=0.5):
+    first = (2026 * 12 + 6) - history  # months since year 0 of the first month that counts in full
     series = {}
     for user, name, ts, amount, qty in rows:
         m = ts.year * 12 + ts.month - 1
-        if ts is None or not (first <= m < 2026 * 12 + 6):
+        if m >= 2026 * 12 + 6:
             continue
-        key = (user, name.strip())
-        ys, qs = series.setdefault(key, ([0.0] * history, [0.0] * history))
-        ys[m - first] += amount or 0
-        qs[m - first] += qty or 0
+        ys, qs = series.setdefault((user, name.strip()), ({}, {}))
+        ys[m - first] = ys.get(m - first, 0) + (amount or 0)
+        qs[m - first] = qs.get(m - first, 0) + (qty or 0)
     out = {}
     t = np.arange(history, dtype=float)
 
-    def damped(ys, x):
-        ys = np.asarray(ys)
+    def damped(months, x):
+        grid = range(min(0, *months), history)
+        level = np.average([months.get(m, 0) for m in grid], weights=[older_weight ** max(0, -m) for m in grid])
+        ys = np.array([float(months.get(m, 0)) for m in range(history)])
         slope, intercept = np.polyfit(t, ys, 1)
         resid = ((ys - (intercept + slope * t)) ** 2).sum() / (history - 2)
         stt = ((t - t.mean()) ** 2).sum()
@@ -39,7 +40,7 @@ def _brute(rows, history=12, horizon=3):
             weight = 1.0
         else:
             weight = max(0.0, 1 - 4 / (slope * slope * stt / resid))
-        return max(0.0, ys.mean() + weight * slope * (x - t.mean()))
+        return max(0.0, level + weight * slope * (x - t.mean()))
 
     for key, (ys, qs) in series.items():
         for h in range(horizon):
@@ -59,11 +60,14 @@ def test_trend_matches_numpy_least_squares(spark):
                 if rng.random() < 0.5:
                     ts = dt.datetime(2026, rng.randint(1, 6), rng.randint(1, 28))
                 rows.append((user, name, ts, rng.choice([None, rng.randint(0, 90000)]), rng.randint(0, 3)))
-    # outside the training window: the as-of month itself and earlier than a year
+    # the as-of month itself does not count; months earlier than a year count less
     rows.append((1, "cap", dt.datetime(2026, 7, 1), 10**6, 1))
     rows.append((1, "cap", dt.datetime(2025, 6, 30, 23, 59), 10**6, 1))
+    rows.append((3, "cap", dt.datetime(2024, 2, 3), 50000, 2))
+    rows.append((4, "old hat", dt.datetime(2025, 5, 31), 70000, 7))
     got = forecast.sales_forecast(spark.createDataFrame(rows, ORDERS), AS_OF).collect()
     want = _brute(rows)
+    assert (4, "old hat", "2026-07") in want
     assert len(got) == len(want)
     for r in got:
         rev, units = want[(r["user_id"], r["product_name"], r["month"])]
