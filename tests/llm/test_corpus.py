@@ -162,6 +162,24 @@ def test_shards_are_even_gapless_and_keep_copies_together(spark):
     assert sum(sorted(held.values())[-8:]) > 0.6 * 134
 
 
+def test_only_groups_larger_than_a_shard_are_split(spark):
+    copies = {"a": 100, "b": 40, "c": 30, "d": 30, **{f"few{k}": 2 + k % 5 for k in range(60)}}
+    made = [t for t, n in copies.items() for _ in range(n)]
+    made += [f"t{k}" for k in range(1000 - len(made))]
+    got = sharding.sharded(spark.createDataFrame([(k, t, None, None, None) for k, t in enumerate(made)], SCHEMA)).collect()
+    shards = {}
+    for r in got:
+        shards.setdefault(made[r["doc_id"]], set()).add(r["shard"])
+    assert {t: len(s) for t, s in shards.items() if len(s) > 1} == {"a": 3}
+    assert set(Counter(r["shard"] for r in got).values()) == {41, 42}
+
+
+def test_many_small_groups_stay_whole(spark):
+    rows = spark.range(30000).selectExpr("id as doc_id", "concat('t', id div 3) as text")
+    got = sharding.sharded(rows, shards=4).groupBy("text_crc32").agg(F.count_distinct("shard").alias("n"))
+    assert got.where("n > 1").count() <= 4
+
+
 def test_reordered_benchmark_passages_are_caught(spark):
     rng = random.Random(3)
     item = words(rng, 40).split()
