@@ -207,6 +207,28 @@ def test_edited_passages_are_found(spark, texts):
     assert 50 <= found["start"] <= 54 and 124 <= found["end"] <= 128 and found["other_end"] == found["end"] - 48 and found["alike"] > 0.95
 
 
+def test_partial_copies_hide_no_whole_one(spark):
+    rng = random.Random(4)
+    passage = words(rng, 60).split()
+    made = {1: passage[:30], 2: passage[30:], 3: words(rng, 50).split() + passage, 4: passage + words(rng, 50).split()}
+    rows = [(k, " ".join(w), None, None, None) for k, w in made.items()]
+    for parts in (1, 4):
+        got = passage_chains.repeated_passages(spark.createDataFrame(rows, SCHEMA).repartition(parts)).collect()
+        assert [tuple(r) for r in got] == [(4, 3, 0, 60, 50, 110, 1.0)]
+
+
+def test_passages_reach_their_edges(spark):
+    rng = random.Random(6)
+    rows, spans = [], {}
+    for k in range(60):
+        passage = words(rng, 50 if k % 2 else 40).split()
+        edited = [w if k % 2 == 0 or i % 10 != 4 else "other" for i, w in enumerate(passage)]
+        rows += [(k, " ".join(words(rng, 20).split() + passage + words(rng, 20).split())), (100 + k, " ".join(words(rng, 30).split() + edited + words(rng, 9).split()))]
+        spans[100 + k] = (k, 30, 30 + len(passage))
+    got = passage_chains.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["other_id"], r["start"], r["end"]) for r in got} == spans
+
+
 def test_fingerprints_follow_the_text(documents, texts):
     got = {r["doc_id"]: r["hashes"] for r in imatch.fingerprinted(documents).collect()}
     same = lambda a, b: sum(x == y for x, y in zip(got[a], got[b])) / len(got[a])
