@@ -8,9 +8,10 @@ Parquet in the shared checkpoint folder and read again for the next one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopdeck.llm.decontamination import contaminated_documents
-from shopdeck.llm.frames import stored
+from shopdeck.llm.frames import stored, written_order
 from shopdeck.llm.jaccard_join import near_duplicate_classes
 from shopdeck.llm.language_id import language, train_on
 from shopdeck.llm.mixing import training_order
@@ -42,8 +43,9 @@ def in_training_order(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def in_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Give every document of the mix a shard and a slot in it."""
-    return sharded(docs)
+    """Give every document of the mix a shard and a slot in it. A shard's slots follow
+    the training order, in which the mix was written."""
+    return sharded(written_order(docs, "_order"), order=F.col("_order"))
 
 
 STAGES = [

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -165,6 +166,20 @@ def running_total(df: DataFrame, group: list[str], order: Column, value: Column,
         "_order", "_value", "_cell", "_within")
 
 
+def written_order(df: DataFrame, name: str) -> DataFrame:
+    """Add `name` to rows read from Parquet files: longs that rise in the order in which
+    Spark wrote the rows, spread evenly over their whole range. One row per file
+    reaches the Spark driver."""
+    df = df.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    counts = sorted(map(tuple, df.groupBy("_file").count().collect()), key=lambda f: (len(f[0]), f[0]))
+    ends = list(accumulate(n for _, n in counts))
+    total = ends[-1] if ends else 0
+    files = df.sparkSession.createDataFrame([(file, end - n) for (file, n), end in zip(counts, ends)], "_file string, _start long")
+    step = ((1 << 63) - 1) // (total // 2 + 1)
+    rank = F.col("_start") + F.col("_row") - total // 2
+    return df.join(F.broadcast(files), "_file").withColumn(name, rank * F.lit(step)).drop("_file", "_row", "_start")
+
+
 def constant_array(values: list[int]) -> Column:
     """A list of longs as one constant, worked out once when the query is planned."""
     return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")

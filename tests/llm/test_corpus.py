@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shopdeck.llm import (decontamination, imatch, jaccard_join, language_id, language_model, mixing, passage_chains,
                           sharding, substring_index, warc)
 
@@ -180,6 +181,16 @@ def test_many_small_groups_stay_whole(spark):
     assert got.where("n > 1").count() <= 4
 
 
+def test_slots_follow_the_training_order(spark, tmp_path):
+    spark.range(3000).selectExpr("(id * 7) % 3000 as doc_id", "concat('t', id div 2) as text").repartitionByRange(7, "doc_id").sortWithinPartitions(
+        "doc_id").write.parquet(str(tmp_path / "mix"))
+    got = corpus_pipeline.in_shards(spark, spark.read.parquet(str(tmp_path / "mix")), "").orderBy("shard", "slot").collect()
+    by_shard = {}
+    for r in got:
+        by_shard.setdefault(r["shard"], []).append(r["doc_id"])
+    assert len(got) == 3000 and len(by_shard) == 24 and all(ids == sorted(ids) for ids in by_shard.values())
+
+
 def test_reordered_benchmark_passages_are_caught(spark):
     rng = random.Random(3)
     item = words(rng, 40).split()
