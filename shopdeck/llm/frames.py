@@ -4,6 +4,7 @@ totals over groups of any size."""
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable, Iterator
 from itertools import accumulate
@@ -195,3 +196,40 @@ def range_number(rows: DataFrame, key: Column, ranges: int) -> tuple[Column, int
     number = F.aggregate(constant_array(steps), F.lit(0).cast("long"), lambda at, step: F.when(
         (at + step <= len(bounds)) & (F.get(limits, (at + step - 1).cast("int")) > key), at + step).otherwise(at))
     return number.cast("int"), len(bounds) + 1
+
+
+def numbered(df: DataFrame, order: list[str], name: str) -> DataFrame:
+    """The rows of `df`, stored in `order` (ascending, nulls first), with their number
+    from 0 on as `row`. No group meets in one task. One row per file reaches the
+    Spark driver."""
+    rows = stored(df.orderBy(*[F.col(c).asc_nulls_first() for c in order]), name)
+    rows = rows.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    counts = sorted(map(tuple, rows.groupBy("_file").count().collect()), key=lambda f: (len(f[0]), f[0]))
+    starts = accumulate((n for _, n in counts), initial=0)
+    files = df.sparkSession.createDataFrame([(file, start) for (file, _), start in zip(counts, starts)], "_file string, _start long")
+    return rows.join(F.broadcast(files), "_file").select(*df.columns, (F.col("_start") + F.col("_row")).alias("row"))
+
+
+def joined_sha256(df: DataFrame, key: str, order: str, text: str, separator: str = "") -> DataFrame:
+    """One row (`key`, sha256) per key: the digest of its texts, joined in order. The texts
+    stream through sorted, so memory doesn't grow with a key's rows. Null keys are one key."""
+
+    def digests(batches):
+        key_now, digest = None, None
+        for batch in batches:
+            keys, values = [], []
+            for k, piece in zip(batch[0].to_pylist(), batch[1]):
+                if digest is None or k != key_now:
+                    if digest is not None:
+                        keys.append(key_now)
+                        values.append(digest.hexdigest())
+                    key_now, digest = k, hashlib.sha256()
+                else:
+                    digest.update(separator.encode())
+                digest.update(piece.as_buffer())
+            yield pa.RecordBatch.from_arrays([pa.array(keys, batch[0].type), pa.array(values, pa.string())], [key, "sha256"])
+        if digest is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([key_now], batch[0].type), pa.array([digest.hexdigest()])], [key, "sha256"])
+
+    sorted_texts = df.select(key, order, text).repartition(key).sortWithinPartitions(key, order).select(key, text)
+    return sorted_texts.mapInArrow(digests, f"{key} {df.schema[key].dataType.simpleString()}, sha256 string")
