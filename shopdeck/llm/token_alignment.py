@@ -19,9 +19,10 @@ from __future__ import annotations
 import os
 import pickle
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -34,7 +35,8 @@ from shopdeck.llm.frames import stored
 RANGE_BYTES = 1 << 18
 FAN = 16
 LEVELS = 4  # FAN ** LEVELS ranges are more than one row's text can have
-SLICE_BYTES = 1 << 24
+WORDS_FROM = 1 << 23  # characters whose distinct words are encoded together
+ROWS_FROM = 1 << 20  # characters whose groups are returned together
 WORDS_PER_CALL = 64
 PAIR_BITS = 16  # a pair of ids is left << PAIR_BITS | right
 
@@ -70,6 +72,14 @@ class Tokens(NamedTuple):
         k, m = np.searchsorted(self.b_end, (first, last), side="right")
         return Tokens(*[x[i:j] for x in self[:3]], *[x[k:m] for x in self[3:]])
 
+    def beginning_in(self, start: int, end: int) -> Tokens:
+        i, j = np.searchsorted(self.a_start, (start, end))
+        k, m = np.searchsorted(self.b_start, (start, end))
+        return Tokens(*[x[i:j] for x in self[:3]], *[x[k:m] for x in self[3:]])
+
+    def moved(self, offset: int) -> Tokens:
+        return Tokens(self.a, self.a_start + offset, self.a_end + offset, self.b, self.b_start + offset, self.b_end + offset)
+
     def then(self, other: Tokens) -> Tokens:
         return Tokens(*map(np.concatenate, zip(self, other)))
 
@@ -169,16 +179,16 @@ class Encoder:
                             for k, name in enumerate(names)]
         self.sizes = [np.array([len(b) for b in table]) for table in (self.left_bytes, self.right_bytes)]
 
-    def encode(self, words: list[str]) -> Iterator[tuple[list[str], list[int], list[int]]]:
+    def encode(self, words: list[str]) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
         """Ids of the words taken together, in as few calls as give their bytes back; a word
         that none gives back has no ids."""
         text = " " + " ".join(words)
         left = self.left.encode_batch_fast([text], add_special_tokens=False)[0].ids
         right = self.right.encode(text[1:])
         if b"".join([self.left_bytes[k] for k in left]) == text.encode() == b"".join([self.right_bytes[k] for k in right]):
-            yield words, left, right
+            yield words, np.array(left), np.array(right)
         elif len(words) == 1:
-            yield words, [], []
+            yield words, np.zeros(0, np.int64), np.zeros(0, np.int64)
         else:
             yield from self.encode(words[:len(words) // 2])
             yield from self.encode(words[len(words) // 2:])
@@ -188,18 +198,17 @@ class Words:
     """The distinct words of some texts that begin with a space, each encoded once."""
 
     def __init__(self, encoder: Encoder, texts: list[str]):
-        split = [words_of(text) for text in texts]
-        number = {w: k for k, w in enumerate(dict.fromkeys(chain.from_iterable(split)))}
-        self.texts = [np.fromiter(map(number.__getitem__, words), np.int64, len(words)) for words in split]
+        number: defaultdict[str, int] = defaultdict(count().__next__)
+        self.texts = [np.fromiter(map(number.__getitem__, words), np.int32, len(words)) for words in map(words_of, texts)]
         plain = [w for w in number if not w[-1:].isspace()]
         calls = [plain[k:k + WORDS_PER_CALL] for k in range(0, len(plain), WORDS_PER_CALL)]
         found = [part for call in [*calls, *([w] for w in number if w[-1:].isspace())] for part in encoder.encode(call)]
         order = np.array([number[w] for part in found for w in part[0]])
-        size = np.array([len(w.encode()) + 1 if part[1] else 0 for part in found for w in part[0]])
+        size = np.array([len(w.encode()) + 1 if len(part[1]) else 0 for part in found for w in part[0]])
         end = np.cumsum(size)
         columns = []
         for side, sizes in enumerate(encoder.sizes):
-            ids = np.fromiter(chain.from_iterable(part[1 + side] for part in found), np.int64)
+            ids = np.concatenate([np.zeros(0, np.int64), *[part[1 + side] for part in found]])
             ends = np.cumsum(sizes[ids])
             columns += [ids, ends - sizes[ids], ends]
         self.tokens = Tokens(*columns)
@@ -269,11 +278,12 @@ def byte_ranges(text: str, size: int) -> Iterator[tuple[int, int, int, str]]:
         start = end
 
 
-def _slices(texts: list[str]) -> Iterator[slice]:
+def _slices(texts: list[str], most: int) -> Iterator[slice]:
+    """Consecutive texts, cut as soon as they have more than `most` characters."""
     first, size = 0, 0
     for k, text in enumerate(texts):
         size += len(text)
-        if size > SLICE_BYTES:
+        if size > most:
             yield slice(first, k + 1)
             first, size = k + 1, 0
     yield slice(first, len(texts))
@@ -307,20 +317,15 @@ def aligned(documents: DataFrame, byte_level: str, pieces: str, range_bytes: int
     texts = documents.select("doc_id", F.monotonically_increasing_id().alias("key"), F.coalesce("text", F.lit("")).alias("text"))
     long = F.octet_length("text") > range_bytes
 
-    def encode(batches, make):
-        encoder = _encoder(byte_level, pieces)
-        for batch in batches:
-            column = batch["text"].to_pylist()
-            for part in _slices(column):
-                yield batch.slice(part.start, part.stop - part.start), make(encoder, column[part], batch, part)
-
     def short(batches):
-        def make(encoder, texts, batch, part):
-            words = Words(encoder, [" " + text for text in texts])
-            return [words.groups_of(numbers) if text else NONE for text, numbers in zip(texts, words.texts)]
-
-        for rows, found in encode(batches, make):
-            yield pa.RecordBatch.from_pydict({"doc_id": rows["doc_id"], "key": rows["key"], **_rows(found)})
+        for batch in batches:
+            texts = batch["text"].to_pylist()
+            for part in _slices(texts, WORDS_FROM):
+                words = Words(_encoder(byte_level, pieces), [" " + text for text in texts[part]])
+                for some in _slices(texts[part], ROWS_FROM):
+                    found = [words.groups_of(numbers) if text else NONE for text, numbers in zip(texts[part][some], words.texts[some])]
+                    rows = batch.slice(part.start + some.start, len(found))
+                    yield pa.RecordBatch.from_pydict({"doc_id": rows["doc_id"], "key": rows["key"], **_rows(found)})
 
     def cut(batches):
         for batch in batches:
@@ -330,20 +335,13 @@ def aligned(documents: DataFrame, byte_level: str, pieces: str, range_bytes: int
                                                      schema=ranges)
 
     def parts(batches):
-        def make(encoder, texts, batch, part):
-            found = []
-            edges = [batch[c].to_numpy()[part] for c in ("start", "end", "offset")]
-            words = Words(encoder, texts)
-            for t, start, end, offset in zip(map(words.tokens_of, words.texts), *edges):
-                if t is not None:
-                    i, j = np.searchsorted(t.a_start, (start, end))
-                    k, m = np.searchsorted(t.b_start, (start, end))
-                    own = Tokens(t.a[i:j], *[x[i:j] + offset for x in t[1:3]], t.b[k:m], *[x[k:m] + offset for x in t[4:]])
-                found.append(pickle.dumps(None if t is None else fragment(own)))
-            return found
-
-        for rows, found in encode(batches, make):
-            yield pa.RecordBatch.from_pydict({"doc_id": rows["doc_id"], "key": rows["key"], "part": rows["part"], "fragment": pa.array(found, pa.binary())})
+        for batch in batches:
+            for k, window in enumerate(batch["text"]):
+                start, end, offset = (batch[c][k].as_py() for c in ("start", "end", "offset"))
+                words = Words(_encoder(byte_level, pieces), [window.as_py()])
+                found = words.tokens_of(words.texts[0])
+                packed = pickle.dumps(None if found is None else fragment(found.beginning_in(start, end).moved(offset)))
+                yield pa.RecordBatch.from_pydict({**{c: batch[c].slice(k, 1) for c in ("doc_id", "key", "part")}, "fragment": pa.array([packed], pa.binary())})
 
     def merged(neighbours: pa.Array) -> pa.Array:
         results = []

@@ -62,9 +62,7 @@ def test_joining_is_associative(files):
     cuts = [0, 5, 11, 20, 31, 44, 70]
     parts = []
     for start, end in zip(cuts, cuts[1:]):
-        i, j = np.searchsorted(tokens.a_start, (start, end))
-        k, m = np.searchsorted(tokens.b_start, (start, end))
-        parts.append(alignment.fragment(alignment.Tokens(*[x[i:j] for x in tokens[:3]], *[x[k:m] for x in tokens[3:]])))
+        parts.append(alignment.fragment(tokens.beginning_in(start, end)))
     left = parts[0]
     for part in parts[1:]:
         left = left.then(part)
