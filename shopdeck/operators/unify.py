@@ -67,6 +67,11 @@ def smartstore_order_lines(orders: DataFrame, sellers: DataFrame) -> DataFrame:
     )
 
 
+def cafe24_status() -> Column:
+    """What the two flags of a Cafe24 order say of it."""
+    return F.when(F.col("canceled") == "T", "canceled").when(F.col("paid") == "T", "paid").otherwise("unpaid")
+
+
 def cafe24_order_lines(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Cafe24 order snapshot rows as order lines, named from the seller's
     product snapshot (same mall and product number). A product listed more
@@ -78,16 +83,11 @@ def cafe24_order_lines(orders: DataFrame, products: DataFrame) -> DataFrame:
         .select("user_id", "mall_id", "product_no", "p.product_name", "p.supply_price")
     )
     joined = orders.join(lookup, ["user_id", "mall_id", "product_no"], "left")
-    status = (
-        F.when(F.col("canceled") == "T", F.lit("canceled"))
-        .when(F.col("paid") == "T", F.lit("paid"))
-        .otherwise(F.lit("unpaid"))
-    )
     return joined.select(
         "user_id",
         F.lit(schemas.CAFE24).alias("platform"),
         F.col("order_id").alias("order_no"),
-        status.alias("status"),
+        cafe24_status().alias("status"),
         F.col("order_date").cast("timestamp_ntz").alias("order_ts"),
         F.col("billing_name").alias("customer_name"),
         "product_name",

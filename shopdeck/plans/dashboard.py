@@ -97,7 +97,7 @@ def dashboard_materialize_job(spark: SparkSession, data_dir: str, as_of: str = A
     root = os.path.join(storage.dataset_root(spark, data_dir), "dashboard")
     dashboard_materialize(typed_orders(spark, data_dir), root, as_of)
     key = as_of.replace(" ", "T").replace(":", "-")
-    return spark.read.parquet(os.path.join(root, "kpis", f"as_of_key={key}")).select(
+    return storage.stored_table(spark, os.path.join(root, "kpis", f"as_of_key={key}")).select(
         "period", "platform", "revenue", "orders", "returns", "as_of"
     )
 

@@ -184,20 +184,6 @@ def category_paths_from_parents_job(spark: SparkSession, data_dir: str) -> DataF
     return cafe24.category_paths_from_parents(cafe24_extract(spark, data_dir).categories())
 
 
-def all_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outcome of every (account_id, run_date) of both platforms."""
-    accounts = read_table(spark, data_dir, "accounts")
-    ably_facts = ably_extract(spark, data_dir, materialize=True).facts()
-    cafe24_facts = cafe24_extract(spark, data_dir).facts()
-    return tenants.run_outcomes(ably_facts.unionByName(cafe24_facts), accounts)
-
-
-def isolate_failed_tenants_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return all_outcomes(spark, data_dir).select(
-        "account_id", "run_date", "platform", "user_id", "outcome", "reason"
-    )
-
-
 def stamp_tenant_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return tenants.stamp_tenant(
         read_table(spark, data_dir, "ably_pages"),
@@ -206,14 +192,6 @@ def stamp_tenant_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def valid_rows_with_user(validated: DataFrame) -> DataFrame:
-    """Valid rows only, without the check columns."""
-    return validated.filter(F.col("valid")).drop("errors", "valid")
-
-
-SOURCES = (schemas.ACCOUNT_ABLY, schemas.ACCOUNT_CAFE24)
-
-
 def validation_rule_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each field rule breaks per collection run, over both Ably tables."""
     ext = ably_extract(spark, data_dir, materialize=True)

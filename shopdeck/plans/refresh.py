@@ -1,17 +1,16 @@
-"""Refresh jobs: saved extracts -> seller snapshot tables, reports and checks.
-
-The snapshot rule: applied in run order, a run replaces a seller's snapshot
-on a platform whole when none of the seller's accounts on that platform
-failed in it, so each seller ends with the rows of their latest successful
-run. `ably_snapshots` / `cafe24_snapshots` compute that end state directly
-(one aggregation picks each seller's run, one semi-join keeps its rows);
-`daily_refresh_job` applies a single run on top of the stored previous
-state, with run markers that make reruns and restarts idempotent.
+"""Refresh jobs and the views of every seller's current data.
+
+Applied in run order, a run replaces a seller's data on a marketplace whole when none
+of the seller's accounts there failed in it, so each seller ends with the rows of
+their latest successful run. `plans.runs` keeps the typed rows of all runs and the
+choice of run per seller; the jobs here read both. Each view takes the `name` of
+snapshots that another job has kept, and shows those of all saved pages otherwise.
 """
 
 from __future__ import annotations
 
-import os
+import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,210 +18,70 @@ from pyspark.sql import functions as F
 from shopdeck import schemas
 from shopdeck.operators import accounts as acct
 from shopdeck.operators import quality, tenants, unify
-from shopdeck.operators.ably import ROW_KEYS
-from shopdeck.plans import storage
-from shopdeck.plans.extracts import AblyExtract, Cafe24Extract, ably_extract, cafe24_extract, valid_rows_with_user
-from shopdeck.sources.tables import read_table, table_path
+from shopdeck.plans import orders, runs, storage
+from shopdeck.plans.runs import ABLY, CAFE24
+from shopdeck.sources.json_api import OK
+from shopdeck.sources.tables import read_table
 
 DEFAULT_RUN_DATE = "2026-07-01"
 DEFAULT_USER_ID = 1000000
-
-ABLY_SALES_COLUMNS = ("user_id", *ROW_KEYS, *schemas.ABLY_SALES_COLUMNS)
-ABLY_PRODUCT_COLUMNS = ("user_id", *ROW_KEYS, *[name for _, name in schemas.ABLY_PRODUCT_CELLS_KEPT])
-CAFE24_TABLES = ("cafe24_categories", "cafe24_products", "cafe24_orders", "cafe24_coupons")
-
-
-def _runs_upto(outcomes: DataFrame, up_to: str | None, inclusive: bool = True) -> DataFrame:
-    if up_to is None:
-        return outcomes
-    bound = F.lit(up_to).cast("date")
-    return outcomes.filter(F.col("run_date") <= bound if inclusive else F.col("run_date") < bound)
-
-
-def ably_rows(ext: AblyExtract) -> dict[str, DataFrame]:
-    """Valid typed Ably rows of every account and run, with user_id."""
-    return {
-        "ably_sales": valid_rows_with_user(ext.validated_sales()).select(*ABLY_SALES_COLUMNS),
-        "ably_products": valid_rows_with_user(ext.validated_products()).select(*ABLY_PRODUCT_COLUMNS),
-    }
-
-
-def cafe24_rows(ext: Cafe24Extract) -> dict[str, DataFrame]:
-    """Typed Cafe24 rows of every account and run, stamped with the
-    account's seller and shop; rows of unknown accounts have no seller."""
-    owners = ext.accounts.select("account_id", "user_id", "mall_id")
-    tables = {
-        "cafe24_categories": ext.categories(),
-        "cafe24_products": ext.products(),
-        "cafe24_orders": ext.orders(),
-        "cafe24_coupons": ext.coupons(),
-    }
-    out = {}
-    for name, df in tables.items():
-        stamped = df.join(owners, "account_id", "inner")
-        out[name] = stamped.select("user_id", "mall_id", *[c for c in df.columns])
-    return out
-
-
-def ably_snapshots(ext: AblyExtract, up_to: str | None = None, inclusive: bool = True) -> dict[str, DataFrame]:
-    """End state of the Ably snapshots after the runs up to `up_to`."""
-    outcomes = _runs_upto(ext.outcomes(), up_to, inclusive)
-    chosen = tenants.choose_snapshot(outcomes, schemas.ACCOUNT_ABLY)
-    rows = ably_rows(ext)
-    out = {name: tenants.snapshot_rows(_runs_upto(df, up_to, inclusive), chosen) for name, df in rows.items()}
-    out["chosen"] = chosen
-    out["outcomes"] = outcomes
-    return out
-
-
-def cafe24_snapshots(ext: Cafe24Extract, up_to: str | None = None, inclusive: bool = True) -> dict[str, DataFrame]:
-    """End state of the four Cafe24 snapshots after the runs up to `up_to`."""
-    outcomes = _runs_upto(ext.outcomes(), up_to, inclusive)
-    chosen = tenants.choose_snapshot(outcomes, schemas.ACCOUNT_CAFE24)
-    rows = cafe24_rows(ext)
-    out = {name: tenants.snapshot_rows(_runs_upto(df, up_to, inclusive), chosen) for name, df in rows.items()}
-    out["chosen"] = chosen
-    out["outcomes"] = outcomes
-    return out
-
-
-def _seller_counts(df: DataFrame, name: str) -> DataFrame:
-    return df.groupBy("user_id").agg(F.count("*").alias(name))
-
-
-def _summary(chosen: DataFrame, tables: dict[str, DataFrame], names: dict[str, str]) -> DataFrame:
-    out = chosen.select("user_id", "snapshot_run")
-    for table, col in names.items():
-        out = out.join(_seller_counts(tables[table], col), "user_id", "left")
-    return out.select("user_id", "snapshot_run", *[F.coalesce(c, F.lit(0)).alias(c) for c in names.values()])
-
-
-def _root(spark: SparkSession, data_dir: str, *parts: str) -> str:
-    return os.path.join(storage.dataset_root(spark, data_dir), *parts)
-
-
-_REFRESH_INPUTS = {
-    "ably_refresh": ("ably_pages", "accounts", "sellers"),
-    "cafe24_refresh": ("cafe24_responses", "accounts", "sellers"),
+CAFE24_KEYS = {
+    "cafe24_categories": ("category", "category_no"),
+    "cafe24_products": ("product", "product_no"),
+    "cafe24_orders": ("order", "order_id"),
+    "cafe24_coupons": ("coupon", "coupon_no"),
 }
 
 
-def _inputs_fingerprint(spark: SparkSession, data_dir: str, job: str) -> str:
-    return storage.input_fingerprint(spark, [table_path(data_dir, name) for name in _REFRESH_INPUTS[job]])
-
-
-def _write_rejected(ext: AblyExtract, path: str, run_date: str | None = None) -> None:
-    """Rows that broke a field rule, with every broken rule (of one run
-    when `run_date` is given)."""
-    rejected = ~F.col("valid")
-    if run_date is not None:
-        rejected = rejected & (F.col("run_date") == F.lit(run_date).cast("date"))
-    sales = ext.validated_sales().filter(rejected).select(
-        F.lit("ably_sales").alias("table_name"), *ROW_KEYS, "user_id", "errors"
-    )
-    products = ext.validated_products().filter(rejected).select(
-        F.lit("ably_products").alias("table_name"), *ROW_KEYS, "user_id", "errors"
-    )
-    storage.overwrite_table(sales.unionByName(products), path)
+def _summary(snapshots: runs.Snapshots, source: str, names: dict[str, str]) -> DataFrame:
+    """Per seller with any run on a marketplace: the run their data comes from and its rows."""
+    chosen = tenants.choose_snapshot(snapshots.outcomes(source), source)
+    counts = snapshots.counts.groupBy("user_id").agg(
+        *[F.sum(F.when(F.col("table_name") == table, F.col("rows"))).alias(name) for table, name in names.items()])
+    return chosen.join(counts, "user_id", "left").select("user_id", "snapshot_run", *[F.coalesce(c, F.lit(0)).alias(c) for c in names.values()])
 
 
-def replace_tenant_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every seller's current Ably sales snapshot after replaying all runs."""
-    return ably_snapshots(ably_extract(spark, data_dir, materialize=True))["ably_sales"]
+def replace_tenant_snapshot_job(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+    """Every seller's current Ably sales."""
+    return runs.current(spark, data_dir, (ABLY,), name).table("ably_sales")
 
 
-def ably_products_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every seller's current Ably product snapshot after replaying all runs."""
-    return ably_snapshots(ably_extract(spark, data_dir, materialize=True))["ably_products"]
+def ably_products_snapshot_job(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+    """Every seller's current Ably products."""
+    return runs.current(spark, data_dir, (ABLY,), name).table("ably_products")
 
 
 def ably_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh every seller's Ably snapshots from all saved pages; writes the
-    two snapshot tables and the rejected rows, and reports per seller the
-    run the snapshot comes from and its row counts."""
-    fingerprint = _inputs_fingerprint(spark, data_dir, "ably_refresh")
-    ext = ably_extract(spark, data_dir, materialize=True)
-    snaps = ably_snapshots(ext)
-    root = _root(spark, data_dir, "ably_refresh")
-    for name in ("ably_sales", "ably_products"):
-        storage.overwrite_table(snaps[name], os.path.join(root, name))
-    _write_rejected(ext, os.path.join(root, "rejected_rows"))
-    for name in ("outcomes", "chosen"):
-        storage.overwrite_table(snaps[name], os.path.join(root, name))
-    storage.write_fingerprint(spark, os.path.join(root, "inputs"), fingerprint)
-    written = {name: spark.read.parquet(os.path.join(root, name)) for name in ("ably_sales", "ably_products")}
-    return _summary(snaps["chosen"], written, {"ably_sales": "sales_rows", "ably_products": "product_rows"})
+    """Bring every seller's Ably data up to date: store the typed rows of pages not seen
+    before, with the rejected ones and their reasons, and choose each seller's run.
+    Reports per seller the run that the data comes from and its row counts."""
+    return _summary(runs.collected(spark, data_dir, (ABLY,)), ABLY, {"ably_sales": "sales_rows", "ably_products": "product_rows"})
 
 
 def cafe24_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh every seller's four Cafe24 snapshots from all saved responses;
-    writes the tables and the failed accounts, and reports per seller."""
-    fingerprint = _inputs_fingerprint(spark, data_dir, "cafe24_refresh")
-    ext = cafe24_extract(spark, data_dir, materialize=True)
-    snaps = cafe24_snapshots(ext)
-    root = _root(spark, data_dir, "cafe24_refresh")
-    for name in CAFE24_TABLES:
-        storage.overwrite_table(snaps[name], os.path.join(root, name))
-    storage.overwrite_table(
-        snaps["outcomes"].filter(F.col("outcome") == tenants.FAILED), os.path.join(root, "failed_accounts")
-    )
-    for name in ("outcomes", "chosen"):
-        storage.overwrite_table(snaps[name], os.path.join(root, name))
-    storage.write_fingerprint(spark, os.path.join(root, "inputs"), fingerprint)
-    written = {name: spark.read.parquet(os.path.join(root, name)) for name in CAFE24_TABLES}
-    return _summary(
-        snaps["chosen"],
-        written,
-        {
-            "cafe24_categories": "category_rows",
-            "cafe24_products": "product_rows",
-            "cafe24_orders": "order_rows",
-            "cafe24_coupons": "coupon_rows",
-        },
-    )
-
-
-def _stored(spark: SparkSession, data_dir: str, job: str, names) -> dict[str, DataFrame] | None:
-    """The tables a refresh job stored, when its inputs have not changed since."""
-    root = _root(spark, data_dir, job)
-    if not storage.fingerprint_matches(spark, os.path.join(root, "inputs"), _inputs_fingerprint(spark, data_dir, job)):
-        return None
-    if not all(storage.table_exists(spark, os.path.join(root, name)) for name in names):
-        return None
-    return {name: spark.read.parquet(os.path.join(root, name)) for name in names}
-
-
-def current_ably(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The current Ably snapshots with their run outcomes and chosen runs:
-    as `ably_refresh_job` stored them while its inputs are unchanged, else
-    a replay of all runs."""
-    names = ("ably_sales", "ably_products", "outcomes", "chosen")
-    return _stored(spark, data_dir, "ably_refresh", names) or ably_snapshots(
-        ably_extract(spark, data_dir, materialize=True)
-    )
+    """Bring every seller's Cafe24 data up to date and report per seller. Which accounts
+    failed is kept with the run, and `isolate_failed_tenants` lists them."""
+    names = {"cafe24_categories": "category_rows", "cafe24_products": "product_rows", "cafe24_orders": "order_rows",
+             "cafe24_coupons": "coupon_rows"}
+    return _summary(runs.collected(spark, data_dir, (CAFE24,)), CAFE24, names)
 
 
-def current_cafe24(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The current Cafe24 snapshots with their run outcomes and chosen runs."""
-    names = (*CAFE24_TABLES, "outcomes", "chosen")
-    return _stored(spark, data_dir, "cafe24_refresh", names) or cafe24_snapshots(
-        cafe24_extract(spark, data_dir, materialize=True)
-    )
+def isolate_failed_tenants_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each account's extract of each run is usable, empty or failed, and why."""
+    snapshots = runs.collected(spark, data_dir)
+    return snapshots.outcomes(ABLY).unionByName(snapshots.outcomes(CAFE24)).select(
+        "account_id", "run_date", "platform", "user_id", "outcome", "reason")
 
 
-def current_snapshots(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """All six snapshot tables after every run of both platforms: the tables
-    `ably_refresh_job` / `cafe24_refresh_job` stored when their inputs are
-    unchanged since (a file-listing check), else a replay of all runs."""
-    a, c = current_ably(spark, data_dir), current_cafe24(spark, data_dir)
-    tables = {name: a[name] for name in ("ably_sales", "ably_products")}
-    tables.update({name: c[name] for name in CAFE24_TABLES})
-    return tables
+def current_snapshots(spark: SparkSession, data_dir: str, name: str | None = None) -> dict[str, DataFrame]:
+    """All six tables of every seller's current data."""
+    return runs.current(spark, data_dir, name=name).tables()
 
 
-def seller_has_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    sales = current_ably(spark, data_dir)["ably_sales"]
-    return acct.seller_has_sales(read_table(spark, data_dir, "sellers"), sales)
+def seller_has_sales_job(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+    """Whether each registered seller has any current Ably sales, from the kept counts."""
+    snapshots = runs.current(spark, data_dir, (ABLY,), name)
+    return acct.seller_has_sales(snapshots.sellers, snapshots.counts.filter("table_name = 'ably_sales'"))
 
 
 def distinct_keys(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -233,17 +92,17 @@ def distinct_keys(sales: DataFrame, products: DataFrame) -> DataFrame:
     return orders.unionByName(items).filter(F.col("value").isNotNull()).distinct()
 
 
-def distinct_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    snaps = current_ably(spark, data_dir)
-    return distinct_keys(snaps["ably_sales"], snaps["ably_products"])
+def distinct_keys_job(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+    snapshots = runs.current(spark, data_dir, (ABLY,), name)
+    return distinct_keys(snapshots.table("ably_sales"), snapshots.table("ably_products"))
 
 
 def distinct_order_status(sales: DataFrame) -> DataFrame:
     return sales.select("user_id", "product_order_number", "product_name", "order_status").distinct()
 
 
-def distinct_order_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_order_status(current_ably(spark, data_dir)["ably_sales"])
+def distinct_order_status_job(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+    return distinct_order_status(replace_tenant_snapshot_job(spark, data_dir, name))
 
 
 def order_status_preview(distinct_rows: DataFrame, limit: int = 100) -> DataFrame:
@@ -260,234 +119,169 @@ def order_status_preview(distinct_rows: DataFrame, limit: int = 100) -> DataFram
     )
 
 
-def order_status_preview_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_status_preview(distinct_order_status_job(spark, data_dir))
+def order_status_preview_job(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+    return order_status_preview(distinct_order_status_job(spark, data_dir, name))
 
 
-def _active(spark: SparkSession, data_dir: str) -> DataFrame:
-    return acct.active_accounts(read_table(spark, data_dir, "accounts"), read_table(spark, data_dir, "sellers"))
+def _account_counts(snapshots: runs.Snapshots) -> DataFrame:
+    return quality.tenant_row_counts(acct.active_accounts(snapshots.accounts, snapshots.sellers), snapshots.counts)
 
 
-def tenant_row_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.tenant_row_counts(_active(spark, data_dir), current_snapshots(spark, data_dir))
+def tenant_row_counts_job(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+    return _account_counts(runs.current(spark, data_dir, name=name))
 
 
-def table_row_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.table_row_counts(current_snapshots(spark, data_dir))
+def table_row_counts_job(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+    return quality.table_row_counts(runs.current(spark, data_dir, name=name).counts)
 
 
-def quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    snaps = current_snapshots(spark, data_dir)
-    counts = quality.tenant_row_counts(_active(spark, data_dir), snaps)
-    return quality.quality_report(counts, snaps)
+def quality_report_job(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+    snapshots = runs.current(spark, data_dir, name=name)
+    return quality.quality_report(_account_counts(snapshots), snapshots.counts)
 
 
-def quality_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts, issues and pass/fail of the current snapshots; writes the
-    table counts, account counts and issue list, and only reports."""
-    snaps = current_snapshots(spark, data_dir)
-    root = _root(spark, data_dir, "quality")
-    counts = quality.tenant_row_counts(_active(spark, data_dir), snaps)
-    storage.overwrite_table(quality.table_row_counts(snaps), os.path.join(root, "table_row_counts"))
-    storage.overwrite_table(counts, os.path.join(root, "tenant_row_counts"))
-    stored_counts = spark.read.parquet(os.path.join(root, "tenant_row_counts"))
-    storage.overwrite_table(quality.quality_report(stored_counts, snaps), os.path.join(root, "quality_report"))
-    return quality.quality_summary(stored_counts, snaps)
+def quality_check_job(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+    """Counts, issues and pass or fail of the current data; writes the table counts,
+    account counts and issue list, and only reports."""
+    snapshots = runs.current(spark, data_dir, name=name)
+    root = f"{storage.dataset_root(spark, data_dir)}/quality"
+    storage.overwrite_table(quality.table_row_counts(snapshots.counts), f"{root}/table_row_counts")
+    counts = storage.overwrite_table(_account_counts(snapshots), f"{root}/tenant_row_counts")
+    storage.overwrite_table(quality.quality_report(counts, snapshots.counts), f"{root}/quality_report")
+    return quality.quality_summary(counts, snapshots.counts)
 
 
 def stale_sellers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sellers whose snapshot on a platform is older than their latest
-    collection run (or missing), with their number of failed account-runs."""
-    a, c = current_ably(spark, data_dir), current_cafe24(spark, data_dir)
+    """Sellers whose data on a marketplace is older than their latest collection run (or
+    missing), with their number of failed account-runs."""
+    snapshots = runs.collected(spark, data_dir)
     parts = []
-    for platform, snaps in ((schemas.ACCOUNT_ABLY, a), (schemas.ACCOUNT_CAFE24, c)):
-        failed = (
-            snaps["outcomes"].filter((F.col("source") == platform) & F.col("user_id").isNotNull())
-            .groupBy("user_id")
-            .agg(F.count_if(F.col("outcome") == tenants.FAILED).alias("failed_runs"))
-        )
-        parts.append(
-            snaps["chosen"].join(failed, "user_id", "left").select(
-                "user_id",
-                F.lit(platform).alias("platform"),
-                "latest_run",
-                "snapshot_run",
-                F.coalesce("failed_runs", F.lit(0)).alias("failed_runs"),
-            )
-        )
-    both = parts[0].unionByName(parts[1])
-    return both.filter(F.col("snapshot_run").isNull() | (F.col("snapshot_run") < F.col("latest_run")))
-
-
-def unified_from_snapshots(tables: dict[str, DataFrame]) -> DataFrame:
-    return unify.unified_orders(tables["ably_sales"], tables["cafe24_orders"], tables["cafe24_products"])
-
+    for platform in (ABLY, CAFE24):
+        outcomes = snapshots.outcomes(platform)
+        failed = outcomes.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+            F.count_if(F.col("outcome") == tenants.FAILED).alias("failed_runs"))
+        parts.append(tenants.choose_snapshot(outcomes, platform).join(failed, "user_id").select(
+            "user_id", F.lit(platform).alias("platform"), "latest_run", "snapshot_run", "failed_runs"))
+    return parts[0].unionByName(parts[1]).filter(F.col("snapshot_run").isNull() | (F.col("snapshot_run") < F.col("latest_run")))
 
-def _with_order_month(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("order_month", F.coalesce(F.date_format("order_ts", "yyyy-MM"), F.lit("none")))
 
+def unified_orders_job(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+    """The order lines of all current Ably and Cafe24 data in one table, of which only
+    the parts of refreshed sellers are written again."""
+    return orders.unified_orders(spark, data_dir, runs.current(spark, data_dir, name=name))
 
-def unified_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Conform the current Ably and Cafe24 snapshots to one order-line
-    table, written partitioned by order month."""
-    lines = unified_from_snapshots(current_snapshots(spark, data_dir))
-    path = _root(spark, data_dir, "unified_orders")
-    storage.overwrite_table(_with_order_month(lines), path, ["order_month"])
-    return spark.read.schema(schemas.UNIFIED_ORDERS).parquet(path).select(*schemas.UNIFIED_ORDERS.fieldNames())
 
+def order_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order ever collected, with the runs that first and last held it, its status
+    and amount then, and whether the seller's current data still lists it.
 
-# --- daily refresh -----------------------------------------------------------
-
-SNAPSHOT_TABLES = ("ably_sales", "ably_products", *CAFE24_TABLES)
-_SOURCE_OF = {"ably_sales": schemas.ACCOUNT_ABLY, "ably_products": schemas.ACCOUNT_ABLY}
-_SOURCE_OF.update({name: schemas.ACCOUNT_CAFE24 for name in CAFE24_TABLES})
-
-
-def _committed_runs(spark: SparkSession, root: str) -> list[str]:
-    path = os.path.join(root, "runs")
-    if not storage.folder_exists(spark, path):
-        return []
-    return [r["run_date"].isoformat() for r in spark.read.parquet(path).select("run_date").distinct().collect()]
-
-
-def _missed_runs(spark: SparkSession, data_dir: str, after: str, before: str) -> list[str]:
-    """Dates of the collection runs between two runs, from the date column alone."""
-    dates = [read_table(spark, data_dir, name).select("run_date") for name in ("ably_pages", "cafe24_responses")]
-    between = (F.col("run_date") > F.lit(after).cast("date")) & (F.col("run_date") < F.lit(before).cast("date"))
-    return sorted(r["run_date"].isoformat() for r in dates[0].union(dates[1]).filter(between).distinct().collect())
+    Reads the typed rows of all runs, to which each refresh only adds. Account-runs
+    that failed and accounts that are gone don't count.
+    """
+    snapshots = runs.collected(spark, data_dir)
+    found = []
+    for source, table, key, status, amount in (
+        (ABLY, "ably_sales", "product_order_number", F.col("order_status"), "total"),
+        (CAFE24, "cafe24_orders", "order_id", unify.cafe24_status(), "payment_amount"),
+    ):
+        usable = (snapshots.outcomes(source).filter((F.col("outcome") != tenants.FAILED) & F.col("user_id").isNotNull())
+                  .transform(lambda o: runs.owners(o, snapshots.accounts, snapshots.sellers)).filter("known"))
+        current = snapshots.chosen.filter(F.col("source") == source).select("load", "account_id", "run_date", F.lit(True).alias("now"))
+        rows = (snapshots.stores[source].table(table).filter(F.col(key).isNotNull())
+                .join(usable.select("load", "account_id", "run_date", "user_id"), ["load", "account_id", "run_date"])
+                .join(current, ["load", "account_id", "run_date"], "left"))
+        place = F.struct(F.date_diff(F.lit("2100-01-01").cast("date"), "run_date"), "page_no", "pos")  # latest run, then first row
+        last = F.min_by(F.struct(status.alias("status"), F.col(amount).alias("amount")), place)
+        found.append(rows.groupBy(F.lit(source).alias("platform"), "account_id", F.col(key).alias("order_key"))
+                     .agg(F.first("user_id").alias("user_id"), F.min("run_date").alias("first_run"), F.max("run_date").alias("last_run"),
+                          last.alias("last"), F.coalesce(F.bool_or("now"), F.lit(False)).alias("listed")))
+    return found[0].unionByName(found[1]).select("platform", "account_id", "order_key", "user_id", "first_run", "last_run",
+                                                 "last.status", "last.amount", "listed")
 
 
 def daily_refresh_job(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
-    """Apply one collection run to every seller's snapshots.
-
-    Previous state is the stored version of the latest committed run before
-    `run_date` (or, on first use, the replay of all earlier runs). Runs that were
-    collected in between but never applied are applied first, in order. A seller
-    whose accounts on a platform all succeeded gets exactly their valid rows
-    of the run; an empty extract clears them; a failed account leaves the
-    seller unchanged on that platform; sellers not fetched are untouched.
-    Writes every snapshot table, the rejected rows, the unified order table
-    (the previous run's lines of untouched sellers plus re-conformed lines of
-    the refreshed ones) and the quality report under `as_of_run=<run_date>`,
-    then marks the run committed, so a rerun or a restart after a stop
-    rewrites the same files.
+    """Bring all sellers' data to the state after one collection run, and report the run.
+
+    Types only pages that no earlier refresh has typed, those of skipped runs included. A
+    seller whose accounts on a marketplace all succeeded gets exactly their valid rows
+    of the run; an empty extract clears them; a failed account leaves them as they
+    were. Rewrites the order lines of refreshed sellers, then keeps the chosen runs,
+    rejected rows, quality issues and report together under the name `daily`, so readers
+    see either the day before or the whole day. Running it again gives the same.
     Returns accounts fetched and their ok / empty / failed split per platform.
     """
-    root = _root(spark, data_dir, "daily")
-    earlier = [r for r in _committed_runs(spark, root) if r < run_date]
-    for missed in _missed_runs(spark, data_dir, max(earlier), run_date) if earlier else []:
-        daily_refresh_job(spark, data_dir, missed)
-        earlier.append(missed)
-    # With a stored previous state only this run's pages and responses are
-    # parsed; the first use replays the whole history once.
-    only = run_date if earlier else None
-    a_ext = ably_extract(spark, data_dir, materialize=True, run_date=only)
-    c_ext = cafe24_extract(spark, data_dir, materialize=True, run_date=only)
-    if earlier:
-        prev = max(earlier)
-        previous = {
-            name: spark.read.parquet(os.path.join(root, name, f"as_of_run={prev}")) for name in SNAPSHOT_TABLES
-        }
-    else:
-        a_prev = ably_snapshots(a_ext, run_date, inclusive=False)
-        c_prev = cafe24_snapshots(c_ext, run_date, inclusive=False)
-        previous = {name: (a_prev if name.startswith("ably") else c_prev)[name] for name in SNAPSHOT_TABLES}
-
-    outcomes = {
-        schemas.ACCOUNT_ABLY: a_ext.outcomes().filter(F.col("run_date") == F.lit(run_date).cast("date")),
-        schemas.ACCOUNT_CAFE24: c_ext.outcomes().filter(F.col("run_date") == F.lit(run_date).cast("date")),
-    }
-    refreshed = {
-        src: tenants.seller_runs(o, src).filter(F.col("succeeded")).select("user_id")
-        for src, o in outcomes.items()
-    }
-    rows = ably_rows(a_ext)
-    rows.update(cafe24_rows(c_ext))
-    current = {}
-    for name in SNAPSHOT_TABLES:
-        src = _SOURCE_OF[name]
-        run_rows = rows[name].filter(F.col("run_date") == F.lit(run_date).cast("date")).join(
-            refreshed[src], "user_id", "left_semi"
-        )
-        merged = tenants.replace_tenant_snapshot(previous[name], refreshed[src], run_rows)
-        path = os.path.join(root, name, f"as_of_run={run_date}")
-        storage.overwrite_table(merged, path)
-        current[name] = spark.read.parquet(path)
-
-    _write_rejected(a_ext, os.path.join(root, "rejected_rows", f"as_of_run={run_date}"), run_date)
-
-    touched = refreshed[schemas.ACCOUNT_ABLY].unionByName(refreshed[schemas.ACCOUNT_CAFE24]).distinct()
-    if earlier:
-        columns = _with_order_month(spark.createDataFrame([], schemas.UNIFIED_ORDERS)).schema
-        kept = spark.read.schema(columns).parquet(os.path.join(root, "unified_orders", f"as_of_run={prev}")).join(
-            touched, "user_id", "left_anti"
-        )
-        fresh = _with_order_month(
-            unified_from_snapshots({n: df.join(touched, "user_id", "left_semi") for n, df in current.items()})
-        )
-        unified = kept.unionByName(fresh.select(*kept.columns))
-    else:
-        unified = _with_order_month(unified_from_snapshots(current))
-    storage.overwrite_table(unified, os.path.join(root, "unified_orders", f"as_of_run={run_date}"), ["order_month"])
-    counts = quality.tenant_row_counts(_active(spark, data_dir), current)
-    storage.overwrite_table(
-        quality.quality_report(counts, current), os.path.join(root, "quality_report", f"as_of_run={run_date}")
-    )
-
-    report_rows = outcomes[schemas.ACCOUNT_ABLY].unionByName(outcomes[schemas.ACCOUNT_CAFE24])
-    report = report_rows.groupBy(F.col("source").alias("platform")).agg(
-        F.count("*").alias("accounts"),
-        F.count_if(F.col("outcome") == "ok").alias("ok"),
-        F.count_if(F.col("outcome") == tenants.EMPTY).alias("empty"),
-        F.count_if(F.col("outcome") == tenants.FAILED).alias("failed"),
-    )
-    grid = spark.createDataFrame([(p,) for p in (schemas.ACCOUNT_ABLY, schemas.ACCOUNT_CAFE24)], "platform string")
-    report = grid.join(report, "platform", "left").select(
-        "platform", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("accounts", "ok", "empty", "failed")]
-    )
-    report_path = os.path.join(root, "reports", f"as_of_run={run_date}")
-    storage.overwrite_table(report, report_path)
-    marker = spark.createDataFrame([(run_date,)], "run_date string").select(F.col("run_date").cast("date"))
-    storage.overwrite_table(marker, os.path.join(root, "runs", f"committed={run_date}"))
-    return spark.read.parquet(report_path)
-
-
-def seller_refresh_on_demand_job(spark: SparkSession, data_dir: str, user_id: int = DEFAULT_USER_ID) -> DataFrame:
-    """Refresh one seller's Ably data from their first Ably account's latest
-    run, replacing only that seller's snapshot rows, and read back the
-    seller's distinct order and product numbers.
-
-    The base is the stored Ably snapshot (`ably_refresh`) while its inputs are
-    unchanged, else the replay of all runs; only the chosen account's pages are parsed
-    (its id is pushed into the page scan), so a request costs one seller's
-    pages, not every seller's.
+    snapshots = runs.collected(spark, data_dir, up_to=run_date)
+    orders.unified_orders(spark, data_dir, snapshots)
+    day = F.col("run_date") == F.lit(run_date).cast("date")
+    split = snapshots.outcomes(ABLY).unionByName(snapshots.outcomes(CAFE24)).filter(day).groupBy(F.col("source").alias("platform")).agg(
+        F.count("*").alias("accounts"), *[F.count_if(F.col("outcome") == o).alias(o) for o in (OK, tenants.EMPTY, tenants.FAILED)])
+    grid = spark.createDataFrame([(p,) for p in (ABLY, CAFE24)], "platform string")
+    report = grid.join(split, "platform", "left").select(
+        "platform", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("accounts", OK, tenants.EMPTY, tenants.FAILED)])
+    runs.keep(snapshots, spark, data_dir, "daily", report=report, rejected_rows=snapshots.rejected().filter(day),
+              quality_report=quality.quality_report(_account_counts(snapshots), snapshots.counts))
+    return runs.kept_table(spark, data_dir, "daily", "report")
+
+
+def _refreshed_on_demand(snapshots: runs.Snapshots, source: str, user_id: int) -> runs.Snapshots:
+    return runs.replaced(snapshots, source, runs.first_account_run(snapshots, source, user_id))
+
+
+def seller_refresh_on_demand_job(spark: SparkSession, data_dir: str, user_id: int = DEFAULT_USER_ID,
+                                 name: str = "on_request") -> DataFrame:
+    """Refresh one seller's Ably data from their first Ably account's latest run, and read
+    back the seller's distinct order and product numbers. After a failed run the seller
+    keeps the current data. Later readers of the snapshots kept under `name` see it."""
+    refreshed = _refreshed_on_demand(runs.collected(spark, data_dir), ABLY, user_id)
+    runs.keep(refreshed, spark, data_dir, name)
+    return distinct_keys_job(spark, data_dir, name).filter(F.col("user_id") == F.lit(user_id)).select("kind", "value")
+
+
+def cafe24_refresh_on_demand_job(spark: SparkSession, data_dir: str, user_id: int = DEFAULT_USER_ID,
+                                 name: str = "on_request") -> DataFrame:
+    """Refresh one seller's Cafe24 data in the same way, and list the numbers that their
+    four tables hold."""
+    refreshed = _refreshed_on_demand(runs.collected(spark, data_dir), CAFE24, user_id)
+    mine = runs.keep(refreshed, spark, data_dir, name)
+    held = [mine.table(table).filter(F.col("user_id") == F.lit(user_id)).select(F.lit(kind).alias("kind"), F.col(key).cast("string").alias("value"))
+            for table, (kind, key) in CAFE24_KEYS.items()]
+    return reduce(DataFrame.unionByName, held).filter(F.col("value").isNotNull()).groupBy("kind", "value").agg(F.count("*").alias("rows"))
+
+
+def _rows_left(snapshots: runs.Snapshots) -> DataFrame:
+    """Rows per (table_name, user_id) of the sellers, the accounts and the six tables."""
+    people = [df.groupBy("user_id").agg(F.count("*").alias("rows")).select(F.lit(name).alias("table_name"), "user_id", "rows")
+              for name, df in (("sellers", snapshots.sellers), ("accounts", snapshots.accounts))]
+    return reduce(DataFrame.unionByName, [*people, snapshots.counts])
+
+
+def remove_sellers_job(spark: SparkSession, data_dir: str, name: str = "after_removals") -> DataFrame:
+    """Remove sellers on request, with their accounts and Ably data, and count what every
+    seller has left; Cafe24 data stays as it is. Repeated requests and unknown sellers
+    change nothing. Later readers of the snapshots kept under `name` no longer see them."""
+    left = runs.without_sellers(runs.collected(spark, data_dir), read_table(spark, data_dir, "seller_removals"))
+    return _rows_left(runs.keep(left, spark, data_dir, name))
+
+
+def daily_operations_job(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DATE, user_id: int = DEFAULT_USER_ID,
+                         name: str = "operations") -> DataFrame:
+    """A day's work on the shared tables: account changes, seller removals, the day's
+    collection run with the accounts then left, and one seller's refresh requests.
+
+    Starts from the state before the run. All four steps become visible together under
+    `name`; a stop before then changes nothing. Counts what every seller then has.
     """
-    accounts = read_table(spark, data_dir, "accounts")
-    sellers = read_table(spark, data_dir, "sellers")
-    base = current_ably(spark, data_dir)
-    first = (
-        acct.first_account_per_user(accounts.filter(F.col("platform") == schemas.ACCOUNT_ABLY))
-        .filter(F.col("user_id") == F.lit(user_id))
-        .select("account_id")
-        .collect()
-    )
-    if first:
-        # one account id: a literal filter, pushed into the page scan
-        pages = read_table(spark, data_dir, "ably_pages").filter(F.col("account_id") == F.lit(first[0][0]))
-        latest = pages.groupBy("account_id").agg(F.max("run_date").alias("run_date"))
-        ext = AblyExtract(pages.join(latest, ["account_id", "run_date"], "left_semi"), accounts, sellers,
-                          materialize=True)
-        target = ext.outcomes().filter(F.col("outcome") != tenants.FAILED).select("account_id", "run_date")
-        rows = ably_rows(ext)
-    else:
-        target = spark.createDataFrame([], "account_id bigint, run_date date")
-        rows = {n: spark.createDataFrame([], base[n].schema) for n in ("ably_sales", "ably_products")}
-    refreshed = target.select(F.lit(user_id).cast("bigint").alias("user_id"))
-    root = _root(spark, data_dir, "on_demand", str(user_id))
-    result = {}
-    for name in ("ably_sales", "ably_products"):
-        new_rows = rows[name].join(target, ["account_id", "run_date"], "left_semi")
-        merged = tenants.replace_tenant_snapshot(base[name], refreshed, new_rows)
-        storage.overwrite_table(merged, os.path.join(root, name))
-        result[name] = spark.read.parquet(os.path.join(root, name)).filter(F.col("user_id") == F.lit(user_id))
-    return distinct_keys(result["ably_sales"], result["ably_products"]).select("kind", "value")
+    everything = runs.collected(spark, data_dir, up_to=run_date)
+    eve = (dt.date.fromisoformat(run_date) - dt.timedelta(days=1)).isoformat()
+    before = runs.collected(spark, data_dir, up_to=eve)
+    changed = acct.assign_account_ids(acct.account_sync(before.accounts, read_table(spark, data_dir, "account_changes")))
+    state = runs.Snapshots(everything.stores, storage.checkpoint_every(changed), before.sellers, before.chosen, run_date)
+    state = runs.without_sellers(state, read_table(spark, data_dir, "seller_removals"))
+    day = F.col("run_date") == F.lit(run_date).cast("date")
+    for source in (ABLY, CAFE24):
+        outcomes = state.outcomes(source).filter(day)
+        done = tenants.seller_runs(outcomes, source).filter("succeeded").select("user_id")
+        state = runs.replaced(state, source, runs.owners(outcomes.join(done, "user_id", "left_semi"), state.accounts, state.sellers))
+    for source in (ABLY, CAFE24):
+        state = _refreshed_on_demand(state, source, user_id)
+    return _rows_left(runs.keep(state, spark, data_dir, name))

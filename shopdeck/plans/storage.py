@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,28 +69,50 @@ def dataset_root(spark: SparkSession, source_dir: str, root: str | None = None)
     return os.path.join(root or warehouse_root(spark), key)
 
 
-def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace a whole table, schema included. The old files go first, so a
-    table without its _SUCCESS marker is to be written again (`table_exists`)."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Replace a whole table, schema included, and return it as stored.
 
+    The rows go to a folder of their own. Only when all are written does an empty
+    marker file, created in one step, make that folder the table. A stop before then
+    leaves the old table readable, and a query that reads the old one isn't disturbed.
+    """
+    number = len(marks(df.sparkSession, f"{path}/_current"))
+    version = f"{number:09d}-{uuid.uuid4().hex}"
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(f"{path}/{version}")
+    mark(df.sparkSession, f"{path}/_current", version)
+    return stored_table(df.sparkSession, path)
+
+
+def stored_table(spark: SparkSession, path: str) -> DataFrame:
+    """The table that `overwrite_table` last completed at `path`."""
+    return spark.read.parquet(f"{path}/{max(marks(spark, f'{path}/_current'))}")
+
+
+def append_rows(df: DataFrame, path: str, key: str) -> None:
+    """Add rows to a table under a key. Adding the same key again adds nothing, so a job
+    that was stopped can simply be repeated."""
+    if not any(name.rsplit(".", 1)[0] == key for name in marks(df.sparkSession, f"{path}/_added")):
+        name = f"{key}.{uuid.uuid4().hex}"
+        df.write.parquet(f"{path}/{name}")
+        mark(df.sparkSession, f"{path}/_added", name)
+
+
+def appended_table(spark: SparkSession, path: str) -> DataFrame:
+    """All rows that `append_rows` has added at `path`."""
+    return spark.read.parquet(*[f"{path}/{name}" for name in marks(spark, f"{path}/_added")])
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Rewrite only the partitions present in `df`, leaving all others."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
 
+def mark(spark: SparkSession, folder: str, name: str) -> None:
+    """Record `name` in `folder` for good, as an empty file: it is there or it isn't."""
+    fs, path = _fs_path(spark, f"{folder}/{name}")
+    fs.create(path, True).close()
 
-def append_rows(df: DataFrame, path: str) -> None:
-    """Append rows to a table."""
-    df.write.mode("append").parquet(path)
+
+def marks(spark: SparkSession, folder: str) -> list[str]:
+    """The names recorded in `folder`, sorted."""
+    fs, path = _fs_path(spark, folder)
+    return sorted(s.getPath().getName() for s in fs.listStatus(path)) if fs.exists(path) else []
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -98,49 +121,19 @@ def _fs_path(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a committed table exists at `path` (its _SUCCESS marker)."""
-    fs, hpath = _fs_path(spark, path)
-    return bool(fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS")))
-
-
 def folder_exists(spark: SparkSession, path: str) -> bool:
     """True when `path` exists in the job's file system."""
     fs, hpath = _fs_path(spark, path)
     return bool(fs.exists(hpath))
 
 
-def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The committed table at `path`, or an empty frame of `schema`."""
-    if table_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
-
-
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A digest of every file under `paths` (name, size, modification time),
-    from the file system's listing only: no data is read. Tables derived
-    from inputs with the same fingerprint can be reused."""
+    """A digest of the number, size and last change of the files under `paths`, which
+    the file system sums up itself. Tables derived from inputs with the same
+    fingerprint can be reused."""
     entries = []
     for path in paths:
         fs, hpath = _fs_path(spark, path)
-        if not fs.exists(hpath):
-            entries.append(f"{path}:missing")
-            continue
-        files = fs.listFiles(hpath, True)
-        while files.hasNext():
-            status = files.next()
-            entries.append(f"{status.getPath().toString()}:{status.getLen()}:{status.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(entries)).encode("utf-8")).hexdigest()
-
-
-def write_fingerprint(spark: SparkSession, path: str, fingerprint: str) -> None:
-    """Mark the tables under a folder as derived from inputs with `fingerprint`
-    (written last, after the tables it vouches for)."""
-    overwrite_table(spark.createDataFrame([(fingerprint,)], "fingerprint string"), path)
-
-
-def fingerprint_matches(spark: SparkSession, path: str, fingerprint: str) -> bool:
-    if not table_exists(spark, path):
-        return False
-    return spark.read.parquet(path).first()["fingerprint"] == fingerprint
+        summary, status = fs.getContentSummary(hpath), fs.getFileStatus(hpath)
+        entries.append(f"{path}:{summary.getFileCount()}:{summary.getLength()}:{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(entries).encode("utf-8")).hexdigest()

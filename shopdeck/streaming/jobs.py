@@ -13,12 +13,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shopdeck import schemas
-from shopdeck.operators import cafe24, tenants
-from shopdeck.plans import storage
-from shopdeck.plans.extracts import AblyExtract, valid_rows_with_user
+from shopdeck.operators import cafe24
+from shopdeck.plans import runs, storage
+from shopdeck.plans.extracts import AblyExtract
 from shopdeck.sources import html, json_api
 from shopdeck.sources.tables import read_table, spread
 
@@ -116,7 +115,7 @@ def stream_monthly_revenue(spark: SparkSession, source: DataFrame, root: str) ->
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(out)
+    return storage.stored_table(spark, out)
 
 
 def stream_monthly_revenue_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -126,114 +125,34 @@ def stream_monthly_revenue_job(spark: SparkSession, data_dir: str, root: str | N
 
 
 class AblySnapshotSink:
-    """foreachBatch sink keeping every seller's Ably sales snapshot current.
-
-    Pages may arrive in any grouping: one account's pages of one run may be
-    split over batches, and runs may arrive in any order. Each batch
-
-    1. lands its parsed pages (keys, table count and grid rows; no HTML),
-       partitioned by run date;
-    2. recomputes the outcome of every account-run it touched from all
-       landed pages of that account-run, and lands those outcomes;
-    3. picks, from the latest outcome of each account-run (small: one row
-       per account and run), the snapshot run of each seller it touched;
-    4. rebuilds those sellers' snapshot from the landed pages of their
-       chosen run only, and writes the snapshot as a new version.
-
-    The work per batch is bounded by the runs it touches, not by history. A
-    replayed batch rewrites its own landed files and version from the same
-    inputs, so a restart neither loses nor repeats rows.
+    """foreachBatch sink that keeps every seller's current Ably sales.
+
+    Pages may arrive in any grouping: one account's pages of one run may be split over
+    batches, and runs may arrive in any order. Each batch adds its parsed pages, then
+    types all pages so far of the account-runs that it touched and adds those rows as a
+    load of its own, which counts instead of their earlier ones. Stored rows are never
+    written again, and the sales are read through each seller's chosen run.
+
+    A replayed batch adds nothing that is already there.
     """
 
     def __init__(self, spark: SparkSession, root: str, accounts: DataFrame, sellers: DataFrame):
-        self.spark = spark
-        self.root = root
-        self.accounts = accounts
-        self.sellers = sellers
+        self.spark, self.accounts, self.sellers = spark, accounts, sellers
+        self.pages = f"{root}/landed_pages"
+        self.store = runs.RunStore(spark, root, runs.ABLY)
 
-    def path(self, *parts: str) -> str:
-        return os.path.join(self.root, *parts)
-
-    def versions(self) -> list[int]:
-        marker = self.path("versions")
-        if not storage.folder_exists(self.spark, marker):
-            return []
-        return sorted(r["version"] for r in self.spark.read.parquet(marker).select("version").distinct().collect())
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        storage.append_rows(html.parse_pages(spread(batch)).withColumn("batch", F.lit(batch_id)), self.pages, str(batch_id))
+        landed = storage.appended_table(self.spark, self.pages).filter(F.col("batch") <= batch_id)
+        touched = landed.filter(F.col("batch") == batch_id).select("account_id", "run_date").distinct()
+        dates = [r["run_date"] for r in touched.select("run_date").distinct().collect()]  # one value per day of collection
+        pages = landed.filter(F.col("run_date").isin(dates)).join(touched, ["account_id", "run_date"], "left_semi").drop("batch")
+        self.store.append(runs.typed_ably(AblyExtract(None, self.accounts, self.sellers, materialize=True, parsed=pages)), batch_id)
 
     def latest(self) -> DataFrame:
-        done = self.versions()
-        schema = _snapshot_schema(self.spark, self.accounts, self.sellers)
-        if not done:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path("snapshot", f"version={done[-1]}"))
-
-    def _parsed_schema(self) -> T.StructType:
-        return html.parse_pages(self.spark.createDataFrame([], schemas.ABLY_PAGES)).schema
-
-    def _landed_pages(self, batch_id: int, run_dates: list) -> DataFrame:
-        schema = self._parsed_schema().add("batch", T.IntegerType())
-        pages = self.spark.read.schema(schema).parquet(self.path("landed_pages"))
-        return pages.filter((F.col("batch") <= batch_id) & F.col("run_date").isin(run_dates)).drop("batch")
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        storage.overwrite_table(
-            html.parse_pages(spread(batch)), self.path("landed_pages", f"batch={batch_id}"), ["run_date"]
-        )
-        this_batch = self.spark.read.schema(self._parsed_schema()).parquet(
-            self.path("landed_pages", f"batch={batch_id}")
-        )
-        pairs = this_batch.select("account_id", "run_date").distinct()
-        # a handful of dates per batch: used for partition pruning of the landed pages
-        touched_dates = [r["run_date"] for r in pairs.select("run_date").distinct().collect()]
-        pair_pages = self._landed_pages(batch_id, touched_dates).join(pairs, ["account_id", "run_date"], "left_semi")
-        outcomes = AblyExtract(None, self.accounts, self.sellers, parsed=pair_pages).outcomes()
-        storage.overwrite_table(outcomes, self.path("landed_outcomes", f"batch={batch_id}"))
-
-        landed = self.spark.read.parquet(self.path("landed_outcomes")).filter(F.col("batch") <= batch_id)
-        cols = [c for c in landed.columns if c not in ("account_id", "run_date", "batch")]
-        latest = (
-            landed.groupBy("account_id", "run_date")
-            .agg(F.max(F.struct("batch", *cols)).alias("o"))
-            .select("account_id", "run_date", *[F.col(f"o.{c}").alias(c) for c in cols])
-        )
-        touched = (
-            pairs.join(self.accounts.select("account_id", "user_id"), "account_id")
-            .select("user_id").distinct()
-        )
-        chosen = storage.checkpoint_every(
-            tenants.choose_snapshot(latest.join(touched, "user_id", "left_semi"), schemas.ACCOUNT_ABLY)
-        )
-        chosen_dates = [
-            r["snapshot_run"] for r in chosen.select("snapshot_run").distinct().collect()
-            if r["snapshot_run"] is not None
-        ]
-        owners = self.accounts.select("account_id", "user_id")
-        chosen_pages = (
-            self._landed_pages(batch_id, chosen_dates)
-            .join(owners, "account_id")
-            .join(chosen.select("user_id", F.col("snapshot_run").alias("run_date")), ["user_id", "run_date"],
-                  "left_semi")
-            .drop("user_id")
-        )
-        rows = AblyExtract(None, self.accounts, self.sellers, parsed=chosen_pages)
-        fresh = tenants.snapshot_rows(valid_rows_with_user(rows.validated_sales()), chosen)
-        earlier = [v for v in self.versions() if v < batch_id]
-        schema = _snapshot_schema(self.spark, self.accounts, self.sellers)
-        previous = (
-            self.spark.read.schema(schema).parquet(self.path("snapshot", f"version={earlier[-1]}"))
-            if earlier else self.spark.createDataFrame([], schema)
-        )
-        merged = tenants.replace_tenant_snapshot(previous, touched, fresh.select(*SNAPSHOT_COLUMNS))
-        storage.overwrite_table(merged, self.path("snapshot", f"version={batch_id}"))
-        marker = self.spark.createDataFrame([(batch_id,)], "version int")
-        storage.overwrite_table(marker, self.path("versions", f"v={batch_id}"))
-
-
-def _snapshot_schema(spark: SparkSession, accounts: DataFrame, sellers: DataFrame):
-    empty = spark.createDataFrame([], schemas.ABLY_PAGES)
-    return valid_rows_with_user(AblyExtract(empty, accounts, sellers).validated_sales()).select(*SNAPSHOT_COLUMNS).schema
+        if not self.store.loads():
+            self(self.spark.createDataFrame([], schemas.ABLY_PAGES), 0)
+        return runs.of_latest_runs(self.store, self.accounts, self.sellers).table("ably_sales").select(*SNAPSHOT_COLUMNS)
 
 
 def stream_ably_refresh(spark: SparkSession, source: DataFrame, accounts: DataFrame, sellers: DataFrame,

@@ -225,6 +225,7 @@ def test_stored_dashboard_equals_single_panels(spark, folder):
     import tempfile
 
     from shopdeck.plans import dashboard as D
+    from shopdeck.plans.storage import stored_table
     from tests.conftest import data_root
 
     orders = scan_union_orders(read_table(spark, os.path.join(data_root(), folder), "union_orders"))
@@ -241,7 +242,7 @@ def test_stored_dashboard_equals_single_panels(spark, folder):
             F.explode(F.array(*[F.lit(p) for p in schemas.PERIODS])).alias("period"), *chart.columns),
     }
     for name, expected in want.items():
-        stored = spark.read.parquet(os.path.join(root, name, f"as_of_key={key}"))
+        stored = stored_table(spark, os.path.join(root, name, f"as_of_key={key}"))
         assert {r["as_of"] for r in stored.select("as_of").distinct().collect()} <= {
             dt.datetime(2026, 7, 1)}
         stored = stored.select(*expected.columns)

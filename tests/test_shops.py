@@ -12,6 +12,7 @@ from shopdeck.operators.stock import stock_cover
 from shopdeck.operators.unify import smartstore_order_lines
 from shopdeck.plans import dashboard, extracts, refresh, reports, shops
 from shopdeck.sources.tables import read_table
+from tests import replays
 
 
 def rows_of(df):
@@ -74,14 +75,14 @@ def test_removed_sellers_keep_only_cafe24_rows(spark, small_dir, odd_dir):
         tables = refresh.current_snapshots(spark, folder) | {n: read_table(spark, folder, n) for n in ("sellers", "accounts")}
         want = Counter((name, r["user_id"]) for name, table in tables.items() for r in table.select("user_id").collect()
                        if name.startswith("cafe24") or r["user_id"] not in removed)
-        assert {(r[0], r[1]): r[2] for r in shops.remove_sellers_job(spark, folder).collect()} == want
+        assert {(r[0], r[1]): r[2] for r in refresh.remove_sellers_job(spark, folder).collect()} == want
 
 
 def test_cafe24_refresh_takes_the_first_account_unless_it_failed(spark, small_dir):
     ext = extracts.cafe24_extract(spark, small_dir, materialize=True)
     outcomes = ext.outcomes().collect()
-    parsed = {name: table.collect() for name, table in refresh.cafe24_rows(ext).items()}
-    current = {name: refresh.cafe24_snapshots(ext)[name].collect() for name in shops.CAFE24_KEYS}
+    parsed = {name: table.collect() for name, table in replays.cafe24_rows(ext).items()}
+    current = {name: replays.cafe24_snapshots(ext)[name].collect() for name in refresh.CAFE24_KEYS}
     latest = {}
     for o in sorted((o for o in outcomes if o["user_id"] is not None), key=lambda o: (-o["account_id"], o["run_date"])):
         latest[o["user_id"]] = o
@@ -89,13 +90,13 @@ def test_cafe24_refresh_takes_the_first_account_unless_it_failed(spark, small_di
     for user in {refresh.DEFAULT_USER_ID, failed, next(u for u, o in latest.items() if o["outcome"] == "ok")} - {None}:
         chosen = latest.get(user)
         want = Counter()
-        for name, (kind, key) in shops.CAFE24_KEYS.items():
+        for name, (kind, key) in refresh.CAFE24_KEYS.items():
             if chosen and chosen["outcome"] != "failed":
                 rows = [r for r in parsed[name] if (r["account_id"], r["run_date"]) == (chosen["account_id"], chosen["run_date"])]
             else:
                 rows = [r for r in current[name] if r["user_id"] == user]
             want.update((kind, str(r[key])) for r in rows if r[key] is not None)
-        got = shops.cafe24_refresh_on_demand_job(spark, small_dir, user).collect()
+        got = refresh.cafe24_refresh_on_demand_job(spark, small_dir, user).collect()
         assert {(r["kind"], r["value"]): r["rows"] for r in got} == want
 
 

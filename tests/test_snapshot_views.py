@@ -4,13 +4,13 @@ computed in Python from the same inputs."""
 from __future__ import annotations
 
 import datetime as dt
-import os
 from collections import defaultdict
 
 from pyspark.sql import functions as F
 
 from shopdeck.operators import unify
-from shopdeck.plans import extracts, refresh
+from shopdeck.plans import extracts, refresh, runs
+from tests import replays
 
 
 def _none_first(values):
@@ -42,7 +42,7 @@ def test_order_status_preview_caps_a_large_seller(spark):
 
 
 def test_distinct_keys_brute_force(spark, sf_dir):
-    snaps = refresh.ably_snapshots(extracts.ably_extract(spark, sf_dir, materialize=True))
+    snaps = replays.ably_snapshots(extracts.ably_extract(spark, sf_dir, materialize=True))
     want = {(r["user_id"], "order", r["product_order_number"]) for r in snaps["ably_sales"].collect()
             if r["product_order_number"] is not None}
     want |= {(r["user_id"], "product", r["product_number"]) for r in snaps["ably_products"].collect()
@@ -53,7 +53,7 @@ def test_distinct_keys_brute_force(spark, sf_dir):
 
 
 def test_stale_sellers_brute_force(spark, sf_dir):
-    outcomes = extracts.isolate_failed_tenants_job(spark, sf_dir).collect()
+    outcomes = refresh.isolate_failed_tenants_job(spark, sf_dir).collect()
     runs = defaultdict(lambda: defaultdict(list))
     for o in outcomes:
         if o["user_id"] is not None:
@@ -116,7 +116,7 @@ def _on_demand_expected(spark, sf_dir, user_id):
     if outcome == "failed":
         keys = refresh.distinct_keys_job(spark, sf_dir).filter(F.col("user_id") == user_id)
         return {(r["kind"], r["value"]) for r in keys.collect()}, outcome
-    rows = refresh.ably_rows(ext)
+    rows = replays.ably_rows(ext)
     want = set()
     for table, kind, col in (("ably_sales", "order", "product_order_number"),
                              ("ably_products", "product", "product_number")):
@@ -126,7 +126,7 @@ def _on_demand_expected(spark, sf_dir, user_id):
 
 
 def test_on_demand_refresh_of_one_seller(spark, sf_dir):
-    outcomes = extracts.isolate_failed_tenants_job(spark, sf_dir).filter(F.col("platform") == "ably").collect()
+    outcomes = refresh.isolate_failed_tenants_job(spark, sf_dir).filter(F.col("platform") == "ably").collect()
     failed_users = sorted({o["user_id"] for o in outcomes if o["outcome"] == "failed" and o["user_id"]})
     # the last pass reads the stored snapshot of the full refresh as its base
     for user_id in [refresh.DEFAULT_USER_ID] + failed_users[:1] + ["stored"]:
@@ -136,10 +136,9 @@ def test_on_demand_refresh_of_one_seller(spark, sf_dir):
         want, _ = _on_demand_expected(spark, sf_dir, user_id)
         got = {tuple(r) for r in refresh.seller_refresh_on_demand_job(spark, sf_dir, user_id=user_id).collect()}
         assert got == want
-        root = os.path.join(refresh.storage.dataset_root(spark, sf_dir), "on_demand", str(user_id))
-        base = refresh.ably_snapshots(extracts.ably_extract(spark, sf_dir, materialize=True))
-        for table in ("ably_sales", "ably_products"):
-            stored = spark.read.parquet(os.path.join(root, table)).filter(F.col("user_id") != user_id)
+        base = replays.ably_snapshots(extracts.ably_extract(spark, sf_dir, materialize=True))
+        for table in ("ably_sales", "ably_products"):  # other sellers keep theirs
+            stored = runs.kept(spark, sf_dir, "on_request").table(table).filter(F.col("user_id") != user_id)
             others = base[table].filter(F.col("user_id") != user_id)
             assert stored.count() == others.count()
-            assert stored.exceptAll(others).count() == 0
+            assert stored.select(*others.columns).exceptAll(others).count() == 0

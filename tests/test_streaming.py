@@ -14,6 +14,7 @@ from shopdeck.plans import refresh
 from shopdeck.plans.extracts import AblyExtract
 from shopdeck.sources.tables import read_table
 from shopdeck.streaming import jobs
+from tests import replays
 
 GROUPS = 3
 
@@ -87,7 +88,7 @@ def test_ably_snapshot_stream_matches_batch_replay(spark, small_dir):
     for g in range(1, GROUPS):
         _land(spark, parts[g], folder, "ably_pages", g)
     resumed = jobs.stream_ably_refresh(spark, jobs.table_stream(spark, stream_dir, "ably_pages"), accounts, sellers, out)
-    batch = refresh.ably_snapshots(AblyExtract(pages, accounts, sellers))["ably_sales"]
+    batch = replays.ably_snapshots(AblyExtract(pages, accounts, sellers))["ably_sales"]
     _same(resumed, batch.select(*jobs.SNAPSHOT_COLUMNS))
 
 
@@ -103,5 +104,5 @@ def test_ably_snapshot_stream_with_runs_split_over_batches(spark, small_dir):
         _land(spark, parts[g], folder, "ably_pages", g)
     source = spark.readStream.schema(pages.schema).option("maxFilesPerTrigger", 1).parquet(folder)
     resumed = jobs.stream_ably_refresh(spark, source, accounts, sellers, out)
-    batch = refresh.ably_snapshots(AblyExtract(pages, accounts, sellers))["ably_sales"]
+    batch = replays.ably_snapshots(AblyExtract(pages, accounts, sellers))["ably_sales"]
     _same(resumed, batch.select(*jobs.SNAPSHOT_COLUMNS))

@@ -4,15 +4,19 @@ every run in order, and the incremental daily refresh equals a full replay."""
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import random
+import shutil
+import tempfile
 
 import pytest
 
 from pyspark.sql import functions as F
 
-from shopdeck.operators import tenants
-from shopdeck.plans import refresh
+from shopdeck.operators import tenants, unify
+from shopdeck.plans import orders, refresh, runs
+from tests import replays
 
 D = dt.date
 
@@ -91,35 +95,82 @@ def test_replace_keeps_others_and_clears_empty(spark):
     assert got == [(1, "new1"), (3, "old4")]
 
 
+def _same(got, want):
+    got = got.select(*want.columns)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
+
+
 def test_daily_refresh_equals_full_replay(spark, sf_dir):
-    # the first run replays history; the second builds on the stored first run
-    refresh.daily_refresh_job(spark, sf_dir, run_date="2026-06-30")
-    report = refresh.daily_refresh_job(spark, sf_dir)
-    assert {r["platform"] for r in report.collect()} == {"ably", "cafe24"}
-    root = os.path.join(refresh.storage.dataset_root(spark, sf_dir), "daily")
-    stored = spark.read.parquet(os.path.join(root, "ably_sales", "as_of_run=2026-07-01"))
-    replayed = refresh.replace_tenant_snapshot_job(spark, sf_dir)
-    cols = replayed.columns
-    assert stored.select(*cols).exceptAll(replayed).count() == 0
-    assert replayed.exceptAll(stored.select(*cols)).count() == 0
-    # a rerun of the same run rewrites the same state
-    refresh.daily_refresh_job(spark, sf_dir)
-    again = spark.read.parquet(os.path.join(root, "ably_sales", "as_of_run=2026-07-01"))
-    assert again.select(*cols).exceptAll(replayed).count() == 0
-    assert again.count() == replayed.count()
-    orders = spark.read.parquet(os.path.join(root, "cafe24_orders", "as_of_run=2026-07-01"))
-    full = refresh.current_snapshots(spark, sf_dir)["cafe24_orders"]
-    assert orders.select(*full.columns).exceptAll(full).count() == 0
-    assert full.exceptAll(orders.select(*full.columns)).count() == 0
-    unified = spark.read.parquet(os.path.join(root, "unified_orders", "as_of_run=2026-07-01")).drop("order_month")
-    full_unified = refresh.unified_from_snapshots(refresh.current_snapshots(spark, sf_dir))
-    assert unified.count() == full_unified.count()
-    assert unified.select(*full_unified.columns).exceptAll(full_unified).count() == 0
-    rejected = spark.read.parquet(os.path.join(root, "rejected_rows", "as_of_run=2026-07-01"))
-    ext = refresh.ably_extract(spark, sf_dir)
-    want = [df.filter(~df["valid"] & (df["run_date"] == dt.date(2026, 7, 1))).count()
-            for df in (ext.validated_sales(), ext.validated_products())]
-    assert rejected.count() == sum(want) > 0
+    from shopdeck.plans import extracts
+
+    ably, cafe24 = extracts.ably_extract(spark, sf_dir, materialize=True), extracts.cafe24_extract(spark, sf_dir, materialize=True)
+    # the second run builds on the first; the third repeats it; then an earlier day is asked for again
+    for run_date in ("2026-06-30", "2026-07-01", "2026-07-01", "2026-06-30"):
+        report = refresh.daily_refresh_job(spark, sf_dir, run_date=run_date)
+        assert {r["platform"] for r in report.collect()} == {"ably", "cafe24"}
+        stored = runs.kept(spark, sf_dir, "daily")
+        want = {**replays.ably_snapshots(ably, run_date), **replays.cafe24_snapshots(cafe24, run_date)}
+        for name, rows in want.items():
+            _same(stored.table(name), rows)
+        _same(orders.unified_orders(spark, sf_dir, stored),
+              unify.unified_orders(want["ably_sales"], want["cafe24_orders"], want["cafe24_products"]))
+        rejected = runs.kept_table(spark, sf_dir, "daily", "rejected_rows")
+        broken = [df.filter(~df["valid"] & (df["run_date"] == dt.date.fromisoformat(run_date))).count()
+                  for df in (ably.validated_sales(), ably.validated_products())]
+        assert rejected.count() == sum(broken) > 0
+
+
+def _files(folder):
+    return {os.path.join(at, name): os.stat(os.path.join(at, name)).st_mtime_ns for at, _, names in os.walk(folder) for name in names}
+
+
+def test_refresh_writes_only_new_rows_and_changed_buckets(spark, small_dir):
+    """Pages of one more run: no stored row file changes, only the new account-runs are typed,
+    and the order lines of sellers that it doesn't concern keep their files."""
+    data = tempfile.mkdtemp(prefix="inputs-")
+    for name in ("accounts", "sellers"):
+        shutil.copy(os.path.join(small_dir, f"{name}.parquet"), data)
+    for name in ("ably_pages", "cafe24_responses"):
+        table = spark.read.parquet(os.path.join(small_dir, f"{name}.parquet"))
+        table.filter("run_date < date'2026-07-01'").write.parquet(os.path.join(data, f"{name}.parquet"))
+    before = runs.collected(spark, data)
+    orders.unified_orders(spark, data, before, 64).count()
+    root = runs.storage.dataset_root(spark, data)
+    files = _files(root)
+    some = [r[0] for r in before.accounts.filter("platform = 'ably'").select("account_id").orderBy("account_id").limit(3).collect()]
+    late = spark.read.parquet(os.path.join(small_dir, "ably_pages.parquet")).filter(F.col("account_id").isin(some) & (F.col("run_date") == dt.date(2026, 7, 1)))
+    assert late.count() > 0
+    late.write.mode("append").parquet(os.path.join(data, "ably_pages.parquet"))
+    after = runs.collected(spark, data)
+    newest = after.stores["ably"].loads()[-1]
+    added = after.stores["ably"].table("facts").filter(F.col("load") == newest)
+    assert {(r["account_id"], r["run_date"]) for r in added.collect()} == {(r["account_id"], r["run_date"]) for r in late.collect()}
+    lines = orders.unified_orders(spark, data, after, 64)
+    tables = after.tables()
+    _same(lines, unify.unified_orders(tables["ably_sales"], tables["cafe24_orders"], tables["cafe24_products"]))
+    now = _files(root)
+    assert {path: now.get(path) for path in files} == files
+    assert len({path.split("seller_bucket=")[1].split("/")[0] for path in set(now) - set(files) if "seller_bucket=" in path}) <= len(some)
+
+
+def test_a_stop_between_two_tables_shows_no_half_loaded_run(spark, small_dir, monkeypatch):
+    data = tempfile.mkdtemp(prefix="inputs-")
+    for name in ("ably_pages", "cafe24_responses", "accounts", "sellers"):
+        shutil.copy(os.path.join(small_dir, f"{name}.parquet"), data)
+    whole = runs.storage.mark
+
+    def stopped(session, folder, name):
+        if folder.endswith("/loads"):
+            raise KeyboardInterrupt
+        whole(session, folder, name)
+
+    monkeypatch.setattr(runs.storage, "mark", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        runs.collected(spark, data)
+    monkeypatch.undo()
+    assert runs.RunStore(spark, runs.store_root(spark, data), "ably").loads() == []
+    _same(refresh.replace_tenant_snapshot_job(spark, data), refresh.replace_tenant_snapshot_job(spark, small_dir))
 
 
 def _replayed_summary(outcomes, counts, platform, tables):
@@ -150,12 +201,12 @@ def _counts(frames):
 def test_refresh_summaries_equal_replay(spark, sf_dir):
     from shopdeck.plans import extracts
 
-    outcomes = extracts.isolate_failed_tenants_job(spark, sf_dir).collect()
-    ably = refresh.ably_rows(extracts.ably_extract(spark, sf_dir))
+    outcomes = refresh.isolate_failed_tenants_job(spark, sf_dir).collect()
+    ably = replays.ably_rows(extracts.ably_extract(spark, sf_dir))
     want = _replayed_summary(outcomes, _counts(ably), "ably", ("ably_sales", "ably_products"))
     assert {tuple(r) for r in refresh.ably_refresh_job(spark, sf_dir).collect()} == want
-    cafe = refresh.cafe24_rows(extracts.cafe24_extract(spark, sf_dir))
-    want = _replayed_summary(outcomes, _counts(cafe), "cafe24", refresh.CAFE24_TABLES)
+    cafe = replays.cafe24_rows(extracts.cafe24_extract(spark, sf_dir))
+    want = _replayed_summary(outcomes, _counts(cafe), "cafe24", runs.TABLES["cafe24"])
     assert {tuple(r) for r in refresh.cafe24_refresh_job(spark, sf_dir).collect()} == want
 
 
@@ -169,43 +220,30 @@ def test_stamp_tenant_matches_sql(spark, folder):
     assert_matches(extracts.stamp_tenant_job(spark, path), path, tenants.STAMP_TENANT_SQL)
 
 
-def test_stored_snapshots_reused_only_while_inputs_are_unchanged(spark, small_dir):
-    import glob
-    import shutil
-    import tempfile
-
+def test_snapshots_follow_the_registered_sellers(spark, small_dir):
     from shopdeck.plans import extracts
 
     data = tempfile.mkdtemp(prefix="inputs-")
     for name in ("ably_pages", "cafe24_responses", "accounts", "sellers"):
         shutil.copy(os.path.join(small_dir, f"{name}.parquet"), data)
 
-    def replayed():
-        a = refresh.ably_snapshots(extracts.ably_extract(spark, data))
-        c = refresh.cafe24_snapshots(extracts.cafe24_extract(spark, data))
-        return {**{n: a[n] for n in ("ably_sales", "ably_products")}, **{n: c[n] for n in refresh.CAFE24_TABLES}}
-
-    def same(got, want):
-        for name, df in want.items():
-            g = got[name].select(*df.columns)
-            assert g.count() == df.count() and g.exceptAll(df).count() == 0, name
-
-    refresh.ably_refresh_job(spark, data)
-    refresh.cafe24_refresh_job(spark, data)
-    stored = refresh.current_snapshots(spark, data)
-    assert "ably_refresh" in stored["ably_sales"].inputFiles()[0]
-    same(stored, replayed())
-    # replace the sellers table with one seller fewer: the stored tables are stale now
+    def check():
+        want = {**replays.ably_snapshots(extracts.ably_extract(spark, data)), **replays.cafe24_snapshots(extracts.cafe24_extract(spark, data))}
+        got = refresh.current_snapshots(spark, data)
+        for name, rows in want.items():
+            _same(got[name], rows)
+
+    check()
+    # one seller fewer: their pages are not typed again, but their rows no longer count
     sellers = spark.read.parquet(os.path.join(data, "sellers.parquet"))
-    dropped = sellers.orderBy("user_id").first()["user_id"]
+    dropped = refresh.replace_tenant_snapshot_job(spark, data).first()["user_id"]
     staging = tempfile.mkdtemp(prefix="stage-")
     sellers.filter(sellers["user_id"] != dropped).coalesce(1).write.parquet(os.path.join(staging, "s"))
-    os.remove(os.path.join(data, "sellers.parquet"))
     (part,) = glob.glob(os.path.join(staging, "s", "part-*.parquet"))
+    os.remove(os.path.join(data, "sellers.parquet"))
     shutil.copy(part, os.path.join(data, "sellers.parquet"))
-    fresh = refresh.current_snapshots(spark, data)
-    assert "ably_refresh" not in fresh["ably_sales"].inputFiles()[0]
-    same(fresh, replayed())
+    check()
+    assert len(runs.collected(spark, data).stores["ably"].loads()) == 1
 
 
 def test_run_filter_reaches_the_scans(spark, sf_dir):
