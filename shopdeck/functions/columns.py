@@ -157,19 +157,22 @@ HTML_ENTITIES = json.dumps(html5)
 
 def decode_entities(c) -> Column:
     """Named, decimal and hexadecimal HTML character references -> characters, each
-    decoded once ('&amp;lt;' -> '&lt;'); unknown ones stay as they are, and a
-    non-breaking space becomes a plain one."""
+    decoded once ('&amp;lt;' -> '&lt;'). Unknown names stay as they are, numbers that
+    stand for no character give the replacement character, and a non-breaking
+    space becomes a plain one."""
     text = _col(c)
     names = F.from_json(F.lit(HTML_ENTITIES), "map<string,string>")
 
     def decoded(piece):
-        number = F.when(piece.rlike("^&#[xX]"), F.regexp_extract(piece, "^&#[xX]([0-9a-fA-F]{1,6});$", 1)).otherwise(
-            F.hex(F.regexp_extract(piece, "^&#([0-9]{1,7});$", 1).try_cast("bigint")))
-        char = F.decode(F.unhex(F.lpad(number, 8, "0")), "UTF-32")
-        return F.when(piece.rlike("^&#"), F.when(F.length(number) > 0, char).otherwise(piece)).when(
+        code = F.when(piece.rlike("^&#[xX]"), F.upper(F.regexp_extract(piece, "^&#[xX]0*([0-9a-fA-F]*);$", 1))).otherwise(
+            F.hex(F.regexp_extract(piece, "^&#([0-9]+);$", 1).try_cast("bigint")))
+        six = F.lpad(code, 6, "0")
+        exists = F.length(code).between(1, 6) & six.between("000001", "10FFFF") & ~six.between("00D800", "00DFFF")
+        char = F.when(exists, F.decode(F.unhex(F.lpad(code, 8, "0")), "UTF-32")).otherwise("\ufffd")
+        return F.when(piece.rlike("^&#"), char).when(
             piece.rlike("^&."), F.coalesce(F.element_at(names, F.substring(piece, 2, 40)), piece)).otherwise(piece)
 
-    pieces = F.regexp_extract_all(text, F.lit(r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[a-zA-Z][a-zA-Z0-9]{1,38});|[^&]+|&"), 0)
+    pieces = F.regexp_extract_all(text, F.lit(r"&(?:#[0-9]+|#[xX][0-9a-fA-F]+|[a-zA-Z][a-zA-Z0-9]{1,38});|[^&]+|&"), 0)
     joined = F.replace(F.array_join(F.transform(pieces, decoded), ""), F.lit("\u00a0"), F.lit(" "))
     return F.when(F.instr(text, "&") > 0, joined).otherwise(text)
 

@@ -180,9 +180,9 @@ def product_mix(orders: DataFrame, as_of: str = DEFAULT_AS_OF,
 
 
 def dashboard_cube(orders: DataFrame, as_of: str = DEFAULT_AS_OF,
-                   periods: tuple[str, ...] = schemas.PERIODS) -> DataFrame:
+                   periods: tuple[str, ...] = schemas.PERIODS, by: tuple[str, ...] = ()) -> DataFrame:
     """The trailing year (which holds every period's window) pre-aggregated
-    to (platform, month, product_name), with per-period conditional sums:
+    to (platform, month, product_name), and further columns `by`, with per-period conditional sums:
     n = lines, r = revenue, o = lines with a status, x = returned lines,
     l = lines with a quantity, and the year's revenue (yr) and lines (yn).
 
@@ -205,7 +205,7 @@ def dashboard_cube(orders: DataFrame, as_of: str = DEFAULT_AS_OF,
     aggs += [F.sum(F.when(year, F.col("sale_amount"))).alias("yr"), F.count_if(year).alias("yn")]
     return (
         orders.filter(_widest(as_of, (*periods, "year")))
-        .groupBy("platform", month_label("order_ts").alias("month"), "product_name")
+        .groupBy(*by, "platform", month_label("order_ts").alias("month"), "product_name")
         .agg(*aggs)
     )
 
@@ -287,61 +287,59 @@ def cube_detail_counts(cube: DataFrame, periods: tuple[str, ...] = schemas.PERIO
     )
 
 
-def cube_panels_long(cube: DataFrame, period_index: int = 0) -> DataFrame:
-    """Every small panel of one period, (panel, platform, label, value),
-    in one pass over the dashboard cube.
+def cube_panels_long(cube: DataFrame, periods: tuple[str, ...] = schemas.PERIODS[:1], sellers: DataFrame | None = None) -> DataFrame:
+    """Every small panel of the cube's periods, (period, panel, platform, label, value), in
+    one pass over the dashboard cube; with `sellers` (user_id) and a cube by user_id,
+    for every one of them.
 
-    Each cube row is exploded into its contribution to every panel, a
-    12-row zero grid keeps the KPI rows present when the window is empty,
-    and one aggregation sums the contributions, so the whole table is one
-    plan: one order-table scan, the cube shuffle and a small final shuffle.
-    Values equal the single-panel functions (`kpi_totals`,
-    `monthly_revenue_filled`, `monthly_revenue`, `platform_mix`,
-    `product_mix`, detail line counts).
+    Each cube row is exploded into its contribution to every panel, a grid of zeros
+    keeps the KPI rows present when a window is empty, and one aggregation sums the
+    contributions, so the whole table is one plan: one order-table scan, the cube
+    shuffle and a small final shuffle. Values equal the single-panel functions
+    (`kpi_totals`, `monthly_revenue_filled`, `monthly_revenue`, `product_mix`, detail
+    line counts). A platform's share of the order lines is its value in `orders`.
     """
-    i = period_index
     none = F.lit(None).cast("string")
+    keys = ["user_id"] if sellers is not None else []
 
-    def part(panel, platform, label, value, present, keep=F.lit(True)):
+    def part(period, panel, platform, label, value, present, keep=F.lit(True)):
         return F.when(keep, F.struct(
-            F.lit(panel).alias("panel"), platform.cast("string").alias("platform"), label.alias("label"),
-            value.cast("bigint").alias("value"), present.cast("bigint").alias("present"),
+            F.lit(period).alias("period"), F.lit(panel).alias("panel"), platform.cast("string").alias("platform"),
+            label.cast("string").alias("label"), value.cast("bigint").alias("value"), present.cast("bigint").alias("present"),
         ))
 
     plat, in_year = F.col("platform"), F.col("yn") > 0
-    parts = []
-    for scope in (F.lit(schemas.ALL_PLATFORMS), plat):
+    parts, zeros = [], []
+    for i, period in enumerate(periods):
+        for scope in (F.lit(schemas.ALL_PLATFORMS), plat):
+            parts += [
+                part(period, "sales", scope, none, F.col(f"r{i}"), F.lit(1)),
+                part(period, "orders", scope, none, F.col(f"o{i}"), F.lit(1)),
+                part(period, "returns", scope, none, F.col(f"x{i}"), F.lit(1)),
+            ]
+        for p in schemas.PLATFORMS:
+            parts.append(part(period, "charts", F.lit(p), F.col("month"),
+                              F.when(plat == p, F.col("yr")).otherwise(F.lit(0)), F.lit(1), in_year))
         parts += [
-            part("sales", scope, none, F.col(f"r{i}"), F.lit(1)),
-            part("orders", scope, none, F.col(f"o{i}"), F.lit(1)),
-            part("returns", scope, none, F.col(f"x{i}"), F.lit(1)),
+            part(period, "chart_total", F.lit(schemas.ALL_PLATFORMS), F.col("month"), F.col("yr"), F.lit(1), in_year),
+            part(period, "products", plat, F.col("product_name"), F.col(f"l{i}"), F.col(f"n{i}")),
+            part(period, "detail", plat, none, F.col(f"n{i}"), F.col(f"n{i}")),
         ]
-    for p in schemas.PLATFORMS:
-        parts.append(part("chart", F.lit(p), F.col("month"),
-                          F.when(plat == p, F.col("yr")).otherwise(F.lit(0)), F.lit(1), in_year))
-    parts += [
-        part("chart_total", F.lit(schemas.ALL_PLATFORMS), F.col("month"), F.col("yr"), F.lit(1), in_year),
-        part("platforms", plat, none, F.col(f"o{i}"), F.col(f"n{i}")),
-        part("products", plat, F.col("product_name"), F.col(f"l{i}"), F.col(f"n{i}")),
-        part("detail", plat, none, F.col(f"n{i}"), F.col(f"n{i}")),
-    ]
-    contributions = cube.select(F.explode(F.array_compact(F.array(*parts))).alias("c")).select("c.*")
-    spark = cube.sparkSession
-    grid = spark.createDataFrame(
-        [(panel, platform, None, 0, 1) for panel in ("sales", "orders", "returns")
-         for platform in (schemas.ALL_PLATFORMS, *schemas.PLATFORMS)],
-        contributions.schema,
-    )
+        zeros += [part(period, panel, F.lit(platform), none, F.lit(0), F.lit(1)) for panel in ("sales", "orders", "returns")
+                  for platform in (schemas.ALL_PLATFORMS, *schemas.PLATFORMS)]
+    contributions = cube.select(*keys, F.explode(F.array_compact(F.array(*parts))).alias("c")).select(*keys, "c.*")
+    grid = (sellers or cube.sparkSession.range(1)).select(*keys, F.explode(F.array(*zeros)).alias("c")).select(*keys, "c.*")
     # the product-mix label keeps null names as their own group
-    summed = contributions.unionByName(grid).groupBy("panel", "platform", "label").agg(
+    summed = contributions.unionByName(grid).groupBy(*keys, "period", "panel", "platform", "label").agg(
         F.sum("value").alias("value"), F.sum("present").alias("present")
     )
-    kpi_or_chart = F.col("panel").isin("sales", "orders", "returns", "chart")
+    kpi_or_chart = F.col("panel").isin("sales", "orders", "returns", "charts")
     value = F.when(kpi_or_chart, F.coalesce(F.col("value"), F.lit(0))).otherwise(F.col("value"))
-    shown = F.when(F.col("panel") == "platforms", platform_label("platform")).otherwise(F.col("platform"))
     return summed.filter(F.col("present") > 0).select(
-        F.when(F.col("panel") == "chart_total", F.lit("chart")).otherwise(F.col("panel")).alias("panel"),
-        shown.alias("platform"),
+        *keys,
+        "period",
+        F.when(F.col("panel") == "chart_total", F.lit("charts")).otherwise(F.col("panel")).alias("panel"),
+        "platform",
         "label",
         value.cast("bigint").alias("value"),
     )

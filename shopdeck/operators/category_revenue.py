@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SHOP = ("user_id", "mall_id")
+NO_SHOP = "\x00"
 FIRST = ("account_id", "page_no", "pos")
 PATH = ("large_category_no", "mid_category_no", "small_category_no", "sub_category_no")
 
@@ -18,6 +19,8 @@ def category_revenue(categories: DataFrame, products: DataFrame, orders: DataFra
     Orders are summed per product before any join, so a shop with very many orders
     brings no more rows to the joins than it has products.
     """
+    # accounts without a shop id match themselves: a join never matches null, so a name that no shop has stands for it
+    categories, products, orders = (df.fillna(NO_SHOP, "mall_id") for df in (categories, products, orders))
     tree = (
         categories.filter(F.col("category_no").isNotNull())
         .groupBy(*SHOP, "category_no")
@@ -48,5 +51,5 @@ def category_revenue(categories: DataFrame, products: DataFrame, orders: DataFra
         "orders", "revenue",
     )
     return known.unionByName(unknown).select(
-        *SHOP, "category_no", "category_name", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("orders", "revenue")]
+        "user_id", F.nullif("mall_id", F.lit(NO_SHOP)).alias("mall_id"), "category_no", "category_name", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("orders", "revenue")]
     )

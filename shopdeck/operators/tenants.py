@@ -23,10 +23,11 @@ RUN_KEYS = ("account_id", "run_date")
 
 
 def ably_run_facts(parsed_pages: DataFrame, distinct_rows: DataFrame) -> DataFrame:
-    """Per Ably (account_id, run_date): failure flags and row counts."""
+    """Per Ably (account_id, run_date): failure flags and row counts. A page without a
+    second table fails, and so does one cut off inside it, as rows may be missing; a
+    complete grid without data rows is an empty listing."""
     pages = parsed_pages.groupBy(*RUN_KEYS).agg(
-        # even an empty listing has a row that says so: a grid without any is cut off
-        F.bool_or((F.col("tables") < 2) | (F.coalesce(F.size("rows"), F.lit(0)) < 1)).alias("no_table"), F.count("*").alias("pages")
+        F.bool_or((F.col("tables") < 2) | ~F.coalesce("closed", F.lit(False))).alias("no_table"), F.count("*").alias("pages")
     )
     rows = typing_failures(distinct_rows)
     facts = pages.join(rows, list(RUN_KEYS), "left")

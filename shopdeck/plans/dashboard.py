@@ -15,7 +15,7 @@ from shopdeck.plans import storage
 from shopdeck.plans.reports import typed_orders
 
 AS_OF = analytics.DEFAULT_AS_OF
-PANELS = ("detail", "sales", "orders", "chart", "products", "returns")
+PANELS = ("detail", "sales", "orders", "charts", "products", "returns")
 
 
 def dashboard(orders: DataFrame, period: str = "month", as_of: str = AS_OF) -> dict[str, DataFrame]:
@@ -37,7 +37,7 @@ def dashboard(orders: DataFrame, period: str = "month", as_of: str = AS_OF) -> d
         "sales": kpis.select("platform", "revenue"),
         "orders": kpis.select("platform", "orders"),
         "returns": kpis.select("platform", "returns"),
-        "chart": analytics.cube_monthly_revenue_filled(cube),
+        "charts": analytics.cube_monthly_revenue_filled(cube),
         "chart_total": analytics.cube_monthly_revenue(cube),
         "platforms": analytics.cube_platform_mix(cube, periods),
         "products": analytics.cube_product_mix(cube, periods),
@@ -56,12 +56,45 @@ def dashboard_job(spark: SparkSession, data_dir: str, period: str = "month", as_
     orders = typed_orders(spark, data_dir)
     if user_id is not None:
         orders = orders.filter(F.col("user_id") == F.lit(user_id))
-    summed = analytics.cube_panels_long(analytics.dashboard_cube(orders, as_of, (period,)))
-    detail = analytics.trailing_window(orders, as_of, (period,)).select(
-        F.lit("detail").alias("panel"), "platform", F.col("order_no").alias("label"),
-        F.col("sale_amount").alias("value"), "status", "order_ts", "customer_name", "product_name", "quantity", "profit",
-    )
-    return summed.filter(F.col("panel") != "detail").unionByName(detail, allowMissingColumns=True)
+    summed = analytics.cube_panels_long(analytics.dashboard_cube(orders, as_of, (period,)), (period,)).filter("panel <> 'detail'")
+    return summed.unionByName(_listed(orders, as_of, (period,)), allowMissingColumns=True).drop("period")
+
+
+def _listed(orders: DataFrame, as_of: str, periods: tuple[str, ...], *keys: str) -> DataFrame:
+    """The `detail` panel: every order line of each period's window."""
+    return analytics.trailing_window(orders, as_of, periods).select(
+        *keys, "period", F.lit("detail").alias("panel"), "platform", F.col("order_no").alias("label"), F.col("sale_amount").alias("value"),
+        "status", "order_ts", "customer_name", "product_name", "quantity", "profit")
+
+
+def seller_dashboards(orders: DataFrame, as_of: str = AS_OF) -> DataFrame:
+    """The dashboards of every seller with an order line, for week, month and year: for
+    each of them what `dashboard_job` returns for that seller, from one aggregation."""
+    cube = analytics.dashboard_cube(orders, as_of, schemas.PERIODS, ("user_id",))
+    summed = analytics.cube_panels_long(cube, schemas.PERIODS, orders.select("user_id").distinct()).filter("panel <> 'detail'")
+    return summed.unionByName(_listed(orders, as_of, schemas.PERIODS, "user_id"), allowMissingColumns=True)
+
+
+def _as_of_folder(spark: SparkSession, data_dir: str, as_of: str) -> str:
+    return os.path.join(storage.dataset_root(spark, data_dir), "seller_dashboards", as_of.replace(" ", "T").replace(":", "-"))
+
+
+def seller_dashboards_job(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Store every seller's dashboards for reuse, in place of earlier ones of the same time.
+
+    Rows are written in order of sellers, a seller with very many lines over several
+    files, so a seller's page opens only the files that hold their rows.
+    """
+    panels = seller_dashboards(typed_orders(spark, data_dir), as_of)
+    order = ["user_id", "period", "panel", "platform", "label", "order_ts"]
+    stored = panels.withColumn("as_of", F.lit(as_of).cast("timestamp_ntz")).repartitionByRange(*order).sortWithinPartitions(*order)
+    return storage.overwrite_table(stored, _as_of_folder(spark, data_dir, as_of)).drop("as_of")
+
+
+def seller_dashboard(spark: SparkSession, data_dir: str, user_id: int, period: str = "month", as_of: str = AS_OF) -> DataFrame:
+    """One seller's stored dashboard."""
+    stored = storage.stored_table(spark, _as_of_folder(spark, data_dir, as_of))
+    return stored.filter((F.col("user_id") == F.lit(user_id)) & (F.col("period") == F.lit(period))).drop("user_id", "period", "as_of")
 
 
 def dashboard_materialize(orders: DataFrame, root: str, as_of: str = AS_OF) -> None:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopdeck import schemas
+from shopdeck.functions.columns import platform_label
 from shopdeck.operators import analytics as A
 from shopdeck.sources.tables import read_table, scan_union_orders
 from tests.oracle import assert_matches
@@ -177,12 +178,10 @@ def _standalone_panels(orders, period):
     parts = [p.withColumn("panel", F.when(F.col("panel") == "revenue", "sales").otherwise(F.col("panel")))
              for p in parts]
     parts += [
-        A.monthly_revenue_filled(orders).select(F.lit("chart").alias("panel"), "platform",
+        A.monthly_revenue_filled(orders).select(F.lit("charts").alias("panel"), "platform",
                                                 F.col("month").alias("label"), F.col("revenue").alias("value")),
-        A.monthly_revenue(orders).select(F.lit("chart").alias("panel"), F.lit(schemas.ALL_PLATFORMS).alias("platform"),
+        A.monthly_revenue(orders).select(F.lit("charts").alias("panel"), F.lit(schemas.ALL_PLATFORMS).alias("platform"),
                                          F.col("month").alias("label"), F.col("revenue").alias("value")),
-        A.platform_mix(orders, A.DEFAULT_AS_OF, periods).select(F.lit("platforms").alias("panel"), "platform",
-                                                                none.alias("label"), F.col("orders").alias("value")),
         A.product_mix(orders, A.DEFAULT_AS_OF, periods).select(F.lit("products").alias("panel"), "platform",
                                                                F.col("product_name").alias("label"),
                                                                F.col("lines").alias("value")),
@@ -203,7 +202,10 @@ def test_one_pass_dashboard_equals_single_panels(spark, folder, period):
     from tests.conftest import data_root
 
     orders = scan_union_orders(read_table(spark, os.path.join(data_root(), folder), "union_orders"))
-    got = A.cube_panels_long(A.dashboard_cube(orders, A.DEFAULT_AS_OF, (period,)))
+    got = A.cube_panels_long(A.dashboard_cube(orders, A.DEFAULT_AS_OF, (period,))).drop("period")
+    shares = {r["platform"]: r["orders"] for r in A.platform_mix(orders, A.DEFAULT_AS_OF, (period,)).collect()}
+    counted = {r["platform"]: r["value"] for r in got.filter("panel = 'orders'").select(platform_label("platform").alias("platform"), "value").collect()}
+    assert {p: counted[p] for p in shares} == shares
     want = _standalone_panels(orders, period).select(*got.columns)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
@@ -248,3 +250,48 @@ def test_stored_dashboard_equals_single_panels(spark, folder):
         stored = stored.select(*expected.columns)
         assert stored.count() == expected.count(), name
         assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0, name
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_every_seller_gets_their_own_dashboard(spark, folder):
+    import os
+
+    from shopdeck.plans import dashboard as D
+    from tests.conftest import data_root
+
+    data = os.path.join(data_root(), folder)
+    stored = D.seller_dashboards_job(spark, data).cache()
+    orders = scan_union_orders(read_table(spark, data, "union_orders"))
+    sellers = sorted(r[0] for r in orders.select("user_id").distinct().collect())
+    kpis = stored.filter("panel in ('sales', 'orders', 'returns')")
+    assert {tuple(r) for r in kpis.groupBy("user_id", "period").count().collect()} == {(s, p, 12) for s in sellers for p in schemas.PERIODS}
+    for user in (sellers[0], sellers[-1]):
+        for period in ("week", "year"):
+            want = D.dashboard_job(spark, data, period, user_id=user)
+            got = D.seller_dashboard(spark, data, user, period).select(want.columns)
+            assert got.count() == want.count() and got.exceptAll(want).count() == 0
+    for period in schemas.PERIODS:  # all sellers together
+        want = D.dashboard_job(spark, data, period)
+        same = ["panel", "platform", "value"]
+        totals = kpis.filter(F.col("period") == period).groupBy("panel", "platform").agg(F.sum("value").alias("value")).select(same)
+        assert totals.exceptAll(want.select(same)).count() == 0
+        assert stored.filter((F.col("period") == period) & (F.col("panel") == "detail")).select(want.columns).exceptAll(want).count() == 0
+
+
+def test_a_seller_page_reads_few_files(spark, sf_dir):
+    import pyarrow.parquet as pq
+
+    from shopdeck.plans import dashboard as D
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as with more data, several files
+    files = [f.removeprefix("file://") for f in D.seller_dashboards_job(spark, sf_dir).inputFiles()]
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    ranges = []
+    for file in files:
+        found = pq.ParquetFile(file).metadata
+        column = found.schema.names.index("user_id")
+        stats = [found.row_group(k).column(column).statistics for k in range(found.num_row_groups)]
+        ranges.append((min(s.min for s in stats), max(s.max for s in stats)))
+    sellers = [r[0] for r in read_table(spark, sf_dir, "union_orders").select("user_id").distinct().collect()]
+    assert len(files) > 4
+    assert sum(low <= s <= high for s in sellers for low, high in ranges) < 1.2 * len(sellers)

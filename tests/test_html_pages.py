@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from shopdeck.functions.columns import decode_entities
 from shopdeck.operators import ably
 from shopdeck.plans.extracts import AblyExtract
 from shopdeck.sources import html
@@ -154,5 +155,30 @@ def test_a_page_cut_off_in_its_grid_keeps_its_readable_rows(spark):
     # Made-up pages that stop inside a cell, a row and the table.
     grid = "<table><tr><td>sum</td></tr></table><table><tr><th>h</th></tr><tr><td>a</td><td>b</td></tr>"
     pages = spark.createDataFrame([(1, grid + "<tr><td>c</td><td>d"), (2, grid + "<tr><td>c</td>"), (3, grid)], "page int, html string")
-    found = {r[0]: r[1] for r in pages.select("page", html.grid_rows(F.col("html"))).collect()}
+    found = {r[0]: r[1] for r in pages.select("page", html.grid_rows(html.grid(F.col("html"))["text"])).collect()}
     assert found == {1: [["a", "b"], ["c", "d"]], 2: [["a", "b"], ["c"]], 3: [["a", "b"]]}
+
+
+def test_a_table_inside_a_cell_loses_no_rows(spark):
+    # made-up page markup for the test
+    page = ("<TABLE><tr><td>summary</td></tr></TABLE><table class='grid'><tr><th>h</th></tr><tr><td>a</td><td>x<table><tr><td>1</td><td>2"
+            "<table><tr><td>deep</td></tr></table></td></tr></table>y</td></tr><tr><td>b</td><td>c</td></tr></table><table><tr><td>third</td></tr></table>")
+    rows = html.html_table_rows(P.pages_df(spark, [P.page_row(1, R1, "sales", 1, page)])).orderBy("pos").collect()
+    assert [(r["pos"], [" ".join(c.split()) for c in r["cells"]]) for r in rows] == [(1, ["a", "x 1 2 deep y"]), (2, ["b", "c"])]
+
+
+def test_numbers_that_stand_for_no_character(spark):
+    # made-up cells for the test
+    cells = {"&#9999999;": "\ufffd", "&#55296;": "\ufffd", "a&#xD800;b": "a\ufffdb", "&#x110000;": "\ufffd", "&#0;": "\ufffd", "&#99999999999999999999;": "\ufffd",
+             "&#x10FFFF;": "\U0010ffff", "&#x00000041;&#66;": "AB", "&#44032;": "가", "&#;": "&#;"}
+    found = spark.createDataFrame([(k,) for k in cells], "c string").select("c", F.expr("1"), decode_entities("c").alias("d")).collect()
+    assert {r["c"]: r["d"] for r in found} == cells
+
+
+def test_only_a_grid_without_its_end_fails(spark):
+    whole = P.grid_page([])  # a complete grid that has only its header
+    pages = [P.page_row(1, R1, "sales", 1, whole), P.page_row(2, R1, "sales", 1, whole.split("</table></body>")[0]),
+             P.page_row(3, R1, "sales", 1, P.LOGIN_PAGE), P.page_row(4, R1, "sales", 1, P.grid_page([P.sales_cells("1")]))]
+    ext = AblyExtract(P.pages_df(spark, pages), P.accounts_df(spark, [(k, k, "ably", None) for k in range(1, 5)]), P.sellers_df(spark, range(1, 5)))
+    assert {r["account_id"]: (r["outcome"], r["reason"]) for r in ext.outcomes().collect()} == {
+        1: ("empty", None), 2: ("failed", "no_table"), 3: ("failed", "no_table"), 4: ("ok", None)}

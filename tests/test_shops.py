@@ -36,18 +36,19 @@ def test_category_revenue_rolls_up_and_keeps_unknown_orders(spark):
     keys = "user_id long, mall_id string, account_id long, page_no int, pos int, "
     categories = spark.createDataFrame(
         [(1, "m", 1, 1, 1, 10, "all", 10, None), (1, "m", 1, 1, 2, 11, "shoes", 10, 11), (1, "m", 1, 2, 1, 11, "repeat", 12, 11),
-         (1, "m", 1, 1, 3, 12, "empty", 12, None), (1, "m", 1, 1, 4, None, "none", None, None)],
+         (1, "m", 1, 1, 3, 12, "empty", 12, None), (1, "m", 1, 1, 4, None, "none", None, None),
+         (3, None, 1, 1, 1, 5, "no shop id", 5, None)],
         keys + "category_no long, category_name string, large_category_no long, mid_category_no long",
     ).withColumns({c: F.lit(None).cast("long") for c in ("small_category_no", "sub_category_no")})
     products = spark.createDataFrame(
-        [(1, "m", 1, 1, 1, 100, 11), (1, "m", 1, 1, 2, 100, 12), (1, "m", 1, 1, 3, 101, 10), (1, "m", 1, 1, 4, 102, 99)],
+        [(1, "m", 1, 1, 1, 100, 11), (1, "m", 1, 1, 2, 100, 12), (1, "m", 1, 1, 3, 101, 10), (1, "m", 1, 1, 4, 102, 99), (3, None, 1, 1, 1, 1, 5)],
         keys + "product_no long, category_no long")
     orders = spark.createDataFrame(
-        [(1, "m", 100, 5), (1, "m", 100, None), (1, "m", 101, 7), (1, "m", 102, 1), (1, "m", None, 2), (2, "n", 100, 3)],
+        [(1, "m", 100, 5), (1, "m", 100, None), (1, "m", 101, 7), (1, "m", 102, 1), (1, "m", None, 2), (2, "n", 100, 3), (3, None, 1, 4)],
         "user_id long, mall_id string, product_no long, payment_amount long")
     assert rows_of(category_revenue(categories, products, orders)) == Counter([
         (1, "m", 10, "all", 3, 12), (1, "m", 11, "shoes", 2, 5), (1, "m", 12, "empty", 0, 0),
-        (1, "m", None, None, 2, 3), (2, "n", None, None, 1, 3)])
+        (1, "m", None, None, 2, 3), (2, "n", None, None, 1, 3), (3, None, 5, "no shop id", 1, 4)])
 
 
 def test_smartstore_rows_that_cannot_be_loaded_say_why(spark):

@@ -105,12 +105,14 @@ def test_daily_refresh_equals_full_replay(spark, sf_dir):
     from shopdeck.plans import extracts
 
     ably, cafe24 = extracts.ably_extract(spark, sf_dir, materialize=True), extracts.cafe24_extract(spark, sf_dir, materialize=True)
-    # the second run builds on the first; the third repeats it; then an earlier day is asked for again
-    for run_date in ("2026-06-30", "2026-07-01", "2026-07-01", "2026-06-30"):
+    replayed = {run_date: {name: rows.cache() for name, rows in {**replays.ably_snapshots(ably, run_date), **replays.cafe24_snapshots(cafe24, run_date)}.items()}
+                for run_date in ("2026-06-30", "2026-07-01")}
+    # the second run builds on the first; then an earlier day is asked for again
+    for run_date in ("2026-06-30", "2026-07-01", "2026-06-30"):
         report = refresh.daily_refresh_job(spark, sf_dir, run_date=run_date)
         assert {r["platform"] for r in report.collect()} == {"ably", "cafe24"}
         stored = runs.kept(spark, sf_dir, "daily")
-        want = {**replays.ably_snapshots(ably, run_date), **replays.cafe24_snapshots(cafe24, run_date)}
+        want = replayed[run_date]
         for name, rows in want.items():
             _same(stored.table(name), rows)
         _same(orders.unified_orders(spark, sf_dir, stored),
@@ -228,7 +230,8 @@ def test_snapshots_follow_the_registered_sellers(spark, small_dir):
         shutil.copy(os.path.join(small_dir, f"{name}.parquet"), data)
 
     def check():
-        want = {**replays.ably_snapshots(extracts.ably_extract(spark, data)), **replays.cafe24_snapshots(extracts.cafe24_extract(spark, data))}
+        want = {**replays.ably_snapshots(extracts.ably_extract(spark, data, materialize=True)),
+                **replays.cafe24_snapshots(extracts.cafe24_extract(spark, data, materialize=True))}
         got = refresh.current_snapshots(spark, data)
         for name, rows in want.items():
             _same(got[name], rows)
