@@ -35,7 +35,7 @@ from shopdeck.llm.frames import stored
 RANGE_BYTES = 1 << 18
 FAN = 16
 LEVELS = 4  # FAN ** LEVELS ranges are more than one row's text can have
-WORDS_FROM = 1 << 23  # characters whose distinct words are encoded together
+WORDS_FROM = 3 << 21  # characters whose distinct words are encoded together
 ROWS_FROM = 1 << 20  # characters whose groups are returned together
 WORDS_PER_CALL = 64
 PAIR_BITS = 16  # a pair of ids is left << PAIR_BITS | right
@@ -203,16 +203,17 @@ class Words:
         plain = [w for w in number if not w[-1:].isspace()]
         calls = [plain[k:k + WORDS_PER_CALL] for k in range(0, len(plain), WORDS_PER_CALL)]
         found = [part for call in [*calls, *([w] for w in number if w[-1:].isspace())] for part in encoder.encode(call)]
-        order = np.array([number[w] for part in found for w in part[0]])
-        size = np.array([len(w.encode()) + 1 if len(part[1]) else 0 for part in found for w in part[0]])
+        order = np.fromiter((number[w] for part in found for w in part[0]), np.int64, len(number))
+        size = np.fromiter((len(w.encode()) + 1 if len(part[1]) else 0 for part in found for w in part[0]), np.int64, len(number))
         end = np.cumsum(size)
         columns = []
         for side, sizes in enumerate(encoder.sizes):
             ids = np.concatenate([np.zeros(0, np.int64), *[part[1 + side] for part in found]])
             ends = np.cumsum(sizes[ids])
             columns += [ids, ends - sizes[ids], ends]
+        del found
         self.tokens = Tokens(*columns)
-        self.groups = closed_groups(self.tokens)
+        groups = closed_groups(self.tokens)
 
         def spans(ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             """First item and number of items of each word, given where the items end."""
@@ -228,15 +229,16 @@ class Words:
         self.links = spans(either(self.tokens.a_end, self.tokens.b_end))
         closed = np.intersect1d(self.tokens.a_end, self.tokens.b_end, assume_unique=True)
         self.n_groups = spans(closed)
-        texts_of_groups = np.array(self.groups.text.split(";")[:-1], dtype=object)
+        texts_of_groups = groups.text.split(";")
         self.text = [";".join(texts_of_groups[i:i + n]) for i, n in zip(*self.n_groups)]
+        self.linked = groups.links
 
     def groups_of(self, text: np.ndarray) -> Groups:
         """The groups of a whole text, given the numbers of its words."""
         if not self.exact[text].all():
             return NONE
         return Groups(self.a[1][text].sum(), self.b[1][text].sum(), self.n_groups[1][text].sum(),
-                      self.groups.links[_items(*self.links, text)], ";".join([self.text[k] for k in text]) + ";")
+                      self.linked[_items(*self.links, text)], ";".join([self.text[k] for k in text]) + ";")
 
     def tokens_of(self, text: np.ndarray) -> Tokens | None:
         """The tokens of a whole text, given the numbers of its words."""
@@ -326,6 +328,7 @@ def aligned(documents: DataFrame, byte_level: str, pieces: str, range_bytes: int
                     found = [words.groups_of(numbers) if text else NONE for text, numbers in zip(texts[part][some], words.texts[some])]
                     rows = batch.slice(part.start + some.start, len(found))
                     yield pa.RecordBatch.from_pydict({"doc_id": rows["doc_id"], "key": rows["key"], **_rows(found)})
+                del words, found  # before the next words are encoded
 
     def cut(batches):
         for batch in batches:
