@@ -15,7 +15,7 @@ from shopdeck import schemas
 from shopdeck.operators import unify
 from shopdeck.plans import runs, storage
 
-BUCKETS = 16
+BUCKETS = 8
 
 
 def unified_orders(spark: SparkSession, data_dir: str, snapshots: runs.Snapshots, buckets: int = BUCKETS) -> DataFrame:
