@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopdeck import schemas
 from shopdeck.operators import ably, cafe24, tenants
 from shopdeck.sources import html, json_api
 from shopdeck.plans.storage import checkpoint_every

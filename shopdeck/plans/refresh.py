@@ -15,7 +15,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopdeck import schemas
 from shopdeck.operators import accounts as acct
 from shopdeck.operators import quality, tenants, unify
 from shopdeck.plans import orders, runs, storage

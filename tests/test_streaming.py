@@ -10,7 +10,6 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from shopdeck.plans import refresh
 from shopdeck.plans.extracts import AblyExtract
 from shopdeck.sources.tables import read_table
 from shopdeck.streaming import jobs
