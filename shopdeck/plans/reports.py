@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopdeck.operators import analytics
+from shopdeck.operators.retention import customer_retention
 from shopdeck.sources.tables import read_table, scan_union_orders
 
 AS_OF = analytics.DEFAULT_AS_OF
@@ -87,3 +88,7 @@ def approx_distinct_customers_report(spark: SparkSession, data_dir: str, as_of:
 
 def order_amount_quantiles_report(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     return analytics.order_amount_quantiles(typed_orders(spark, data_dir), as_of)
+
+
+def customer_retention_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_retention(typed_orders(spark, data_dir))
