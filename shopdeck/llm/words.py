@@ -8,10 +8,14 @@ block, however long a single text is. Null texts have no words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
+SLICE_BYTES = 1 << 22
 _FACTOR = np.uint64(0x9E3779B97F4A7C15 | 1)
 _SHINGLE_FACTOR = np.uint64(0xD6E8FEB86659FD93)
 
@@ -48,6 +52,17 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
+def slices(batch: pa.RecordBatch, columns: list[str]) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch that hold a few megabytes of text in `columns`, or one row, so that
+    what is worked out for a part stays small however large a batch is."""
+    sizes = sum(pc.fill_null(pc.binary_length(batch[c]), 0).to_numpy(zero_copy_only=False).astype(np.int64) for c in columns)
+    ends, at = np.cumsum(sizes), 0
+    while at < len(batch):
+        to = max(int(np.searchsorted(ends, ends[at] - sizes[at] + SLICE_BYTES, side="right")), at + 1)
+        yield batch.slice(at, to - at)
+        at = to
+
+
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a text column, end to end, and each text's offsets in them."""
     if isinstance(column, pa.ChunkedArray):
