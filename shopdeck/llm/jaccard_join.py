@@ -6,15 +6,18 @@ when 100 * intersection >= percent * union. The join is exact:
 1. Shingles are ordered by how common they are (a fixed-size count over all
    texts), then by hash. Two linked sets must share a shingle among the first
    few of each, so only those are indexed.
-2. In each index list, one member of every class found so far (at first, every
-   set) is compared with one leader, if they share enough of the lists. A few
-   rounds with other leaders join almost all copies, at a cost in proportion to
-   their number.
+2. Every set also has a short signature: the least shingle in each of a few equal
+   ranges of the hash. Among the sets with an equal part of it, one member of
+   every class found so far (at first, every set) is compared with a few leaders, if
+   they share enough parts. Some rounds with other leaders join almost all
+   copies, at a cost in proportion to their number.
 3. In each index list, sets are laid out in blocks by the class that step 2
    gave them. A block never looks at itself: what its members answer follows
-   from the leader's answer. Between blocks, shared shingles are counted per
-   pair, and positions bound what the pair can still share; only pairs that
-   could reach the threshold are compared in full.
+   from the leader's answer. Between blocks, pairs whose sizes or positions in
+   the list rule out a link are skipped, and shared shingles are counted for the
+   others; only pairs that could reach the threshold are compared in full. The
+   likeliest links between two classes come first; where one holds, the classes
+   are one and their other pairs need no comparison.
 
 Texts with the same set are one entry throughout, known by a 64-bit
 fingerprint of the set.
@@ -27,12 +30,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopdeck.llm.frames import components, filter_cells, membership, partitions, stored, summed_counts
-from shopdeck.llm.words import mix, shingle_hashes, word_hashes
+from shopdeck.llm.frames import components, membership, partitions, possible_member, stored, summed_counts
+from shopdeck.llm.words import mix, shingle_hashes, slices, word_hashes
 
 COUNT_BITS = 20
-LEADER_ROUNDS = 3
+#: With how many leaders of a list the others are compared, round by round. Later rounds
+#: have fewer classes left, so they can afford more leaders.
+LEADERS = (1, 4)
+#: So many pairs of each two classes, the likeliest links, are compared before all others.
+FIRST_PAIRS = 8
 HOMES = 4
+#: Parts of a signature; sets that share half of them are compared.
+PARTS = 8
 PAIRS_AT_ONCE = 1 << 21
 
 
@@ -40,19 +49,27 @@ def _cell(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
 
 
-def _sets(column: pa.Array, size: int):
+def _sets(batch: pa.RecordBatch, column: str, size: int):
     """The sorted distinct shingles of every text of a column."""
-    words, firsts = word_hashes(column)
-    shingles, at = shingle_hashes(words, firsts, size)
-    for i in range(len(at) - 1):
-        part = np.sort(shingles[at[i]:at[i + 1]])
-        yield part[np.concatenate(([True], part[1:] != part[:-1]))] if len(part) else part
+    for texts in slices(batch, [column]):
+        words, firsts = word_hashes(texts[column])
+        shingles, at = shingle_hashes(words, firsts, size)
+        for i in range(len(at) - 1):
+            part = np.sort(shingles[at[i]:at[i + 1]])
+            yield part[np.concatenate(([True], part[1:] != part[:-1]))] if len(part) else part
 
 
 def _fingerprint(shingles: np.ndarray) -> int:
     return int(mix(np.array([np.sum(mix(shingles), dtype=np.uint64) + np.uint64(len(shingles))]))[0])
 
 
+def _signature(shingles: np.ndarray) -> np.ndarray:
+    """The least of the sorted shingles in each of `PARTS` equal ranges, where there is one."""
+    ranges = np.arange(PARTS, dtype=np.uint64) * np.uint64((1 << 64) // PARTS)
+    at = np.unique(np.searchsorted(shingles, ranges))
+    return shingles[at[at < len(shingles)]]
+
+
 def _least(n, percent: int):
     """The fewest shingles that a set of n shares with any set it is linked to."""
     return -(-n * percent // 100)
@@ -63,7 +80,7 @@ def shingle_commonness(texts: DataFrame, size: int) -> np.ndarray:
 
     def count(batches):
         counts = np.zeros(1 << COUNT_BITS, np.int64)
-        for batch in batches:
+        for batch in (part for batch in batches for part in slices(batch, ["text"])):
             words, firsts = word_hashes(batch["text"])
             counts += np.bincount(_cell(shingle_hashes(words, firsts, size)[0]), minlength=1 << COUNT_BITS)
         return counts
@@ -74,69 +91,88 @@ def shingle_commonness(texts: DataFrame, size: int) -> np.ndarray:
 
 
 def _index(texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Rows of two kinds: 0 a document (key: its id), 1 an index entry that at least two
-    sets share (key: shingle). `home` is equal for most lists that the same similar
-    sets share, so that their pairs can be counted together."""
+    """Rows of three kinds: 0 a document (key: its id), 1 a list entry and 2 a part of a
+    signature (key: shingle) that at least two sets share. `at` is the shingle's
+    position in its set. `home` is equal for most lists that the same similar sets
+    share, so that their pairs can be counted together."""
     common = texts.sparkSession.sparkContext.broadcast(shingle_commonness(texts, size))
     buckets = 4 * partitions(texts.sparkSession)
-    entry = np.dtype([("key", "u8"), ("set", "u8"), ("n", "u4"), ("at", "i4")])
+    document = np.dtype([("key", "i8"), ("set", "u8"), ("n", "u4")])
+    entry = np.dtype([("key", "u4"), ("set", "u8"), ("n", "u4"), ("at", "u4")])
+
+    def dealt(kind: int, rows: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+        bucket = (mix(keys) % np.uint64(buckets)).astype(np.int32)
+        order = np.argsort(bucket, kind="stable")
+        rows, bucket = rows[order], bucket[order]
+        cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=buckets))
+        return pa.RecordBatch.from_pydict({
+            "bucket": pa.array(bucket[cuts[:-1]], pa.int32()), "kind": pa.array(np.full(len(cuts) - 1, kind), pa.int32()),
+            "entries": pa.array([rows[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())})
 
     def postings(batches):
         rank = common.value
         for batch in batches:
-            rows = np.zeros(len(batch), entry)
-            parts = [rows]
-            ids = batch["doc_id"].to_numpy(zero_copy_only=False).astype(np.int64)
-            seen = set()
-            for i, s in enumerate(_sets(batch["text"], size)):
-                print_ = _fingerprint(s) if len(s) else 0
-                rows[i] = (ids[i].view(np.uint64), print_, len(s), -1)
-                if not len(s) or print_ in seen:
+            rows = np.zeros(len(batch), document)
+            rows["key"] = batch["doc_id"].to_numpy(zero_copy_only=False)
+            seen, keys, parts = set(), {1: [], 2: []}, {1: [], 2: []}
+            for i, s in enumerate(_sets(batch, "text", size)):
+                if not len(s):
+                    continue
+                print_ = _fingerprint(s)
+                rows["set"][i], rows["n"][i] = print_, len(s)
+                if print_ in seen:
                     continue
                 seen.add(print_)
                 weight = rank[_cell(s)]
-                if weight.any():
-                    s = s[np.argsort(weight, kind="stable")]
-                first = np.zeros(len(s) - _least(len(s), percent) + 1, entry)
-                first["key"], first["set"], first["n"] = s[:len(first)], print_, len(s)
-                first["at"] = np.arange(len(first))
-                parts.append(first)
-            rows = np.concatenate(parts)
-            bucket = (mix(rows["key"]) % np.uint64(buckets)).astype(np.int32)
-            order = np.argsort(bucket, kind="stable")
-            rows, bucket = rows[order], bucket[order]
-            cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=buckets))
-            yield pa.RecordBatch.from_pydict({
-                "bucket": pa.array(bucket[cuts[:-1]], pa.int32()),
-                "entries": pa.array([rows[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())})
+                prefix = (s[np.argsort(weight, kind="stable")] if weight.any() else s)[:len(s) - _least(len(s), percent) + 1]
+                for kind, chosen in ((1, prefix), (2, _signature(s))):
+                    part = np.zeros(len(chosen), entry)
+                    part["key"], part["set"], part["n"], part["at"] = chosen & np.uint64(0xFFFFFFFF), print_, len(s), np.arange(len(chosen))
+                    keys[kind].append(chosen)
+                    parts[kind].append(part)
+            yield dealt(0, rows, rows["key"].view(np.uint64))
+            for kind in parts:
+                if parts[kind]:
+                    yield dealt(kind, np.concatenate(parts[kind]), np.concatenate(keys[kind]))
 
     def lists(batches):
-        parts = [np.frombuffer(x.as_buffer(), entry) for batch in batches for x in batch["entries"]]
-        rows = np.concatenate(parts) if parts else np.zeros(0, entry)
-        documents, rows = rows[rows["at"] < 0], rows[rows["at"] >= 0]
-        yield from _rows(0, documents["key"], documents["set"], documents["n"], documents["set"])
-        rows = rows[np.lexsort((rows["set"], rows["key"]))]
-        new = np.ones(len(rows), bool)
-        new[1:] = (rows["key"][1:] != rows["key"][:-1]) | (rows["set"][1:] != rows["set"][:-1])
-        rows = rows[new]
-        rows = rows[_shared(rows["key"])]
-        start = np.flatnonzero(np.diff(rows["key"], prepend=~rows["key"][:1]))
-        least = np.repeat(rows["set"][start], np.diff(np.append(start, len(rows))))
-        yield from _rows(1, rows["key"], rows["set"], rows["n"], mix(least + rows["key"] % np.uint64(HOMES)))
-
-    table = (texts.select("doc_id", "text").mapInArrow(postings, "bucket int, entries binary")
+        found: dict[int, list] = {1: [], 2: []}
+        for batch in batches:
+            for bucket, kind, x in zip(batch["bucket"].to_pylist(), batch["kind"].to_pylist(), batch["entries"]):
+                if kind:
+                    found[kind].append((bucket, np.frombuffer(x.as_buffer(), entry)))
+                else:
+                    x = np.frombuffer(x.as_buffer(), document)
+                    yield from _rows(0, x["key"], x["set"], x["n"], np.zeros(len(x), np.uint32), x["set"])
+        for kind, parts in found.items():
+            if not parts:
+                continue
+            rows = np.concatenate([x for _, x in parts])
+            key = np.repeat(np.array([b for b, _ in parts], np.uint64) << np.uint64(32), [len(x) for _, x in parts]) | rows["key"]
+            order = np.lexsort((rows["set"], key))
+            rows, key = rows[order], key[order]
+            new = np.ones(len(rows), bool)
+            new[1:] = (key[1:] != key[:-1]) | (rows["set"][1:] != rows["set"][:-1])
+            rows, key = rows[new], key[new]
+            shared = _shared(key)
+            rows, key = rows[shared], key[shared]
+            start = np.flatnonzero(np.diff(key, prepend=~key[:1]))
+            least = np.repeat(rows["set"][start], np.diff(np.append(start, len(rows))))
+            yield from _rows(kind, key, rows["set"], rows["n"], rows["at"], mix(least + key % np.uint64(HOMES)))
+
+    table = (texts.select("doc_id", "text").mapInArrow(postings, "bucket int, kind int, entries binary")
              .repartition(partitions(texts.sparkSession), "bucket")
-             .mapInArrow(lists, "kind int, key long, set long, n int, home long"))
+             .mapInArrow(lists, "kind int, key long, set long, n int, at int, home long"))
     return stored(table, "shingle-index")
 
 
-def _rows(kind: int, key, set_, n, home):
-    for at in range(0, len(key), 1 << 16):
-        to = at + (1 << 16)
+def _rows(kind: int, key, set_, n, at, home):
+    for k in range(0, len(key), 1 << 16):
+        to = k + (1 << 16)
         yield pa.RecordBatch.from_pydict({
-            "kind": pa.array(np.full(len(key[at:to]), kind), pa.int32()),
-            "key": pa.array(key[at:to].view(np.int64)), "set": pa.array(set_[at:to].view(np.int64)),
-            "n": pa.array(n[at:to].astype(np.int32)), "home": pa.array(home[at:to].view(np.int64))})
+            "kind": pa.array(np.full(len(key[k:to]), kind), pa.int32()),
+            "key": pa.array(key[k:to].astype(np.int64)), "set": pa.array(set_[k:to].astype(np.int64)),
+            "n": pa.array(n[k:to].astype(np.int32)), "at": pa.array(at[k:to].astype(np.int32)), "home": pa.array(home[k:to].astype(np.int64))})
 
 
 def _shared(keys: np.ndarray) -> np.ndarray:
@@ -146,43 +182,38 @@ def _shared(keys: np.ndarray) -> np.ndarray:
 
 
 def _similar(texts: DataFrame, owners: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of sets that reach the threshold, by comparing them in full."""
-    wanted = stored(pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
-                    .join(owners, "set"), "sets-to-compare")
-    flags = texts.sparkSession.sparkContext.broadcast(np.packbits(membership(wanted, "doc_id")))
+    """The pairs (a, b) of sets that reach the threshold, by comparing them in full.
+    `owners` names one document for each set; only those texts are shuffled."""
+    owned = owners.select(F.col("set").alias("a"), F.col("doc_id").alias("da")), owners.select(F.col("set").alias("b"), F.col("doc_id").alias("db"))
+    pairs = stored(pairs.join(owned[0], "a").join(owned[1], "b"), "pairs-to-compare")
+    wanted = membership(pairs.select("da").union(pairs.select("db")), "da")
 
-    def shingled(batches):
-        wanted_ = np.unpackbits(flags.value).astype(bool)
+    def known(batches):
         for batch in batches:
-            batch = batch.filter(pa.array(wanted_[filter_cells(batch["doc_id"].to_numpy(zero_copy_only=False))]))
-            sets = list(_sets(batch["text"], size))
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": batch["doc_id"], "set": pa.array([np.uint64(_fingerprint(s) if len(s) else 0).astype(np.int64)
-                                                            for s in sets], pa.int64()),
-                "shingles": pa.array([s.tobytes() for s in sets], pa.binary())})
-
-    sets = (texts.select("doc_id", "text").mapInArrow(shingled, "doc_id long, set long, shingles binary")
-            .join(wanted, ["doc_id", "set"], "left_semi").select("set", "shingles"))
-    sets = stored(sets, "compared-sets")
+            prints = [_fingerprint(s) if len(s) else 0 for s in _sets(batch, "text", size)]
+            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "set": pa.array(np.array(prints, np.uint64).view(np.int64)),
+                                              "text": batch["text"]})
 
     def compared(batches):
         for batch in batches:
             keep = []
-            for x, y in zip(batch["x"], batch["y"]):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.sort(np.concatenate((x, y)))
-                shared = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
+            for part in slices(batch, ["x", "y"]):
+                for x, y in zip(_sets(part, "x", size), _sets(part, "y", size)):
+                    both = np.sort(np.concatenate((x, y)))
+                    shared = int(np.count_nonzero(both[1:] == both[:-1]))
+                    keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return (pairs.join(sets.select(F.col("set").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("set").alias("b"), F.col("shingles").alias("y")), "b")
+    sides = (texts.where(possible_member(texts.sparkSession, wanted, F.col("doc_id"))).select("doc_id", "text")
+             .mapInArrow(known, "doc_id long, set long, text string").groupBy("doc_id", "set").agg(F.first("text").alias("text")))
+    return (pairs.join(sides.select(F.col("doc_id").alias("db"), F.col("set").alias("b"), F.col("text").alias("y")), ["db", "b"])
+            .join(sides.select(F.col("doc_id").alias("da"), F.col("set").alias("a"), F.col("text").alias("x")), ["da", "a"])
             .select("a", "b", "x", "y").mapInArrow(compared, "a long, b long"))
 
 
 def _joined(batches) -> list[np.ndarray] | None:
-    """Index entries (key, class, set, n) of one task, by key, class and set."""
-    parts = [[b[c].to_numpy() for c in ("key", "class", "set", "n")] for b in batches]
+    """Index entries (key, class, set, n, at) of one task, by key, class and set."""
+    parts = [[b[c].to_numpy() for c in ("key", "class", "set", "n", "at")] for b in batches]
     if not parts:
         return None
     columns = [np.concatenate(x) for x in zip(*parts)]
@@ -190,10 +221,14 @@ def _joined(batches) -> list[np.ndarray] | None:
     return [x[order] for x in columns]
 
 
-def _pairs(set_: np.ndarray, n: np.ndarray, left: np.ndarray, right: np.ndarray, percent: int):
-    """Count equal pairs of sets whose sizes allow a link."""
+def _pairs(class_: np.ndarray, set_: np.ndarray, n: np.ndarray, at: np.ndarray | None, left: np.ndarray, right: np.ndarray, percent: int):
+    """Count equal pairs of sets whose sizes and positions in the list allow a link: two
+    sets share at most what lies before the shingle in both and from it on in both."""
     n = n.astype(np.int64)
     fits = np.minimum(n[left], n[right]) * 100 >= np.maximum(n[left], n[right]) * percent
+    if at is not None:
+        most = np.minimum(at[left], at[right]) + np.minimum(n[left] - at[left], n[right] - at[right])
+        fits &= most * (100 + percent) >= (n[left] + n[right]) * percent
     left, right = left[fits], right[fits]
     swap = set_[left] > set_[right]
     left, right = np.where(swap, right, left), np.where(swap, left, right)
@@ -205,24 +240,27 @@ def _pairs(set_: np.ndarray, n: np.ndarray, left: np.ndarray, right: np.ndarray,
     for k in range(0, len(left), 1 << 16):
         l, r = left[k:k + (1 << 16)], right[k:k + (1 << 16)]
         yield pa.RecordBatch.from_pydict({
-            "a": pa.array(set_[l]), "b": pa.array(set_[r]), "na": pa.array(n[l].astype(np.int32)),
+            "a": pa.array(set_[l]), "b": pa.array(set_[r]), "ca": pa.array(class_[l]), "cb": pa.array(class_[r]), "na": pa.array(n[l].astype(np.int32)),
             "nb": pa.array(n[r].astype(np.int32)), "shared": pa.array(counts[k:k + (1 << 16)].astype(np.int64))})
 
 
-def _with_leaders(number: int, percent: int):
+def _with_leaders(leaders: int, percent: int):
     def pairs(batches):
         columns = _joined(batches)
         if columns is None:
             return
-        key, class_, set_, n = columns
+        key, class_, set_, n, _ = columns
         first = np.flatnonzero(np.concatenate(([True], (key[1:] != key[:-1]) | (class_[1:] != class_[:-1]))))
         key, class_, set_, n = key[first], class_[first], set_[first], n[first]
-        draw = mix(class_.view(np.uint64) + np.uint64(number))
+        draw = mix(class_.view(np.uint64) + np.uint64(leaders))
         order = np.lexsort((draw, key))
         start = np.flatnonzero(np.concatenate(([True], key[order][1:] != key[order][:-1])))
-        leader = np.repeat(order[start], np.diff(np.append(start, len(order))))
-        other = leader != order
-        yield from _pairs(set_, n, leader[other], order[other], percent)
+        end = np.append(start[1:], len(order))
+        for k in range(leaders):
+            start, end = start[start + k < end], end[start + k < end]
+            many = end - start - k - 1
+            other = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many) + np.repeat(start + k + 1, many)
+            yield from _pairs(class_, set_, n, None, np.repeat(order[start + k], many), order[other], percent)
     return pairs
 
 
@@ -231,7 +269,7 @@ def _between_blocks(percent: int):
         columns = _joined(batches)
         if columns is None:
             return
-        key, class_, set_, n = columns
+        key, class_, set_, n, place = columns
         end = np.searchsorted(key, key, side="right")
         block = np.flatnonzero(np.concatenate(([True], (key[1:] != key[:-1]) | (class_[1:] != class_[:-1]))))
         block_end = np.repeat(np.append(block[1:], len(key)), np.diff(np.append(block, len(key))))
@@ -243,22 +281,39 @@ def _between_blocks(percent: int):
             left = np.repeat(np.arange(at, to), many[at:to])
             right = np.arange(len(left)) - np.repeat(sums[at:to] - sums[at], many[at:to]) + block_end[left]
             at = to
-            yield from _pairs(set_, n, left, right, percent)
+            yield from _pairs(class_, set_, n, place, left, right, percent)
     return pairs
 
 
-def _candidates(index: DataFrame, classes: DataFrame | None, find, percent: int, trust: float = 1.0) -> DataFrame:
-    """Pairs of sets that share enough of their first shingles to be able to reach the
-    threshold. Where `find` may miss some shared ones, `trust` makes up for them."""
-    entries = index.where("kind = 1").withColumn("class", F.col("set"))
+def _shared_counts(entries: DataFrame, classes: DataFrame | None, find) -> DataFrame:
+    """How many lists each pair of sets that `find` gives shares: a, b, their
+    classes ca, cb and sizes na, nb, shared."""
+    entries = entries.withColumn("class", F.col("set"))
     if classes is not None:
         entries = entries.join(classes, F.col("set") == F.col("id"), "left").withColumn("class", F.coalesce("component", "set"))
-    pairs = (entries.select("key", "class", "set", "n", "home").repartition(partitions(index.sparkSession), "home")
-             .mapInArrow(find, "a long, b long, na int, nb int, shared long")
-             .groupBy("a", "b", "na", "nb").agg(F.sum("shared").alias("shared")))
+    return (entries.select("key", "class", "set", "n", "at", "home").repartition(partitions(entries.sparkSession), "home")
+            .mapInArrow(find, "a long, b long, ca long, cb long, na int, nb int, shared long")
+            .groupBy("a", "b", "ca", "cb", "na", "nb").agg(F.sum("shared").alias("shared")))
+
+
+def _leader_pairs(index: DataFrame, classes: DataFrame | None, leaders: int, percent: int) -> DataFrame:
+    pairs = _shared_counts(index.where("kind = 2"), classes, _with_leaders(leaders, percent))
+    return pairs.where(2 * F.col("shared") >= F.least("na", "nb", F.lit(PARTS))).select("a", "b")
+
+
+def _block_pairs(index: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets of different classes that share enough of their first shingles to be
+    able to reach the threshold."""
+    pairs = _shared_counts(index.where("kind = 1"), classes, _between_blocks(percent))
     rest = F.ceil(F.greatest("na", "nb") * percent / 100) - 1
-    needed = F.ceil((F.col("na") + F.col("nb")) * percent / (100 + percent))
-    return pairs.where(F.col("shared") * trust + rest >= needed).select("a", "b")
+    return pairs.where(F.col("shared") + rest >= F.ceil((F.col("na") + F.col("nb")) * percent / (100 + percent)))
+
+
+def _likeliest(pairs: DataFrame) -> DataFrame:
+    """Of all pairs between two classes, a few that share most of their first shingles."""
+    classes = F.least("ca", "cb").alias("low"), F.greatest("ca", "cb").alias("high")
+    part = F.pmod(F.xxhash64("a", "b"), F.lit(FIRST_PAIRS)).alias("part")
+    return pairs.groupBy(*classes, part).agg(F.max(F.struct(F.col("shared") / F.greatest("na", "nb"), "a", "b")).alias("p")).select("p.a", "p.b")
 
 
 def near_duplicate_classes(documents: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
@@ -279,12 +334,12 @@ def near_duplicate_classes(documents: DataFrame, size: int = 5, percent: int = 7
     owners = stored(rows.where("n > 0").groupBy("set").agg(F.min("doc_id").alias("doc_id")), "set-owners")
 
     links, classes = None, None
-    for number in range(LEADER_ROUNDS):
-        pairs = stored(_candidates(index, classes, _with_leaders(number, percent), percent, 1.5), "leader-pairs")
-        found = stored(_similar(texts, owners, pairs, size, percent), "leader-links")
+    for leaders in (*LEADERS, None):
+        pairs = _leader_pairs(index, classes, leaders, percent) if leaders else _likeliest(_block_pairs(index, classes, percent))
+        found = stored(_similar(texts, owners, pairs, size, percent), "first-links")
         links = found if links is None else links.union(found)
         classes = stored(components(links), "set-classes")
-    pairs = stored(_candidates(index, classes, _between_blocks(percent), percent), "block-pairs")
+    pairs = _block_pairs(index, classes, percent).select("a", "b")
     links = classes.select(F.col("id").alias("a"), F.col("component").alias("b")).union(_similar(texts, owners, pairs, size, percent))
 
     named = owners.withColumnRenamed("doc_id", "owner")
@@ -302,7 +357,7 @@ def _counted(size: int):
     def count(batches):
         for batch in batches:
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch["doc_id"], "n_shingles": pa.array([len(s) for s in _sets(batch["text"], size)], pa.int64())})
+                "doc_id": batch["doc_id"], "n_shingles": pa.array([len(s) for s in _sets(batch, "text", size)], pa.int64())})
     return count
 
 
