@@ -148,6 +148,16 @@ def test_mix_meets_targets_and_never_doubles_twice(documents, texts):
     assert mixing.training_order(documents).columns == documents.columns
 
 
+def test_easy_sources_lead_and_the_run_keeps_its_pace(spark):
+    rng = random.Random(12)
+    rows = [(k, " ".join("x" * length for length in [9 - 3 * (k % 3)] * rng.randint(20, 40)), "abc"[k % 3]) for k in range(3000)]
+    got = mixing.mixed(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    read = {s: [sum(r["size"] for r in got if r["source"] == s for p in r["positions"] if k <= 4 * p < k + 1) for k in range(4)] for s in "abc"}
+    for quarter in zip(*read.values()):
+        assert sum(quarter) == pytest.approx(sum(map(sum, read.values())) / 4, rel=0.02)
+    assert read["c"][0] > 1.5 * read["c"][3] and read["a"][3] > 1.05 * read["a"][0]
+
+
 def test_capped_targets_share_what_capped_sources_leave():
     assert mixing.capped_targets({"a": 1, "b": 10, "c": 10}, {"a": 5, "b": 2, "c": 1}, 14, 2) == {"a": 2.0, "b": 8.0, "c": 4.0}
 
