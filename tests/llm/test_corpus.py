@@ -238,6 +238,17 @@ def test_partial_copies_hide_no_whole_one(spark):
         assert [tuple(r) for r in got] == [(4, 3, 0, 60, 50, 110, 1.0)]
 
 
+def test_overlapping_parts_hide_no_exact_passage(spark):
+    rng, rows, want = random.Random(14), [], set()
+    for k in range(0, 240, 4):
+        passage = words(rng, 50).split()
+        made = [passage[:39], passage[11:], words(rng, 30).split() + passage, passage + words(rng, 30).split()]
+        rows += [(k + i, " ".join(text)) for i, text in enumerate(made)]
+        want.add((k + 3, k + 2, 0, 50, 30, 80))
+    got = passage_chains.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r)[:6] for r in got} == want
+
+
 def test_passages_reach_their_edges(spark):
     rng = random.Random(6)
     rows, spans = [], {}
