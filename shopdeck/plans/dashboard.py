@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,8 @@ from shopdeck.plans import storage
 from shopdeck.plans.reports import typed_orders
 
 AS_OF = analytics.DEFAULT_AS_OF
+#: Order lines per task of the job for all sellers. Each becomes up to some 50 panel rows.
+TASK_LINES = 100_000
 PANELS = ("detail", "sales", "orders", "charts", "products", "returns")
 
 
@@ -74,6 +78,24 @@ def seller_dashboards(orders: DataFrame, as_of: str = AS_OF) -> DataFrame:
     return summed.unionByName(_listed(orders, as_of, schemas.PERIODS, "user_id"), allowMissingColumns=True)
 
 
+@contextmanager
+def _tasks_for(spark: SparkSession, lines: int) -> Iterator[None]:
+    """Let shuffles of jobs run inside have a task for every `TASK_LINES` of the order lines,
+    so that a task's memory doesn't grow with the table."""
+    tasks = -(-lines // TASK_LINES)
+    wanted = {"spark.sql.shuffle.partitions": str(tasks), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    if tasks <= spark.sparkContext.defaultParallelism:
+        wanted = {}
+    before = {name: spark.conf.get(name) for name in wanted}
+    try:
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def _as_of_folder(spark: SparkSession, data_dir: str, as_of: str) -> str:
     return os.path.join(storage.dataset_root(spark, data_dir), "seller_dashboards", as_of.replace(" ", "T").replace(":", "-"))
 
@@ -84,10 +106,12 @@ def seller_dashboards_job(spark: SparkSession, data_dir: str, as_of: str = AS_OF
     Rows are written in order of sellers, a seller with very many lines over several
     files, so a seller's page opens only the files that hold their rows.
     """
-    panels = seller_dashboards(typed_orders(spark, data_dir), as_of)
+    orders = typed_orders(spark, data_dir)
+    panels = seller_dashboards(orders, as_of)
     order = ["user_id", "period", "panel", "platform", "label", "order_ts"]
     stored = panels.withColumn("as_of", F.lit(as_of).cast("timestamp_ntz")).repartitionByRange(*order).sortWithinPartitions(*order)
-    return storage.overwrite_table(stored, _as_of_folder(spark, data_dir, as_of)).drop("as_of")
+    with _tasks_for(spark, orders.count()):
+        return storage.overwrite_table(stored, _as_of_folder(spark, data_dir, as_of)).drop("as_of")
 
 
 def seller_dashboard(spark: SparkSession, data_dir: str, user_id: int, period: str = "month", as_of: str = AS_OF) -> DataFrame:

@@ -278,6 +278,17 @@ def test_every_seller_gets_their_own_dashboard(spark, folder):
         assert stored.filter((F.col("period") == period) & (F.col("panel") == "detail")).select(want.columns).exceptAll(want).count() == 0
 
 
+def test_tasks_for_all_sellers_follow_the_order_lines(spark, sf_dir, monkeypatch):
+    from shopdeck.plans import dashboard as D
+
+    names = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")
+    before = [spark.conf.get(name) for name in names]
+    lines = read_table(spark, sf_dir, "union_orders").count()
+    monkeypatch.setattr(D, "TASK_LINES", -(-lines // 40))
+    assert len(D.seller_dashboards_job(spark, sf_dir).inputFiles()) > 30
+    assert [spark.conf.get(name) for name in names] == before
+
+
 def test_a_seller_page_reads_few_files(spark, sf_dir):
     import pyarrow.parquet as pq
 
