@@ -1,16 +1,15 @@
 """Language-model scores from a weighted backoff automaton.
 
-All words of the training texts are counted. The most frequent ones, up to 2**20,
-and the pairs and triples that make up at least one part in 2**20 of the corpus
-become states and arcs of an automaton; since that threshold is a share, there can
-never be more than 2**20 of one length, however large the corpus. Absolute discounting smooths them: what an n-gram's count
-gives up goes to its shorter suffix, reached over a failure arc with a weight.
-
-Texts are scored in one traversal from left to right that carries a state and
-adds up log-probabilities; all texts of a batch step together. Words too rare
-to be arcs are always read from the automaton's root. Their exact corpus
-counts live in a table spread over all tasks, which adds its part to each
-text's score.
+All words, pairs and triples of the training texts are counted and become arcs of
+an automaton, however rare they are. A context's counts are smoothed by its shorter suffix,
+whose share is that of `PRIOR` further occurrences; n-grams that never follow a
+context are reached over its failure arc.
+
+The whole automaton is as large as the corpus and is never put together. Texts are dealt
+into batches of a few megabytes. Each batch asks for the corpus counts of its own
+n-grams, which tasks add up by ranges of their hashes. The answers say which arc every word
+of the batch takes and what it weighs, so all words are scored at once. The most
+frequent words, up to 2**20, are known to all tasks.
 """
 
 from __future__ import annotations
@@ -19,15 +18,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopdeck.llm.frames import partitions, stored
 from shopdeck.llm.language_id import held_out
-from shopdeck.llm.words import mix, word_hashes
+from shopdeck.llm.words import mix, shingle_hashes, word_hashes
 
 STATE_BITS = 20
 DISCOUNT = 0.75
+#: How many occurrences the shorter suffix counts for after one word and after two.
+PRIOR = (500.0, 20.0)
+BATCH_BYTES = 1 << 22
 END = np.uint64(0x7E57AB1E0FE11D0F)
 
 
@@ -37,14 +39,6 @@ def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, firsts[1:], END), firsts + np.arange(len(firsts))
 
 
-def find(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Where each key stands among the sorted ones, -1 if it doesn't."""
-    if not len(sorted_keys):
-        return np.full(len(keys), -1, np.int64)
-    at = np.minimum(np.searchsorted(sorted_keys, keys), len(sorted_keys) - 1)
-    return np.where(sorted_keys[at] == keys, at, -1)
-
-
 class Lexicon:
     """Numbers of kept words. The words are evenly spread hashes, so their leading bits
     tell almost exactly where each one stands among the sorted ones."""
@@ -69,51 +63,71 @@ class Lexicon:
         return np.where((self.words[at] == stream) & (at < len(self)), at, -1).astype(np.int64)
 
 
+@dataclass(frozen=True)
+class Ngrams:
+    """The n-grams of a batch of texts. `number` is each word's number among the most frequent
+    ones, or -1. `keys` are the sorted 56-bit hashes of rare words, pairs and triples; `rare`,
+    `pairs` and `triples` say where each occurrence's key stands there."""
+
+    firsts: np.ndarray
+    number: np.ndarray
+    keys: np.ndarray
+    rare: np.ndarray
+    pairs: np.ndarray
+    triples: np.ndarray
+
+    def ends(self) -> tuple[np.ndarray, np.ndarray]:
+        """At which words the pairs and the triples end."""
+        leads = np.zeros(len(self.number) + 1, bool)
+        leads[self.firsts] = True
+        second = np.insert(leads[:-1], 0, True)[:-1]
+        return np.flatnonzero(~leads[:-1]), np.flatnonzero(~leads[:-1] & ~second)
+
+    def occurrences(self, chosen: np.ndarray) -> np.ndarray:
+        """How often each key occurs in the chosen texts."""
+        chosen = np.repeat(chosen, np.diff(self.firsts))
+        pairs, triples = self.ends()
+        return sum(np.bincount(at[of], minlength=len(self.keys)) for at, of in (
+            (self.rare, chosen[self.number < 0]), (self.pairs, chosen[pairs]), (self.triples, chosen[triples])))
+
+
 @dataclass(frozen=True)
 class Automaton:
-    """State 0 is the root, then one state per kept word, then one per kept pair. The
-    root's arc for a word has the word's number; `arcs` are those of the other states,
-    keyed by state and word. `back` and `fail` are the failure arcs."""
+    """The root, with an arc for each of the most frequent words, and the rules by which counts
+    weigh all other arcs. `ones` are the words' counts."""
 
     words: Lexicon
-    arcs: np.ndarray
-    scores: np.ndarray
-    targets: np.ndarray
-    back: np.ndarray
-    fail: np.ndarray
+    ones: np.ndarray
+    total: int
+    distinct: int
+
+    def ngrams(self, stream: np.ndarray, firsts: np.ndarray) -> Ngrams:
+        number = self.words.numbers(stream)
+        parts = [stream[number < 0], *(shingle_hashes(stream, firsts, size, False)[0] for size in (2, 3))]
+        keys, at = np.unique(np.concatenate(parts) >> np.uint64(8), return_inverse=True)
+        return Ngrams(firsts, number, keys, *np.split(at, np.cumsum([len(x) for x in parts[:2]])))
+
+    def word_counts(self, found: Ngrams, counts: np.ndarray) -> np.ndarray:
+        """The corpus count of every word, given those of the batch's keys."""
+        ones = np.append(self.ones, 0)[found.number]
+        ones[found.number < 0] = counts[found.rare]
+        return ones
+
+    def walk(self, found: Ngrams, counts: np.ndarray) -> np.ndarray:
+        """The log10 probability of each text, given the corpus counts of the batch's keys."""
+        ones = self.word_counts(found, counts)
+        chance = np.where(ones > 0, ones - DISCOUNT, DISCOUNT * self.distinct) / self.total
+        pairs, triples = found.ends()
+        twos = np.zeros(len(ones), np.int64)
+        twos[pairs] = counts[found.pairs]
+        chance[pairs] = (twos[pairs] + PRIOR[0] * chance[pairs]) / (ones[pairs - 1] + PRIOR[0])
+        chance[triples] = (counts[found.triples] + PRIOR[1] * chance[triples]) / (twos[triples - 1] + PRIOR[1])
+        return np.add.reduceat(np.log10(chance), found.firsts[:-1])
 
     def score(self, stream: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-        """The log10 probability of each text, leaving out the root's share for words
-        that are no arcs. Texts step together, the longest first, so that those
-        still running are always the front of the arrays."""
-        word = self.words.numbers(stream)
-        lengths = np.diff(firsts)
-        order = np.argsort(-lengths, kind="stable")
-        starts, rising = firsts[:-1][order], np.sort(lengths)
-        state, total = np.zeros(len(order), np.int64), np.zeros(len(order))
-        for step in range(int(lengths.max(initial=0))):
-            running = len(order) - int(np.searchsorted(rising, step, side="right"))
-            next_word = word[starts[:running] + step]
-            active = np.arange(running)
-            while len(active):
-                at = next_word[active]
-                deep = np.flatnonzero((state[active] > 0) & (at >= 0))
-                arc = find(self.arcs, (state[active[deep]] << STATE_BITS) | at[deep])
-                at[deep] = np.where(arc >= 0, arc + len(self.words), -1)
-                hit = at >= 0
-                total[active[hit]] += self.scores[at[hit]]
-                to = self.targets[at[hit]]
-                missed = active[~hit]
-                done = missed[state[missed] == 0]
-                missed = missed[state[missed] != 0]
-                total[missed] += self.back[state[missed]]
-                state[missed] = self.fail[state[missed]]
-                state[active[hit]] = to
-                state[done] = 0
-                active = missed
-        found = np.empty(len(order))
-        found[order] = total
-        return found
+        """The log10 probability of each text where nothing but the root's arcs is known."""
+        found = self.ngrams(stream, firsts)
+        return self.walk(found, np.zeros(len(found.keys), np.int64))
 
 
 def _packed_counts(keys: np.ndarray, counts: np.ndarray, buckets: int):
@@ -172,59 +186,24 @@ def _least_count(words: DataFrame, least: float) -> float:
 
 
 def build(training: DataFrame, words: DataFrame, total: int, distinct: int) -> Automaton:
-    """The automaton of single words, pairs and triples of the training texts."""
-    spark = training.sparkSession
-    least = max(total / ((1 << STATE_BITS) - 2), 1)
-    keys, ones = _kept(words, _least_count(words, least))
-    lexicon = Lexicon(keys.view(np.uint64))
-    # Words too rare to be part of a kept pair count as unknown there, as do those not kept (-1, the last).
-    known = spark.sparkContext.broadcast((lexicon, np.append(np.where(ones >= least, np.arange(len(keys)), -1), -1)))
-
-    def frequent(stream):
-        lexicon_, numbers = known.value
-        return numbers[lexicon_.numbers(stream)]
-
-    def pair_keys(column):
-        stream, _ = tokens(column)
-        word = frequent(stream)
-        good = (word[:-1] >= 0) & (word[1:] >= 0) & (stream[:-1] != END)
-        return (word[:-1][good] << STATE_BITS) | word[1:][good]
-
-    pairs, twos = _kept(counted(training, pair_keys), max(least, 2))
-    known_pairs = spark.sparkContext.broadcast(pairs)
-
-    def triple_keys(column):
-        stream, _ = tokens(column)
-        word = frequent(stream)
-        pair = find(known_pairs.value, (np.maximum(word[:-1], 0) << STATE_BITS) | np.maximum(word[1:], 0))
-        pair[(word[:-1] < 0) | (word[1:] < 0) | (stream[:-1] == END)] = -1
-        good = (pair[:-1] >= 0) & (pair[1:] >= 0)
-        return (pair[:-1][good] << STATE_BITS) | word[2:][good]
-
-    triples, threes = _kept(counted(training, triple_keys), max(least, 2))
-    n, mask = len(keys), (1 << STATE_BITS) - 1
-
-    def rest(context, counts, contexts):
-        """What each context's arcs leave to its failure arc."""
-        return 1 - np.bincount(context, weights=counts - DISCOUNT, minlength=len(contexts)) / contexts
-
-    alone = (ones - DISCOUNT) / total
-    before, last = pairs >> STATE_BITS, pairs & mask
-    back_ones = rest(before, twos, ones)
-    both = (twos - DISCOUNT) / ones[before] + back_ones[before] * alone[last]
-    pair, third = triples >> STATE_BITS, triples & mask
-    back_twos = rest(pair, threes, twos)
-    suffix = find(pairs, (last[pair] << STATE_BITS) | third) if len(triples) else np.zeros(0, np.int64)
-    all_ = (threes - DISCOUNT) / twos[pair] + back_twos[pair] * both[suffix]
-    arcs = np.concatenate((pairs + (1 << STATE_BITS), triples + ((1 + n) << STATE_BITS)))
-    leads = np.bincount(before, minlength=n) > 0
-    targets = np.concatenate((np.where(leads, 1 + np.arange(n), 0), 1 + n + np.arange(len(pairs)), 1 + n + suffix))
-    return Automaton(lexicon, arcs, np.log10(np.concatenate((alone, both, all_))), targets,
-                     np.log10(np.concatenate(([1.0], back_ones, back_twos))), np.concatenate(([0], np.zeros(n, np.int64), 1 + last)))
-
-
-def scored(documents: DataFrame, training: DataFrame) -> DataFrame:
-    """Score every row of `documents` (doc_id, text) by a model of `training` (doc_id, text).
+    """The automaton's root, with arcs for the most frequent of the training texts' words."""
+    keys, ones = _kept(words, _least_count(words, max(total / ((1 << STATE_BITS) - 2), 1)))
+    return Automaton(Lexicon(keys.view(np.uint64)), ones.astype(np.int64), total, distinct)
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit numbers in few bytes, if most are small: all first bytes lie together, then all second ones."""
+    return pa.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(column: pa.ChunkedArray, sizes: pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.frombuffer(pa.decompress(x.as_buffer(), 8 * n, "zstd"), np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
+            for x, n in zip(column, sizes.to_pylist())]
+
+
+def scored(documents: DataFrame, training: DataFrame | Column) -> DataFrame:
+    """Score every row of `documents` (doc_id, text) by a model of `training`: other rows
+    (doc_id, text), or a condition that tells from which of the documents to learn.
 
     Returns doc_id, n_tokens, n_known, train_tokens, base_score (add-one word
     probabilities) and score (the automaton's), both log10 sums over a text's words
@@ -233,102 +212,60 @@ def scored(documents: DataFrame, training: DataFrame) -> DataFrame:
     columns are ignored. Without training texts every score is 0.
     """
     spark = documents.sparkSession
-    training = training.select("text")
-    words = stored(counted(training, lambda column: tokens(column)[0].view(np.int64)), "word-counts")
+    if isinstance(training, DataFrame):
+        rows = documents.select("doc_id", "text", F.lit(False).alias("learned"), F.lit(True).alias("wanted")).union(
+            training.select("doc_id", "text", F.lit(True), F.lit(False)))
+    else:
+        rows = documents.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("learned"), F.lit(True).alias("wanted"))
+    learned = rows.where("learned").select("text")
+    words = stored(counted(learned, lambda column: tokens(column)[0].view(np.int64)), "word-counts")
     total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    rows = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("place"))
     if not total:
         empty = F.size(F.filter(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")) + 1
         return rows.select("doc_id", empty.cast("long").alias("n_tokens"), F.lit(0).cast("long").alias("n_known"),
                            F.lit(0).cast("long").alias("train_tokens"), F.lit(0.0).alias("base_score"), F.lit(0.0).alias("score"))
-    automaton = build(training, words, total, distinct)
-    model = spark.sparkContext.broadcast(automaton)
-    counts = spark.sparkContext.broadcast(np.round(10 ** automaton.scores[:len(automaton.words)] * total + DISCOUNT))
-    one = float(np.log10(total + distinct + 1))
-
-    def traversed(batches):
-        known = model.value
-        base = np.log10(counts.value + 1) - one
-        for batch in batches:
-            stream, firsts = tokens(batch["text"])
-            word = known.words.numbers(stream)
-            sums = np.concatenate(([0], np.cumsum(np.where(word >= 0, base[word], 0))))
-            seen = np.concatenate(([0], np.cumsum(word >= 0)))
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": batch["doc_id"], "place": batch["place"], "n_tokens": pa.array(np.diff(firsts)),
-                "n_known": pa.array(np.diff(seen[firsts])), "base": pa.array(np.diff(sums[firsts])), "score": pa.array(known.score(stream, firsts))})
-
+    model = spark.sparkContext.broadcast(build(learned, words, total, distinct))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 4 * partitions(spark)
-    entry = np.dtype([("word", "u8"), ("place", "i8"), ("times", "i4")])
-
-    def rare(batches):
-        for batch in batches:
-            stream, firsts = tokens(batch["text"])
-            place = np.repeat(batch["place"].to_numpy(), np.diff(firsts))
-            keep = model.value.words.numbers(stream) < 0
-            stream, place = stream[keep], place[keep]
-            order = np.lexsort((place, stream))
-            stream, place = stream[order], place[order]
-            first = np.flatnonzero(np.concatenate(([len(stream) > 0], (stream[1:] != stream[:-1]) | (place[1:] != place[:-1]))))
-            found = np.zeros(len(first), entry)
-            found["word"], found["place"], found["times"] = stream[first], place[first], np.diff(np.append(first, len(stream)))
-            bucket = (mix(found["word"]) % np.uint64(buckets)).astype(np.int32)
-            order = np.argsort(bucket, kind="stable")
-            found, bucket = found[order], bucket[order]
-            cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=buckets))
-            yield pa.RecordBatch.from_pydict({
-                "bucket": pa.array(bucket[cuts[:-1]], pa.int32()),
-                "entries": pa.array([found[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()),
-                "keys": pa.nulls(len(cuts) - 1, pa.binary()), "counts": pa.nulls(len(cuts) - 1, pa.binary())})
-
-    def repacked(batches):
-        for batch in batches:
-            packed = _packed_counts(batch["key"].to_numpy(), batch["count"].to_numpy(), buckets)
-            yield pa.RecordBatch.from_pydict({"bucket": packed["bucket"], "entries": pa.nulls(len(packed), pa.binary()),
-                                              "keys": packed["keys"], "counts": packed["counts"]})
-
-    def looked_up(batches):
-        entries, keys, numbers = [np.zeros(0, entry)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for batch in batches:
-            for e, k, c in zip(batch["entries"], batch["keys"], batch["counts"]):
-                if e.is_valid:
-                    entries.append(np.frombuffer(e.as_buffer(), entry))
-                else:
-                    keys.append(np.frombuffer(k.as_buffer(), np.int64))
-                    numbers.append(np.frombuffer(c.as_buffer(), np.int64))
-        entries, keys, numbers = np.concatenate(entries), np.concatenate(keys).view(np.uint64), np.concatenate(numbers)
-        order = np.argsort(keys)
-        keys, numbers = keys[order], numbers[order]
-        entries = entries[np.lexsort((entries["word"], entries["place"]))]
-        again = np.zeros(len(entries), bool)
-        again[1:] = (entries["word"][1:] == entries["word"][:-1]) & (entries["place"][1:] == entries["place"][:-1])
-        entries = entries[~again]
-        if not len(entries):
-            return
-        at = find(keys, entries["word"])
-        count = np.where(at >= 0, numbers[at], 0) if len(keys) else np.zeros(len(entries))
-        unknown = DISCOUNT * distinct / total
-        times = entries["times"].astype(float)
-        columns = {"n_known": np.where(count > 0, times, 0), "base": times * (np.log10(count + 1) - one),
-                   "score": times * np.log10(np.where(count > 0, (count - DISCOUNT) / total, unknown))}
-        first = np.flatnonzero(np.diff(entries["place"], prepend=~entries["place"][:1]))
-        sums = {k: np.add.reduceat(v, first) for k, v in columns.items()}
-        yield pa.RecordBatch.from_pydict({"place": entries["place"][first], **sums})
-
-    packed = "bucket int, entries binary, keys binary, counts binary"
-    sums = (rows.select("place", "text").mapInArrow(rare, packed).union(words.mapInArrow(repacked, packed))
-            .repartition(partitions(spark), "bucket").mapInArrow(looked_up, "place long, n_known double, base double, score double")
-            .groupBy("place").agg(*[F.sum(c).alias(f"rare_{c}") for c in ("n_known", "base", "score")]))
-    walked = rows.mapInArrow(traversed, "doc_id long, place long, n_tokens long, n_known long, base double, score double")
-    plus = lambda c: F.col(c) + F.coalesce(f"rare_{c}", F.lit(0.0))
-    return walked.join(sums, "place", "left").select(
-        "doc_id", "n_tokens", plus("n_known").cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        plus("base").alias("base_score"), plus("score").alias("score"))
+    batches = rows.withColumn("batch", F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + size // BATCH_BYTES))).groupBy("batch")
+
+    def asked(texts: pa.Table) -> pa.Table:
+        found = model.value.ngrams(*tokens(texts["text"]))
+        counts = found.occurrences(texts["learned"].to_numpy())
+        bucket = ((found.keys >> np.uint64(24)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
+        cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=buckets))
+        parts = list(zip(cuts[:-1], cuts[1:]))
+        return pa.table({"batch": pa.array([texts["batch"][0].as_py()] * len(parts), pa.int64()), "bucket": bucket[cuts[:-1]],
+                         "size": np.diff(cuts), "steps": pa.array([_packed(np.diff(found.keys[a:b], prepend=np.uint64(0))) for a, b in parts], pa.binary()),
+                         "counts": pa.array([_packed(counts[a:b]) for a, b in parts], pa.binary())})
+
+    def answered(asks: pa.Table) -> pa.Table:
+        keys = np.concatenate([np.cumsum(steps) for steps in _unpacked(asks["steps"], asks["size"])])
+        _, at = np.unique(keys, return_inverse=True)
+        sums = np.bincount(at, np.concatenate(_unpacked(asks["counts"], asks["size"]))).astype(np.int64)
+        ends = np.cumsum(asks["size"].to_numpy())
+        return asks.select(["batch", "bucket", "size"]).append_column(
+            "counts", pa.array([_packed(sums[at[a:b]]) for a, b in zip(np.insert(ends, 0, 0), ends)], pa.binary()))
+
+    def walked(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        found = model.value.ngrams(*tokens(texts["text"]))
+        answers = answers.sort_by("bucket")
+        counts = np.concatenate([np.zeros(0, np.int64), *_unpacked(answers["counts"], answers["size"])])
+        ones, starts = model.value.word_counts(found, counts), found.firsts[:-1]
+        return pa.table({
+            "doc_id": texts["doc_id"], "n_tokens": np.diff(found.firsts), "n_known": np.add.reduceat((ones > 0).astype(np.int64), starts),
+            "train_tokens": np.full(len(texts), total), "base_score": np.add.reduceat(np.log10((ones + 1) / (total + distinct + 1)), starts),
+            "score": model.value.walk(found, counts)}).filter(texts["wanted"])
+
+    answers = (batches.applyInArrow(asked, "batch long, bucket int, size long, steps binary, counts binary")
+               .groupBy("bucket").applyInArrow(answered, "batch long, bucket int, size long, counts binary"))
+    return batches.cogroup(answers.groupBy("batch")).applyInArrow(
+        walked, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def language_model_job(spark, data_dir: str) -> DataFrame:
     """Scores of all documents by a model learned from six sevenths of them."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     out = held_out(F.col("doc_id"), 7)
-    found = scored(documents, documents.where(~out))
+    found = scored(documents, ~out)
     return found.select("doc_id", out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

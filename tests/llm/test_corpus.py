@@ -125,6 +125,41 @@ def test_automaton_probabilities_add_up_to_one(spark, documents):
             assert mass == pytest.approx(1)
 
 
+def test_scores_equal_a_model_of_all_ngrams(documents, texts, monkeypatch):
+    monkeypatch.setattr(language_model, "BATCH_BYTES", 5000)
+    monkeypatch.setattr(language_model, "_least_count", lambda words, least: 3)
+    streams = {k: [*split(t), None] for k, t in texts.items()}
+    counts = Counter(tuple(w[i:i + n]) for k, w in streams.items() if k % 4 != 1 for n in (1, 2, 3) for i in range(len(w) - n + 1))
+    total, distinct = sum(c for g, c in counts.items() if len(g) == 1), sum(len(g) == 1 for g in counts)
+
+    def chance(gram):
+        if len(gram) == 1:
+            return (counts[gram] - language_model.DISCOUNT if counts[gram] else language_model.DISCOUNT * distinct) / total
+        prior = language_model.PRIOR[len(gram) - 2]
+        return (counts[gram] + prior * chance(gram[1:])) / (counts[gram[:-1]] + prior)
+
+    for training in (F.col("doc_id") % 4 != 1, documents.where("doc_id % 4 <> 1")):
+        got = {r["doc_id"]: r["score"] for r in language_model.scored(documents, training).collect()}
+        assert got == {k: pytest.approx(sum(math.log10(chance(tuple(w[max(i - 2, 0):i + 1]))) for i in range(len(w))))
+                       for k, w in streams.items()}
+
+
+def test_repeated_rows_get_the_scores_of_single_ones(documents, monkeypatch):
+    monkeypatch.setattr(language_model, "_least_count", lambda words, least: 3)
+    training = documents.where("doc_id % 4 <> 1")
+    once, twice = ([(r["doc_id"], r["n_known"], round(r["base_score"], 6), round(r["score"], 6)) for r in language_model.scored(rows, training).collect()]
+                   for rows in (documents, documents.union(documents)))
+    assert sorted(2 * once) == sorted(twice)
+
+
+def test_rare_pairs_count_in_a_large_corpus(spark):
+    """Made-up texts: a pair seen twice among over three million words still raises a text's score."""
+    rows = spark.range(1100).selectExpr("id AS doc_id", "concat(repeat('a b c ', 1000), if(id < 2, 'rare word', 'word b rare')) AS text")
+    asked = spark.createDataFrame([(1, "rare word"), (2, "word rare")], "doc_id long, text string")
+    score = {r["doc_id"]: r["score"] - r["base_score"] for r in language_model.scored(asked, rows).collect()}
+    assert score[1] > score[2] + 0.01
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(1)
     made = [(k, words(rng, rng.randint(3, 60), "abcdé" if k % 2 else "mnopß"), "xx" if k % 2 else "yy", None, None) for k in range(300)]
