@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopdeck.llm.frames import components, membership, partitions, possible_member, stored, summed_counts
+from shopdeck.llm.frames import components, membership, partitions, possible_members, stored, summed_counts
 from shopdeck.llm.words import mix, shingle_hashes, slices, word_hashes
 
 COUNT_BITS = 20
@@ -42,7 +42,7 @@ FIRST_PAIRS = 8
 HOMES = 4
 #: Parts of a signature; sets that share half of them are compared.
 PARTS = 8
-PAIRS_AT_ONCE = 1 << 21
+PAIRS_AT_ONCE = 1 << 20
 
 
 def _cell(shingles: np.ndarray) -> np.ndarray:
@@ -111,7 +111,7 @@ def _index(texts: DataFrame, size: int, percent: int) -> DataFrame:
 
     def postings(batches):
         rank = common.value
-        for batch in batches:
+        for batch in (part for batch in batches for part in slices(batch, ["text"])):
             rows = np.zeros(len(batch), document)
             rows["key"] = batch["doc_id"].to_numpy(zero_copy_only=False)
             seen, keys, parts = set(), {1: [], 2: []}, {1: [], 2: []}
@@ -186,10 +186,11 @@ def _similar(texts: DataFrame, owners: DataFrame, pairs: DataFrame, size: int, p
     `owners` names one document for each set; only those texts are shuffled."""
     owned = owners.select(F.col("set").alias("a"), F.col("doc_id").alias("da")), owners.select(F.col("set").alias("b"), F.col("doc_id").alias("db"))
     pairs = stored(pairs.join(owned[0], "a").join(owned[1], "b"), "pairs-to-compare")
-    wanted = membership(pairs.select("da").union(pairs.select("db")), "da")
+    wanted = texts.sparkSession.sparkContext.broadcast(np.packbits(membership(pairs.select("da").union(pairs.select("db")), "da")))
 
     def known(batches):
-        for batch in batches:
+        for batch in (part for batch in batches for part in slices(batch, ["text"])):
+            batch = batch.filter(pa.array(possible_members(wanted.value, batch["doc_id"].to_numpy(zero_copy_only=False))))
             prints = [_fingerprint(s) if len(s) else 0 for s in _sets(batch, "text", size)]
             yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "set": pa.array(np.array(prints, np.uint64).view(np.int64)),
                                               "text": batch["text"]})
@@ -204,7 +205,7 @@ def _similar(texts: DataFrame, owners: DataFrame, pairs: DataFrame, size: int, p
                     keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    sides = (texts.where(possible_member(texts.sparkSession, wanted, F.col("doc_id"))).select("doc_id", "text")
+    sides = (texts.select("doc_id", "text")
              .mapInArrow(known, "doc_id long, set long, text string").groupBy("doc_id", "set").agg(F.first("text").alias("text")))
     return (pairs.join(sides.select(F.col("doc_id").alias("db"), F.col("set").alias("b"), F.col("text").alias("y")), ["db", "b"])
             .join(sides.select(F.col("doc_id").alias("da"), F.col("set").alias("a"), F.col("text").alias("x")), ["da", "a"])
@@ -221,15 +222,18 @@ def _joined(batches) -> list[np.ndarray] | None:
     return [x[order] for x in columns]
 
 
-def _pairs(class_: np.ndarray, set_: np.ndarray, n: np.ndarray, at: np.ndarray | None, left: np.ndarray, right: np.ndarray, percent: int):
-    """Count equal pairs of sets whose sizes and positions in the list allow a link: two
+def _fitting(n: np.ndarray, at: np.ndarray | None, left: np.ndarray, right: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of entries whose sizes and positions in the list allow a link: two
     sets share at most what lies before the shingle in both and from it on in both."""
-    n = n.astype(np.int64)
     fits = np.minimum(n[left], n[right]) * 100 >= np.maximum(n[left], n[right]) * percent
     if at is not None:
         most = np.minimum(at[left], at[right]) + np.minimum(n[left] - at[left], n[right] - at[right])
         fits &= most * (100 + percent) >= (n[left] + n[right]) * percent
-    left, right = left[fits], right[fits]
+    return left[fits].astype(np.int32), right[fits].astype(np.int32)
+
+
+def _counted_pairs(class_: np.ndarray, set_: np.ndarray, n: np.ndarray, left: np.ndarray, right: np.ndarray):
+    """How often each two sets are a pair (`left` and `right` are places of entries)."""
     swap = set_[left] > set_[right]
     left, right = np.where(swap, right, left), np.where(swap, left, right)
     order = np.lexsort((set_[right], set_[left]))
@@ -251,7 +255,7 @@ def _with_leaders(leaders: int, percent: int):
             return
         key, class_, set_, n, _ = columns
         first = np.flatnonzero(np.concatenate(([True], (key[1:] != key[:-1]) | (class_[1:] != class_[:-1]))))
-        key, class_, set_, n = key[first], class_[first], set_[first], n[first]
+        key, class_, set_, n = key[first], class_[first], set_[first], n[first].astype(np.int64)
         draw = mix(class_.view(np.uint64) + np.uint64(leaders))
         order = np.lexsort((draw, key))
         start = np.flatnonzero(np.concatenate(([True], key[order][1:] != key[order][:-1])))
@@ -260,7 +264,7 @@ def _with_leaders(leaders: int, percent: int):
             start, end = start[start + k < end], end[start + k < end]
             many = end - start - k - 1
             other = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many) + np.repeat(start + k + 1, many)
-            yield from _pairs(class_, set_, n, None, np.repeat(order[start + k], many), order[other], percent)
+            yield from _counted_pairs(class_, set_, n, *_fitting(n, None, np.repeat(order[start + k], many), order[other], percent))
     return pairs
 
 
@@ -270,18 +274,22 @@ def _between_blocks(percent: int):
         if columns is None:
             return
         key, class_, set_, n, place = columns
+        n = n.astype(np.int64)
         end = np.searchsorted(key, key, side="right")
         block = np.flatnonzero(np.concatenate(([True], (key[1:] != key[:-1]) | (class_[1:] != class_[:-1]))))
         block_end = np.repeat(np.append(block[1:], len(key)), np.diff(np.append(block, len(key))))
         many = end - block_end
         sums = np.concatenate(([0], np.cumsum(many)))
-        at = 0
+        at, found = 0, []
         while at < len(key):
-            to = max(int(np.searchsorted(sums, sums[at] + PAIRS_AT_ONCE, side="right")) - 1, at + 1)
+            to = max(int(np.searchsorted(sums, sums[at] + PAIRS_AT_ONCE // 8, side="right")) - 1, at + 1)
             left = np.repeat(np.arange(at, to), many[at:to])
             right = np.arange(len(left)) - np.repeat(sums[at:to] - sums[at], many[at:to]) + block_end[left]
             at = to
-            yield from _pairs(class_, set_, n, place, left, right, percent)
+            found.append(_fitting(n, place, left, right, percent))
+            if at == len(key) or sum(len(left) for left, _ in found) >= PAIRS_AT_ONCE:
+                yield from _counted_pairs(class_, set_, n, *(np.concatenate(side) for side in zip(*found)))
+                found = []
     return pairs
 
 

@@ -7,9 +7,11 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,6 +73,18 @@ def test_jaccard_classes_equal_all_pairs(documents, texts):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == {k: (len(sets[k]), label[k]) for k in texts}
 
 
+def test_long_lists_are_paired_in_little_memory():
+    """2,400 sets of twelve sizes share a shingle; only those of equal size can be alike."""
+    sets = np.arange(2400)
+    columns = {"key": sets * 0, "class": sets, "set": sets, "n": (10 << sets % 12).astype(np.int32), "at": (sets * 0).astype(np.int32)}
+    tracemalloc.start()
+    pairs = sum(len(batch) for batch in jaccard_join._between_blocks(75)([pa.RecordBatch.from_pydict(columns)]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert pairs == 12 * 200 * 199 // 2
+    assert peak < 50e6
+
+
 def test_repeated_strings_equal_a_scan_of_all_strings(documents, texts):
     seen, want = set(), {}
     for k, t in sorted(texts.items()):
