@@ -298,6 +298,13 @@ def test_overlapping_parts_hide_no_exact_passage(spark):
     assert {tuple(r)[:6] for r in got} == want
 
 
+def test_ids_travel_in_few_bytes():
+    for ids, size in (([7], 9), ([5, 5, 260], 11), ([-3, 70_000], 16), ([-2**63, 0, 2**63 - 1], 32)):
+        packed = passage_chains.packed_ids(np.array(ids, np.int64))
+        assert len(packed) == size
+        assert passage_chains.unpacked_ids(pa.py_buffer(packed), len(ids)).tolist() == ids
+
+
 def test_passages_reach_their_edges(spark):
     rng = random.Random(6)
     rows, spans = [], {}
